@@ -73,6 +73,32 @@ def train_word_vectors(
     return w2v.fit(tokens.select("tokens"))
 
 
+def has_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> bool:
+    """True if some token occurs at least ``min_count`` times (Word2Vec cannot fit otherwise)."""
+    return title_vocabulary(tokens, min_count).limit(1).count() > 0
+
+
+VECTORS_SCHEMA = "word string, vector array<double>"
+SYNONYMS_SCHEMA = "probe string, rank int, word string, similarity double"
+
+
+def learned_vectors(tokens: DataFrame, **settings) -> tuple[DataFrame, int]:
+    """(word, vector) rows and the vector width; no rows when the vocabulary is empty."""
+    min_count = settings.get("min_count", MIN_COUNT)
+    if not has_vocabulary(tokens, min_count):
+        return tokens.sparkSession.createDataFrame([], VECTORS_SCHEMA), settings.get("vector_size", VECTOR_SIZE)
+    model = train_word_vectors(tokens, **settings)
+    return word_vectors(model), model.getVectorSize()
+
+
+def title_synonyms(products: DataFrame, probes: Sequence[str] = SYNONYM_PROBES, k: int = 10, **settings) -> DataFrame:
+    """The k nearest title words of each probe, from vectors learned on the titles."""
+    vectors, dim = learned_vectors(title_tokens(products), **settings)
+    if dim == 0 or vectors.limit(1).count() == 0:
+        return products.sparkSession.createDataFrame([], SYNONYMS_SCHEMA)
+    return nearest_words(vectors, probes, k, dim)
+
+
 def word_vectors(model: Word2VecModel) -> DataFrame:
     """(word, vector) with the vector as an array of doubles."""
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))

@@ -110,3 +110,32 @@ def quality_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.lit("q7").alias("check"), F.lit(None).cast("string").alias("subject"), F.col("flag").cast("double").alias("value")
     )
     return q12.unionByName(q3).unionByName(q4).unionByName(q5).unionByName(q6).unionByName(q7)
+
+
+def export_missing_report(updates: DataFrame) -> DataFrame:
+    """(column_name, percent_missing) for every column of the text catalogue export.
+
+    In text columns the CSV markers count: null, the empty string or exactly
+    'NA' (case and spaces matter); other columns count only null.
+    """
+    exprs = [F.count(F.lit(1)).alias("_rows")]
+    names = []
+    for i, field in enumerate(updates.schema.fields):
+        c = F.col(f"`{field.name}`")
+        missing = c.isNull()
+        if field.dataType.typeName() == "string":
+            missing = missing | (c == "") | (c == "NA")
+        exprs.append(F.count_if(missing).alias(f"_m{i}"))
+        names.append(field.name)
+    counts = updates.agg(*exprs)
+    long = counts.select(
+        "_rows",
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(name).alias("column_name"), F.col(f"_m{i}").alias("missing"))
+                for i, name in enumerate(names)
+            ])
+        ).alias("_m"),
+    )
+    pct = fields.round_half_even(F.try_divide(F.col("_m.missing") * 100.0, F.col("_rows")), 2)
+    return long.select(F.col("_m.column_name").alias("column_name"), pct.alias("percent_missing"))

@@ -145,3 +145,21 @@ UNION ALL SELECT 'q4', 'median', median FROM price_stats
 UNION ALL SELECT 'q5', category, CAST(product_count AS DOUBLE) FROM category_counts
 UNION ALL SELECT 'q6', NULL, CASE WHEN count(*) > 0 THEN 1.0 ELSE 0.0 END FROM orphans
 UNION ALL SELECT 'q7', NULL, CASE WHEN count(*) > 0 THEN 1.0 ELSE 0.0 END FROM dangling"""
+
+
+def export_missing_report(spark: SparkSession, root: str) -> DataFrame:
+    return ops.export_missing_report(tables.catalog_updates(spark, root))
+
+
+_EXPORT_TEXT_COLUMNS = ("asin", "title", "price", "categories", "salesRank", "related")
+EXPORT_MISSING_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{c}' AS column_name, round_even(CAST(count_if({c} IS NULL OR {c} = '' OR {c} = 'NA') AS DOUBLE)"
+        f" * 100 / nullif(count(*), 0) * 100, 0) / 100 AS percent_missing FROM catalog_updates"
+        for c in _EXPORT_TEXT_COLUMNS
+    ]
+    + [
+        "SELECT 'exported_at', round_even(CAST(count_if(exported_at IS NULL) AS DOUBLE) * 100"
+        " / nullif(count(*), 0) * 100, 0) / 100 FROM catalog_updates"
+    ]
+)
