@@ -34,13 +34,16 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float] = QUARTILES,
     accuracy: int = SKETCH_ACCURACY,
-) -> DataFrame:
+    with_moments: bool = False,
+) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Exact quantiles per key: (key, quantile_index, quantile).
 
     Quantile q is the value at position q * (n - 1) of the ascending non-null
     values (0-based), interpolating linearly between neighbours.
     ``values`` must hold no null in ``value``; the number of keys must be small
-    (it is broadcast), since each key carries one sketch.
+    (it is broadcast), since each key carries one sketch. With ``with_moments``
+    the sketch pass also computes count, mean, sample std, min and max per key
+    and both frames are returned, (quantiles, moments), sharing that one pass.
     """
     probs = [float(p) for p in probs]
     eps = 1.0 / accuracy
@@ -53,8 +56,18 @@ def exact_quantiles(
         F.count(value).alias("_n"),
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
+        F.avg(value).alias("_mean"),
+        F.stddev_samp(value).alias("_std"),
         F.percentile_approx(value, lo_ps + hi_ps, accuracy).alias("_bounds"),
     )
+    moments = stats.select(
+        key,
+        F.col("_n").cast("double").alias("count"),
+        F.col("_mean").alias("mean"),
+        F.col("_std").alias("std"),
+        F.col("_min").alias("min"),
+        F.col("_max").alias("max"),
+    )
     n = F.col("_n")
     windows = F.array(*[
         F.struct(
@@ -109,7 +122,8 @@ def exact_quantiles(
     quantile = F.when(
         F.col("_frac") == 0, F.col("_v0")
     ).otherwise(F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0")))
-    return picked.select(key, F.col("qi").alias("quantile_index"), quantile.alias("quantile"))
+    quantiles = picked.select(key, F.col("qi").alias("quantile_index"), quantile.alias("quantile"))
+    return (quantiles, moments) if with_moments else quantiles
 
 
 def approx_quantiles(
@@ -121,13 +135,6 @@ def approx_quantiles(
     return q.select(key, F.posexplode("_q").alias("quantile_index", "quantile"))
 
 
-def _pivot_quantiles(quantiles: DataFrame, key: str, n: int) -> DataFrame:
-    return quantiles.groupBy(key).agg(*[
-        F.max(F.when(F.col("quantile_index") == i, F.col("quantile"))).alias(f"_q{i}")
-        for i in range(n)
-    ])
-
-
 def describe(
     long_values: DataFrame,
     keys: DataFrame,
@@ -140,38 +147,41 @@ def describe(
     """count, mean, std, min, 25%, 50%, 75%, max per key, as (key, statistic, value) rows.
 
     ``long_values`` holds (key, value) pairs; nulls are skipped. ``keys`` lists every
-    key to report, so a key with no values still gets count 0 and null statistics.
-    ``exact=False`` uses the quantile sketch directly (rank error n / accuracy).
-    ``digits`` rounds every statistic half to even.
+    key to report (a small, local frame), so a key with no values still gets
+    count 0 and null statistics. ``exact=False`` uses the quantile sketch directly
+    (rank error n / accuracy). ``digits`` rounds every statistic half to even.
     """
     vals = long_values.select(key, F.col(value).cast("double").alias("_value")).where(
         F.col("_value").isNotNull()
     )
-    moments = vals.groupBy(key).agg(
-        F.count("_value").cast("double").alias("count"),
-        F.avg("_value").alias("mean"),
-        F.stddev_samp("_value").alias("std"),
-        F.min("_value").alias("min"),
-        F.max("_value").alias("max"),
-    )
     if exact:
-        q = exact_quantiles(vals, key, "_value", QUARTILES, accuracy or SKETCH_ACCURACY)
+        quantiles, moments = exact_quantiles(
+            vals, key, "_value", QUARTILES, accuracy or SKETCH_ACCURACY, with_moments=True
+        )
     else:
-        q = approx_quantiles(vals, key, "_value", QUARTILES, accuracy or 1_000)
-    quart = _pivot_quantiles(q, key, len(QUARTILES)).withColumnsRenamed(
-        {"_q0": "25%", "_q1": "50%", "_q2": "75%"}
-    )
-    wide = (
-        keys.select(key)
-        .join(moments, key, "left")
-        .join(quart, key, "left")
+        moments = vals.groupBy(key).agg(
+            F.count("_value").cast("double").alias("count"),
+            F.avg("_value").alias("mean"),
+            F.stddev_samp("_value").alias("std"),
+            F.min("_value").alias("min"),
+            F.max("_value").alias("max"),
+        )
+        quantiles = approx_quantiles(vals, key, "_value", QUARTILES, accuracy or 1_000)
+    key_list = keys.select(key)
+    moment_rows = (
+        key_list.join(F.broadcast(moments), key, "left")
         .withColumn("count", F.coalesce(F.col("count"), F.lit(0.0)))
+        .unpivot(key, ["count", "mean", "std", "min", "max"], "statistic", "value")
+    )
+    names = F.array(*[F.lit(n) for n in ("25%", "50%", "75%")])
+    slots = key_list.select(key, F.posexplode(names).alias("quantile_index", "statistic"))
+    quantile_rows = slots.join(quantiles, [key, "quantile_index"], "left").select(
+        key, "statistic", F.col("quantile").alias("value")
     )
     stat = F.col("value")
     if digits is not None:
         stat = round_half_even(stat, digits)
-    long = wide.unpivot(key, list(DESCRIBE_STATISTICS), "statistic", "value")
-    return long.select(key, "statistic", stat.alias("value"))
+    return moment_rows.unionByName(quantile_rows).select(key, "statistic", stat.alias("value"))
 
 
 def describe_columns(
@@ -249,8 +259,9 @@ def grouped_pearson(groups: DataFrame, n: str, mean_x: str, m2_x: str, y: str) -
         F.try_divide(F.sum(F.col(n) * F.col(mean_x)), F.sum(n)).alias("_mx"),
         F.try_divide(F.sum(F.col(n) * F.col(y)), F.sum(n)).alias("_my"),
     )
-    mx = totals.select("_mx").scalar()
-    my = totals.select("_my").scalar()
+    means = totals.select(F.struct("_mx", "_my")).scalar()
+    mx = means.getField("_mx")
+    my = means.getField("_my")
     dx = F.col(mean_x) - mx
     dy = F.col(y) - my
     sums = groups.agg(

@@ -82,19 +82,12 @@ def price_statistics(products: DataFrame) -> DataFrame:
         F.col("v").isNotNull()
     )
     base = products.agg(F.lit("price").alias("k")).select("k")
-    agg = prices.groupBy("k").agg(
-        F.count("v").alias("price_count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    median = stats.exact_quantiles(prices, "k", "v", [0.5]).select("k", F.col("quantile").alias("median"))
+    median, moments = stats.exact_quantiles(prices, "k", "v", [0.5], with_moments=True)
     return (
-        base.join(agg, "k", "left")
-        .join(median, "k", "left")
+        base.join(moments, "k", "left")
+        .join(median.select("k", F.col("quantile").alias("median")), "k", "left")
         .select(
-            F.coalesce("price_count", F.lit(0)).cast("bigint").alias("price_count"),
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("price_count"),
             "mean", "std", "min", "max", "median",
         )
     )
