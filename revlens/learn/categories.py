@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +77,20 @@ def category_embedding_stats(products: DataFrame, k: int = PCA_COMPONENTS) -> Da
     )
 
 
+def embedding_stats(encoded: DataFrame) -> DataFrame:
+    """count_total and mean one-hot and PCA vectors of an encoded table (array columns)."""
+    stats = encoded.select(
+        F.count(F.lit(1)).alias("count_total"),
+        Summarizer.mean(array_to_vector("categoryOneHot")).alias("one_hot"),
+        Summarizer.mean(array_to_vector("categoryPCA")).alias("pca"),
+    )
+    return stats.select(
+        "count_total",
+        vector_to_array("one_hot").alias("meanVector_categoryOneHot"),
+        vector_to_array("pca").alias("meanVector_categoryPCA"),
+    )
+
+
 def category_one_hot_means(products: DataFrame) -> DataFrame:
     """(position, category, mean): the mean one-hot vector, i.e. each category's share."""
     index = category_index(products)

@@ -6,11 +6,17 @@ library's own operators never use them.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them by value so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _nullable_pandas(arrow_type):

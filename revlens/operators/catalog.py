@@ -39,7 +39,11 @@ def flatten_catalog(products: DataFrame) -> DataFrame:
 
 
 def flatten_catalog_stats(products: DataFrame) -> DataFrame:
-    flat = flatten_catalog(products)
+    return flattened_stats(flatten_catalog(products))
+
+
+def flattened_stats(flat: DataFrame) -> DataFrame:
+    """count_total, moments of the first rank, nulls and distinct counts of both category columns."""
     return flat.agg(
         F.count(F.lit(1)).alias("count_total"),
         F.avg("bestSalesRank").alias("mean_bestSalesRank"),

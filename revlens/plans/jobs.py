@@ -22,13 +22,8 @@ _REPORT_SCHEMA = StructType(
 )
 
 
-def quality_audit_job(reviews: DataFrame, products: DataFrame, output: str) -> DataFrame:
-    """Run the seven-question audit over all rows and write it as one JSON object nested by check.
-
-    Categories under q5 are written most frequent first, then by name. Returns
-    the written report as (check, subject, value) rows.
-    """
-    answers = audit.quality_audit(reviews, products)
+def _write_audit_report(answers: DataFrame, output: str) -> None:
+    """One JSON object: maps for q1, q2, q4 and q5 (most frequent first), numbers for q3, q6, q7."""
     ordered = F.when(F.col("check") == "q5", -F.col("value")).otherwise(F.lit(0.0))
     entries = sinks.nested_entries(
         answers.where(F.col("subject").isNotNull()), "check", "subject", "value", [ordered, F.col("subject")]
@@ -41,6 +36,20 @@ def quality_audit_job(reviews: DataFrame, products: DataFrame, output: str) -> D
     ])
     report = maps.join(scalars, how="inner").select(*[f.name for f in _REPORT_SCHEMA.fields])
     sinks.write_json_report(report, output)
+
+
+def quality_audit_job(reviews: DataFrame, products: DataFrame, output: str) -> DataFrame:
+    """Run the seven-question audit over all rows and write it as one JSON object nested by check.
+
+    Categories under q5 are written most frequent first, then by name. The
+    answers (a few dozen rows) are cached while the report is assembled from
+    them. Returns the written report as (check, subject, value) rows.
+    """
+    answers = audit.quality_audit(reviews, products).cache()
+    try:
+        _write_audit_report(answers, output)
+    finally:
+        answers.unpersist()
     written = reviews.sparkSession.read.schema(_REPORT_SCHEMA).json(output)
     from_maps = written.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("m")) for c in _MAP_CHECKS])).alias("_r")
@@ -69,12 +78,12 @@ def product_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feature_tasks(products: DataFrame, reviews: DataFrame, examples: DataFrame):
-    """(name, result builder, statistics builder or None) for tasks 0 to 8, in order."""
+    """(name, result builder, statistics of the saved result or None) for tasks 0 to 8, in order.
 
-    def synonyms() -> DataFrame:
-        return words.title_synonyms(products, words.SYNONYM_PROBES, 10)
+    Statistics are computed from the saved result table, so no task is built twice.
+    """
 
-    def synonym_stats() -> DataFrame:
+    def synonym_stats(_saved: DataFrame) -> DataFrame:
         vocabulary = words.title_vocabulary(words.title_tokens(products))
         return products.agg(F.count(F.lit(1)).alias("count_total")).select(
             "count_total", vocabulary.select(F.count(F.lit(1))).scalar().alias("size_vocabulary")
@@ -82,16 +91,13 @@ def _feature_tasks(products: DataFrame, reviews: DataFrame, examples: DataFrame)
 
     return [
         ("catalog_overview", lambda: catalog.catalog_overview(products), None),
-        ("product_ratings", lambda: features.product_ratings(products, reviews),
-         lambda: features.product_ratings_stats(features.product_ratings(products, reviews))),
-        ("flatten_catalog", lambda: catalog.flatten_catalog(products), lambda: catalog.flatten_catalog_stats(products)),
+        ("product_ratings", lambda: features.product_ratings(products, reviews), features.product_ratings_stats),
+        ("flatten_catalog", lambda: catalog.flatten_catalog(products), catalog.flattened_stats),
         ("related_product_features", lambda: links.related_product_features(products),
-         lambda: links.related_product_features_stats(links.related_product_features(products))),
-        ("impute_catalog", lambda: catalog.impute_catalog(products),
-         lambda: catalog.impute_catalog_stats(catalog.impute_catalog(products))),
-        ("title_synonyms", synonyms, synonym_stats),
-        ("category_embedding", lambda: categories.category_embedding(products),
-         lambda: categories.category_embedding_stats(products)),
+         links.related_product_features_stats),
+        ("impute_catalog", lambda: catalog.impute_catalog(products), catalog.impute_catalog_stats),
+        ("title_synonyms", lambda: words.title_synonyms(products, words.SYNONYM_PROBES, 10), synonym_stats),
+        ("category_embedding", lambda: categories.category_embedding(products), categories.embedding_stats),
         ("rating_model", lambda: trees.rating_model(examples), None),
         ("tree_depth_search", lambda: trees.tree_depth_search(examples), None),
     ]
@@ -112,9 +118,9 @@ def feature_tasks_job(products: DataFrame, reviews: DataFrame, examples: DataFra
         if sinks.table_exists(spark, marker):
             status = "saved earlier"
         else:
-            build().write.mode("overwrite").parquet(path)
+            saved = sinks.write_table(build(), path)
             if build_stats is not None:
-                build_stats().write.mode("overwrite").parquet(f"{path}_stats")
+                build_stats(saved).write.mode("overwrite").parquet(f"{path}_stats")
             spark.createDataFrame([(index, name)], "task int, name string").write.mode("overwrite").parquet(marker)
             status = "computed"
         rows = spark.read.parquet(path).count()

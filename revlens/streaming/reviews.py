@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,6 +15,11 @@ from revlens.functions import fields
 from revlens.operators import reviews as review_ops
 from revlens.sources import sinks
 from revlens.streaming.io import batch_log_writer, latest_per_key, read_or_empty, run_until_caught_up
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them by value so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEEN_STATE = StructType([StructField("seen", BooleanType())])
 
