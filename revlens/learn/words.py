@@ -23,6 +23,7 @@ SEED = 102
 WINDOW_SIZE = 5
 MAX_ITER = 1
 STEP_SIZE = 0.025
+TRAINING_PARTITIONS = 4
 # Probe words of the synonym task.
 SYNONYM_PROBES = ("piano", "rice", "laptop")
 
@@ -49,15 +50,16 @@ def train_word_vectors(
     vector_size: int = VECTOR_SIZE,
     min_count: int = MIN_COUNT,
     seed: int = SEED,
-    num_partitions: int = 1,
+    num_partitions: int = TRAINING_PARTITIONS,
     window_size: int = WINDOW_SIZE,
     max_iter: int = MAX_ITER,
     step_size: float = STEP_SIZE,
 ) -> Word2VecModel:
     """Fit Word2Vec on the token lists.
 
-    More than one training partition trains faster but gives different vectors
-    on each fit despite the seed; one partition repeats exactly.
+    Training runs on ``num_partitions`` partitions (4 by default), which is
+    faster but gives slightly different vectors on each fit despite the seed;
+    pass 1 for vectors that repeat exactly.
     """
     w2v = Word2Vec(
         vectorSize=vector_size,

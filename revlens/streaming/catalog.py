@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import upsert
 from revlens.sources import catalog_export, sinks
-from revlens.streaming.io import batch_log_writer, latest_per_key, run_until_caught_up
+from revlens.streaming.io import batch_log_writer, compact_log, run_until_caught_up
 
 VERSION_SCHEMA = (
     "asin string, title string, price double, categories array<array<string>>, "
@@ -21,8 +21,9 @@ def stream_catalog_upsert(updates_stream: DataFrame, products: DataFrame, output
     Two streaming queries share the decoded stream: one appends undecodable
     values to ``output``/quarantine, the other keeps the newest valid version
     per product in Spark's state store (a running ``max_by`` by export time and
-    raw texts) and logs the versions each batch changes. The merged catalogue
-    is written to ``output``/catalog and returned.
+    raw texts) and logs the versions each batch changes; the log is folded
+    incrementally into the newest version per product. The merged catalogue is
+    written to ``output``/catalog and returned.
     """
     decoded = catalog_export.decode_export(updates_stream)
     run_until_caught_up(
@@ -36,5 +37,5 @@ def stream_catalog_upsert(updates_stream: DataFrame, products: DataFrame, output
         f"{output}/_checkpoint_versions",
     )
     spark = updates_stream.sparkSession
-    latest = latest_per_key(spark, f"{output}/versions", ["asin"], VERSION_SCHEMA)
+    latest = compact_log(spark, f"{output}/versions", f"{output}/latest_versions", ["asin"], VERSION_SCHEMA)
     return sinks.write_table(upsert.apply_versions(products, latest), f"{output}/catalog")

@@ -48,16 +48,45 @@ def batch_log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, log_path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The newest logged row of every key (the row of its latest batch)."""
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*value_cols), F.col("batch_id"))
+    newest = F.max_by(F.struct(*value_cols, F.col("batch_id")), F.col("batch_id"))
     latest = log.groupBy(*keys).agg(newest.alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols + ["batch_id"]])
+
+
+def compact_log(spark: SparkSession, log_path: str, current_root: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Fold the batches logged since the last compaction into the current table and return it.
+
+    Each compaction writes a new version ``current_root``/upto=N (N = newest batch
+    folded in) and records N in ``current_root``/_marker; the next one reads that
+    version plus only the log partitions with a larger batch id, so its cost
+    follows the new updates and the number of keys, not the length of the history.
+    """
+    try:
+        upto = spark.read.parquet(f"{current_root}/_marker").first()["upto"]
+    except AnalysisException:
+        upto = -1
+    try:
+        fresh = spark.read.parquet(log_path).where(F.col("batch_id") > upto)
+    except AnalysisException:
+        fresh = None
+    previous = None
+    if upto >= 0:
+        previous = spark.read.parquet(f"{current_root}/upto={upto}")
+    if fresh is None or fresh.limit(1).count() == 0:
+        if previous is None:
+            return spark.createDataFrame([], schema)
+        return previous.drop("batch_id")
+    newest_batch = fresh.agg(F.max("batch_id")).first()[0]
+    if previous is not None:
+        fresh = fresh.unionByName(previous.select(*fresh.columns))
+    merged = _newest(fresh, keys)
+    merged.write.mode("overwrite").parquet(f"{current_root}/upto={newest_batch}")
+    spark.createDataFrame([(int(newest_batch),)], "upto bigint").write.mode("overwrite").parquet(
+        f"{current_root}/_marker"
+    )
+    return spark.read.parquet(f"{current_root}/upto={newest_batch}").drop("batch_id")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

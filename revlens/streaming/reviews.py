@@ -13,8 +13,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from revlens.functions import fields
 from revlens.operators import reviews as review_ops
-from revlens.sources import sinks
-from revlens.streaming.io import batch_log_writer, latest_per_key, read_or_empty, run_until_caught_up
+from revlens.streaming.io import batch_log_writer, compact_log, read_or_empty, run_until_caught_up
 from pyspark import cloudpickle
 
 # Functions of this module run in Python workers; ship them by value so workers
@@ -81,8 +80,7 @@ def _live_table(aggregated: DataFrame, output: str, keys: list[str], schema: str
         aggregated.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{output}/log")),
         f"{output}/_checkpoint",
     )
-    current = latest_per_key(spark, f"{output}/log", keys, schema)
-    return sinks.write_table(current, f"{output}/current")
+    return compact_log(spark, f"{output}/log", f"{output}/current", keys, schema)
 
 
 PROFILE_SCHEMA = (
