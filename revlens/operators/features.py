@@ -58,3 +58,37 @@ def product_feature_table(products: DataFrame, reviews: DataFrame) -> DataFrame:
             "meanPriceAlsoViewed", "countAlsoViewed", "meanImputedPrice", "unknownImputedTitle",
         )
     )
+
+
+def category_rating_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per top category: catalogue products, rated reviews, mean rating and its sample deviation.
+
+    Ratings are reduced per product first (count, sum, sum of squares), joined
+    to the product's category on the unique asin, then summed per category, so
+    neither popular products nor large categories concentrate rows in one task.
+    """
+    rating = fields.nan_to_null("overall")
+    per_product = (
+        reviews.select("asin", rating.alias("r"))
+        .where(F.col("asin").isNotNull() & F.col("r").isNotNull())
+        .groupBy("asin")
+        .agg(F.count("r").alias("n"), F.sum("r").alias("sx"), F.sum(F.col("r") * F.col("r")).alias("sxx"))
+    )
+    cats = catalog.flatten_catalog(products).select("asin", "category").where(F.col("category").isNotNull())
+    joined = cats.join(per_product, "asin", "left")
+    sums = joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("product_count"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("review_count"),
+        F.sum("sx").alias("_sx"),
+        F.sum("sxx").alias("_sxx"),
+    )
+    n = F.col("review_count")
+    mean = F.try_divide(F.col("_sx"), n)
+    variance = F.greatest(F.lit(0.0), (F.col("_sxx") - F.col("_sx") * F.col("_sx") / n) / (n - 1))
+    return sums.select(
+        "category",
+        "product_count",
+        "review_count",
+        mean.alias("mean_rating"),
+        F.when(n >= 2, F.sqrt(variance)).alias("rating_std"),
+    )

@@ -175,3 +175,26 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(*key_cols).agg(F.min("loaded_at").alias("loaded_at")).select(
         *reviews.columns
     )
+
+
+def late_arrival_profile(reviews: DataFrame) -> DataFrame:
+    """Per arrival month (UTC): rows, mean and largest delay in days, rows over 30 and 365 days late.
+
+    The delay is arrival time minus review date, both as epoch time, so the
+    result does not depend on the session time zone. It sizes how long a stream
+    must keep state open for late rows.
+    """
+    arrival = F.unix_micros("loaded_at") / 1e6
+    delay_days = (arrival - F.col("unixReviewTime")) / 86400.0
+    month = F.date_format(F.date_from_unix_date(F.floor(arrival / 86400).cast("int")), "yyyy-MM")
+    return (
+        reviews.select(month.alias("arrival_month"), delay_days.alias("delay"))
+        .groupBy("arrival_month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("delay").alias("mean_delay_days"),
+            F.max("delay").alias("max_delay_days"),
+            F.count_if(F.col("delay") > 30).alias("over_30_days"),
+            F.count_if(F.col("delay") > 365).alias("over_365_days"),
+        )
+    )

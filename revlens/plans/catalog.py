@@ -177,3 +177,19 @@ SELECT count(*) AS count_total,
   avg(countRating) AS mean_countRating, var_samp(countRating) AS variance_countRating,
   count_if(countRating IS NULL) AS numNulls_countRating
 FROM ratings"""
+
+
+def category_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    return features.category_rating_summary(tables.products(spark, root), tables.reviews(spark, root))
+
+
+CATEGORY_RATING_SUMMARY_SQL = f"""WITH cats AS (
+  SELECT asin, nullif(categories[1][1], '') AS category FROM products
+),
+rated AS (
+  SELECT asin, CASE WHEN isnan(overall) THEN NULL ELSE overall END AS r FROM reviews WHERE asin IS NOT NULL
+)
+SELECT c.category, count(DISTINCT c.asin) AS product_count, count(r.r) AS review_count,
+  avg(r.r) AS mean_rating, stddev_samp(r.r) AS rating_std
+FROM cats c LEFT JOIN rated r ON r.asin = c.asin
+WHERE c.category IS NOT NULL GROUP BY c.category"""

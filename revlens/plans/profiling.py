@@ -151,3 +151,17 @@ def shifted_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 SHIFTED_RATINGS_SQL = "SELECT reviewerID, asin, overall, overall + 1 + 0 AS new_rating FROM reviews"
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return ops.late_arrival_profile(tables.reviews(spark, root))
+
+
+LATE_ARRIVAL_PROFILE_SQL = """WITH d AS (
+  SELECT strftime(CAST(to_timestamp(floor(epoch(loaded_at))) AS DATE), '%Y-%m') AS arrival_month,
+    (epoch(loaded_at) - unixReviewTime) / 86400.0 AS delay
+  FROM reviews
+)
+SELECT arrival_month, count(*) AS rows, avg(delay) AS mean_delay_days, max(delay) AS max_delay_days,
+  count_if(delay > 30) AS over_30_days, count_if(delay > 365) AS over_365_days
+FROM d GROUP BY arrival_month"""

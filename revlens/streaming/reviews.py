@@ -23,13 +23,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SEEN_STATE = StructType([StructField("seen", BooleanType())])
 
 
-def review_key(columns: list[str]):
+def review_key(columns: list[str], double_columns: frozenset[str] = frozenset({"overall"})):
     """SHA-256 of a review's canonical JSON (all columns but arrival time).
 
     JSON keeps field names, marks NaN, drops nulls, and escapes text, so two
-    rows get the same key exactly when they are the same review.
+    rows get the same key exactly when they are the same review; -0.0 is
+    written as 0.0, as grouping compares it.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    canonical = [
+        F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in double_columns else F.col(c)
+        for c in columns
+    ]
+    return F.sha2(F.to_json(F.struct(*canonical)), 256)
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -52,7 +57,10 @@ def dedupe_stream(stream: DataFrame) -> DataFrame:
     """
     columns = stream.columns
     key_cols = [c for c in columns if c != "loaded_at"]
-    keyed = stream.withColumn("_overall_nan", F.isnan("overall")).withColumn("review_key", review_key(key_cols))
+    doubles = frozenset(f.name for f in stream.schema.fields if f.dataType.typeName() in ("double", "float"))
+    keyed = stream.withColumn("_overall_nan", F.isnan("overall")).withColumn(
+        "review_key", review_key(key_cols, doubles)
+    )
     out_schema = StructType([f for f in keyed.schema.fields if f.name != "review_key"])
     firsts = keyed.groupBy("review_key").applyInPandasWithState(
         _first_arrival, out_schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
