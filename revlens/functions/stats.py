@@ -28,82 +28,58 @@ SKETCH_ACCURACY = 50_000
 SMALL_GROUP = 10 * SKETCH_ACCURACY
 
 
-def exact_quantiles(
-    values: DataFrame,
-    key: str,
-    value: str,
-    probs: Sequence[float] = QUARTILES,
-    accuracy: int = SKETCH_ACCURACY,
-    with_moments: bool = False,
-) -> DataFrame | tuple[DataFrame, DataFrame]:
-    """Exact quantiles per key: (key, quantile_index, quantile).
-
-    Quantile q is the value at position q * (n - 1) of the ascending non-null
-    values (0-based), interpolating linearly between neighbours.
-    ``values`` must hold no null in ``value``; the number of keys must be small
-    (it is broadcast), since each key carries one sketch. With ``with_moments``
-    the sketch pass also computes count, mean, sample std, min and max per key
-    and both frames are returned, (quantiles, moments), sharing that one pass.
-    """
-    probs = [float(p) for p in probs]
-    eps = 1.0 / accuracy
-    margin = 3.0 * eps
+def _sketch_aggregates(value: str, probs: list[float], accuracy: int) -> list[Column]:
+    """One pass: count, min, max, mean, sample std and sketch bounds around each quantile."""
+    margin = 3.0 / accuracy
     lo_ps = [max(0.0, p - margin) for p in probs]
     hi_ps = [min(1.0, p + margin) for p in probs]
-    small = 10 * accuracy
-
-    stats = values.groupBy(key).agg(
+    return [
         F.count(value).alias("_n"),
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
         F.avg(value).alias("_mean"),
         F.stddev_samp(value).alias("_std"),
         F.percentile_approx(value, lo_ps + hi_ps, accuracy).alias("_bounds"),
-    )
-    moments = stats.select(
-        key,
-        F.col("_n").cast("double").alias("count"),
-        F.col("_mean").alias("mean"),
-        F.col("_std").alias("std"),
-        F.col("_min").alias("min"),
-        F.col("_max").alias("max"),
-    )
-    n = F.col("_n")
-    windows = F.array(*[
-        F.struct(
-            F.lit(i).alias("qi"),
-            F.lit(p).alias("p"),
-            F.when(n <= small, F.col("_min")).otherwise(F.col("_bounds")[i]).alias("lo"),
-            F.when(n <= small, F.col("_max")).otherwise(F.col("_bounds")[len(probs) + i]).alias("hi"),
+    ]
+
+
+def _windows(stat, probs: list[float], accuracy: int) -> list[tuple[Column, Column]]:
+    """(lo, hi) value window per quantile; the whole range for groups small enough to rank whole."""
+    small = stat("_n") <= 10 * accuracy
+    return [
+        (
+            F.when(small, stat("_min")).otherwise(stat("_bounds")[i]),
+            F.when(small, stat("_max")).otherwise(stat("_bounds")[len(probs) + i]),
         )
-        for i, p in enumerate(probs)
-    ])
-    stats = stats.select(key, "_n", windows.alias("_windows"))
+        for i in range(len(probs))
+    ]
+
 
+def _rank_in_windows(rows: DataFrame, keys: list[str], value: str, n: Column, windows, probs: list[float]) -> DataFrame:
+    """(keys..., quantile_index, quantile) from the values inside each quantile's window.
+
+    Each value counts as "below" a window, falls inside it, or is dropped; only
+    distinct in-window values (with counts) and one below-count per task reach
+    the ranking window.
+    """
     v = F.col(value)
-    # Each value counts "below" a quantile's window, falls inside it, or is dropped.
-    placed = (
-        values.select(key, value)
-        .join(F.broadcast(stats), key)
-        .select(
-            key,
-            "_n",
-            F.explode(
-                F.transform(
-                    F.filter("_windows", lambda w: v <= w["hi"]),
-                    lambda w: F.struct(
-                        w["qi"].alias("qi"),
-                        w["p"].alias("p"),
-                        (v < w["lo"]).alias("below"),
-                        F.when(v >= w["lo"], v).alias("v"),
-                    ),
-                )
-            ).alias("w"),
+    slots = F.array(*[
+        F.when(
+            v <= hi,
+            F.struct(
+                F.lit(i).alias("qi"),
+                F.lit(p).alias("p"),
+                (v < lo).alias("below"),
+                F.when(v >= lo, v).alias("v"),
+            ),
         )
-        .select(key, "_n", "w.qi", "w.p", "w.below", "w.v")
+        for i, ((lo, hi), p) in enumerate(zip(windows, probs))
+    ])
+    placed = rows.select(*keys, n.alias("_n"), F.explode(F.array_compact(slots)).alias("w")).select(
+        *keys, "_n", "w.qi", "w.p", "w.below", "w.v"
     )
-    counted = placed.groupBy(key, "_n", "qi", "p", "below", "v").agg(F.count("*").alias("_c"))
-    order = Window.partitionBy(key, "qi").orderBy(F.col("below").desc(), F.col("v").asc())
+    counted = placed.groupBy(*keys, "_n", "qi", "p", "below", "v").agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*keys, "qi").orderBy(F.col("below").desc(), F.col("v").asc())
     ranked = counted.withColumn("_end", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))
     pos = F.col("p") * (F.col("_n") - 1)
@@ -112,18 +88,81 @@ def exact_quantiles(
     picked = (
         ranked.where(~F.col("below"))
         .withColumn("_pos", pos)
-        .groupBy(key, "qi")
+        .groupBy(*keys, "qi")
         .agg(
             F.max(F.when((F.col("_start") <= t0) & (t0 < F.col("_end")), F.col("v"))).alias("_v0"),
             F.max(F.when((F.col("_start") <= t1) & (t1 < F.col("_end")), F.col("v"))).alias("_v1"),
             F.max(F.col("_pos") - t0).alias("_frac"),
         )
     )
-    quantile = F.when(
-        F.col("_frac") == 0, F.col("_v0")
-    ).otherwise(F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0")))
-    quantiles = picked.select(key, F.col("qi").alias("quantile_index"), quantile.alias("quantile"))
-    return (quantiles, moments) if with_moments else quantiles
+    quantile = F.when(F.col("_frac") == 0, F.col("_v0")).otherwise(
+        F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))
+    )
+    return picked.select(*keys, F.col("qi").alias("quantile_index"), quantile.alias("quantile"))
+
+
+def _moments_of(stats: DataFrame, keys: list[str]) -> DataFrame:
+    return stats.select(
+        *keys,
+        F.col("_n").cast("double").alias("count"),
+        F.col("_mean").alias("mean"),
+        F.col("_std").alias("std"),
+        F.col("_min").alias("min"),
+        F.col("_max").alias("max"),
+    )
+
+
+def exact_quantiles(
+    values: DataFrame,
+    key: str,
+    value: str,
+    probs: Sequence[float] = QUARTILES,
+    accuracy: int = SKETCH_ACCURACY,
+    with_moments: bool = False,
+) -> DataFrame | tuple[DataFrame, DataFrame]:
+    """Exact quantiles per key: (key, quantile_index, quantile).
+
+    Quantile q is the value at position q * (n - 1) of the ascending non-null
+    values (0-based), interpolating linearly between neighbours.
+    ``values`` must hold no null in ``value``; the number of keys must be small
+    (their statistics are broadcast), since each key carries one sketch. With
+    ``with_moments`` the sketch pass also yields count, mean, sample std, min and
+    max per key, returned as (quantiles, moments), sharing that one pass.
+    """
+    probs = [float(p) for p in probs]
+    stats = values.groupBy(key).agg(*_sketch_aggregates(value, probs, accuracy))
+    bounds = stats.select(key, "_n", *[
+        c for i, (lo, hi) in enumerate(_windows(F.col, probs, accuracy))
+        for c in (lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"))
+    ])
+    rows = values.select(key, value).join(F.broadcast(bounds), key)
+    windows = [(F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i in range(len(probs))]
+    quantiles = _rank_in_windows(rows, [key], value, F.col("_n"), windows, probs)
+    return (quantiles, _moments_of(stats, [key])) if with_moments else quantiles
+
+
+def exact_quantiles_global(
+    values: DataFrame,
+    value: str,
+    probs: Sequence[float] = QUARTILES,
+    accuracy: int = SKETCH_ACCURACY,
+) -> tuple[DataFrame, DataFrame]:
+    """Exact quantiles of one whole column: ((quantile_index, quantile), one-row moments).
+
+    The one-row statistics reach the ranking pass as a scalar subquery, so no
+    join is needed. The moments row has count 0 and nulls when there are no values.
+    """
+    probs = [float(p) for p in probs]
+    stats = values.agg(*_sketch_aggregates(value, probs, accuracy))
+    packed = stats.select(F.struct(*stats.columns)).scalar()
+
+    def stat(name: str) -> Column:
+        return packed.getField(name)
+
+    quantiles = _rank_in_windows(
+        values.select(value), [], value, stat("_n"), _windows(stat, probs, accuracy), probs
+    )
+    return quantiles, _moments_of(stats, [])
 
 
 def approx_quantiles(

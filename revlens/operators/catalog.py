@@ -81,19 +81,17 @@ def distinct_sales_categories(products: DataFrame) -> DataFrame:
 
 
 def price_statistics(products: DataFrame) -> DataFrame:
-    """Count, mean, sample std, min, max and exact median of non-null, non-NaN prices."""
-    prices = products.select(F.lit("price").alias("k"), fields.nan_to_null("price").alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    base = products.agg(F.lit("price").alias("k")).select("k")
-    median, moments = stats.exact_quantiles(prices, "k", "v", [0.5], with_moments=True)
-    return (
-        base.join(moments, "k", "left")
-        .join(median.select("k", F.col("quantile").alias("median")), "k", "left")
-        .select(
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("price_count"),
-            "mean", "std", "min", "max", "median",
-        )
+    """Count, mean, sample std, min, max and exact median of non-null, non-NaN prices.
+
+    One global aggregation gives the moments; the median comes from the exact
+    quantile ranking as a scalar subquery.
+    """
+    prices = products.select(fields.nan_to_null("price").alias("v")).where(F.col("v").isNotNull())
+    median, moments = stats.exact_quantiles_global(prices, "v", [0.5])
+    return moments.select(
+        F.col("count").cast("bigint").alias("price_count"),
+        "mean", "std", "min", "max",
+        median.select("quantile").scalar().alias("median"),
     )
 
 
@@ -145,10 +143,9 @@ def impute_catalog(products: DataFrame, rank_error: float = 0.05) -> DataFrame:
 
 def impute_catalog_exact(products: DataFrame) -> DataFrame:
     """As ``impute_catalog`` with the exact median (mean of the two middle prices when even)."""
-    prices = products.select(F.lit(0).alias("k"), fields.nan_to_null("price").alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    median_value = stats.exact_quantiles(prices, "k", "v", [0.5]).select("quantile").scalar()
+    prices = products.select(fields.nan_to_null("price").alias("v")).where(F.col("v").isNotNull())
+    median, _ = stats.exact_quantiles_global(prices, "v", [0.5])
+    median_value = median.select("quantile").scalar()
     return _imputed(products, median_value)
 
 

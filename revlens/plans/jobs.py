@@ -34,7 +34,10 @@ def _write_audit_report(answers: DataFrame, output: str) -> None:
     scalars = answers.where(F.col("subject").isNull()).agg(*[
         F.first(F.when(F.col("check") == c, F.col("value")), ignorenulls=True).alias(c) for c in _SCALAR_CHECKS
     ])
-    report = maps.join(scalars, how="inner").select(*[f.name for f in _REPORT_SCHEMA.fields])
+    packed = scalars.select(F.struct(*_SCALAR_CHECKS)).scalar()
+    report = maps.select(*[
+        F.col(f.name) if f.name in _MAP_CHECKS else packed.getField(f.name).alias(f.name) for f in _REPORT_SCHEMA.fields
+    ])
     sinks.write_json_report(report, output)
 
 

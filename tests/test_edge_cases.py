@@ -221,3 +221,14 @@ def test_batch_function_sees_nulls_apart_from_nan(spark):
     got = sorted((r.new_rating for r in out.collect()), key=lambda v: (v is None, v is not None and math.isnan(v)))
     assert got[0] == 2.0 and math.isnan(got[1]) and got[2] is None
     assert batch.apply_per_value(df, "overall", lambda v: v * 2, "double", "twice").where(F.col("twice").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("values", [list(range(5001)), [3.0] * 2500 + [4.0] * 2500 + [9.0]])
+def test_global_exact_quantiles_on_the_sketch_path(spark, values):
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    probs = [0.25, 0.5, 0.75]
+    quantiles, moments = stats.exact_quantiles_global(df, "v", probs, accuracy=100)
+    got = {r.quantile_index: r.quantile for r in quantiles.collect()}
+    for i, e in enumerate(np.quantile(np.array(values, dtype=float), probs)):
+        assert math.isclose(got[i], e, rel_tol=1e-12, abs_tol=1e-12)
+    assert moments.first()["count"] == len(values)
