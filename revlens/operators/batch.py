@@ -43,10 +43,10 @@ def map_batches(df: DataFrame, fn: Callable[..., pd.DataFrame], schema, *args, *
     so it must be row-local. Its output must match ``schema`` (a StructType or DDL).
     """
     from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
+    from pyspark.sql.types import DataType, StructType
 
     if not isinstance(schema, StructType):
-        schema = df.sparkSession.createDataFrame([], schema).schema
+        schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):

@@ -44,6 +44,9 @@ def stable_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder that stays the same across runs of ``job`` on the same input.
 
     Used by resumable jobs: a rerun finds what an earlier, interrupted run saved.
+    The library version is part of the key, so a new version starts afresh.
     """
-    key = uuid.uuid5(uuid.NAMESPACE_URL, "/".join(parts)).hex
+    from revlens import __version__
+
+    key = uuid.uuid5(uuid.NAMESPACE_URL, "/".join((__version__,) + parts)).hex
     return f"{shared_dir(spark)}/revlens/{job}/{key}"
