@@ -21,27 +21,30 @@ def missing_value_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Pearson correlation of (rating, price) over review rows matched to their product.
+def reviews_per_asin(reviews: DataFrame) -> DataFrame:
+    """Per reviewed product: rows, rated rows, rating mean and squared deviations.
 
-    Reviews are first reduced per product (count, mean and squared deviations of
-    the rating), so the join with prices sees one row per product and a product
-    with millions of reviews never skews it; group moments combine exactly.
+    One partial-then-final aggregation that serves both the rating-price
+    correlation and the orphan check, so the audit shuffles reviews once.
     """
-    per_product = (
-        reviews.select("asin", fields.nan_to_null("overall").alias("x"))
-        .where(F.col("asin").isNotNull() & F.col("x").isNotNull())
+    x = fields.nan_to_null("overall")
+    return (
+        reviews.where(F.col("asin").isNotNull())
+        .select("asin", x.alias("x"))
         .groupBy("asin")
         .agg(
+            F.count(F.lit(1)).alias("rows"),
             F.count("x").alias("n"),
             F.avg("x").alias("mx"),
             (F.var_pop("x") * F.count("x")).alias("m2x"),
         )
     )
-    prices = products.select("asin", fields.nan_to_null("price").alias("y")).where(
-        F.col("y").isNotNull()
-    )
-    corr = stats.grouped_pearson(per_product.join(prices, "asin"), "n", "mx", "m2x", "y")
+
+
+def correlation_from_groups(per_asin: DataFrame, products: DataFrame) -> DataFrame:
+    prices = products.select("asin", fields.nan_to_null("price").alias("y")).where(F.col("y").isNotNull())
+    rated = per_asin.where(F.col("n") > 0).join(prices, "asin")
+    corr = stats.grouped_pearson(rated, "n", "mx", "m2x", "y")
     return corr.select(
         "pairs",
         "correlation",
@@ -49,6 +52,16 @@ def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Pearson correlation of (rating, price) over review rows matched to their product.
+
+    Reviews are first reduced per product (count, mean and squared deviations of
+    the rating), so the join with prices sees one row per product and a product
+    with millions of reviews never skews it; group moments combine exactly.
+    """
+    return correlation_from_groups(reviews_per_asin(reviews), products)
+
+
 def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review rows whose non-null asin is not in the catalogue, all columns unchanged.
 
@@ -62,29 +75,31 @@ def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return reviews.join(orphan_ids, "asin", "left_semi").select(*reviews.columns)
 
 
-def orphan_review_flag(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """flag = 1 if any review names a product outside the catalogue, with the orphan row count."""
+def orphan_flag_from_groups(per_asin: DataFrame, products: DataFrame) -> DataFrame:
     known = products.select("asin").where(F.col("asin").isNotNull())
-    per_asin = (
-        reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("_rows"))
-    )
     orphan = per_asin.join(known, "asin", "left_anti").agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows")
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows")
     )
     return orphan.select(
         F.when(F.col("orphan_rows") > 0, 1).otherwise(0).cast("int").alias("flag"), "orphan_rows"
     )
 
 
+def orphan_review_flag(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """flag = 1 if any review names a product outside the catalogue, with the orphan row count."""
+    return orphan_flag_from_groups(reviews_per_asin(reviews), products)
+
+
 def quality_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """All seven answers as (check, subject, value) rows."""
+    per_asin = reviews_per_asin(reviews)
     missing = missing_value_report(reviews, products)
     q12 = missing.select(
         F.when(F.col("table_name") == "reviews", "q1").otherwise("q2").alias("check"),
         F.col("column_name").alias("subject"),
         F.col("percent_missing").alias("value"),
     )
-    q3 = rating_price_correlation(reviews, products).select(
+    q3 = correlation_from_groups(per_asin, products).select(
         F.lit("q3").alias("check"),
         F.lit(None).cast("string").alias("subject"),
         F.col("correlation_rounded").alias("value"),
@@ -103,7 +118,7 @@ def quality_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.col("category").alias("subject"),
         F.col("product_count").cast("double").alias("value"),
     )
-    q6 = orphan_review_flag(reviews, products).select(
+    q6 = orphan_flag_from_groups(per_asin, products).select(
         F.lit("q6").alias("check"), F.lit(None).cast("string").alias("subject"), F.col("flag").cast("double").alias("value")
     )
     q7 = links.dangling_link_flag(products).select(
