@@ -18,3 +18,15 @@ def test_matches_reference_sql(spark, name, module, sql, folder):
     actual = getattr(module, name)(spark, root).collect()
     expected = duckdb_rows(root, sql)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["title_vocabulary", "title_synonyms_stats"])
+def test_vocabulary_where_tokens_are_frequent(spark, name):
+    """The smaller scales have no token at the minimum count; sf0.1 does."""
+    from revlens.plans import models
+
+    root = os.path.join(data_root(), "sf0.1")
+    actual = getattr(models, name)(spark, root).collect()
+    expected = duckdb_rows(root, getattr(models, f"{name.upper()}_SQL"))
+    assert actual and len(actual) == len(expected)
+    assert_same_rows(actual, expected)
