@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields, stats
 from revlens.operators import catalog, links
+from revlens.operators.skew import lookup_join
 
 
 def missing_value_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -65,14 +66,16 @@ def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
 def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review rows whose non-null asin is not in the catalogue, all columns unchanged.
 
-    Distinct review asins are anti-joined with the catalogue first; adaptive
-    execution can then broadcast the (small) orphan id set back onto the reviews.
+    Distinct review asins are anti-joined with the catalogue first; the orphan
+    ids are then matched back onto the reviews with a hot-key-safe lookup join,
+    so an absent product holding a large share of reviews never lands in one task.
     """
     known = products.select("asin").where(F.col("asin").isNotNull())
     orphan_ids = (
         reviews.select("asin").where(F.col("asin").isNotNull()).distinct().join(known, "asin", "left_anti")
-    )
-    return reviews.join(orphan_ids, "asin", "left_semi").select(*reviews.columns)
+    ).withColumn("_orphan", F.lit(True))
+    matched = lookup_join(reviews.where(F.col("asin").isNotNull()), orphan_ids, "asin")
+    return matched.where(F.col("_orphan")).select(*reviews.columns)
 
 
 def orphan_flag_from_groups(per_asin: DataFrame, products: DataFrame) -> DataFrame:

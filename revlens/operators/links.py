@@ -2,8 +2,8 @@
 
 Links are exploded from the nested map once and joined to prices by target id.
 Popular products draw many links, so joins on the target either pre-aggregate
-per target first (flags, counts) or rely on adaptive execution to split the
-skewed partitions and broadcast the side that turns out small at run time.
+per target first (flags, counts) or go through ``skew.lookup_join``, which
+joins the hot targets map-side against a bounded broadcast of their prices.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields
 from revlens.functions.stats import moments
+from revlens.operators.skew import lookup_join
 
 
 def related_edges(products: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def related_features_by_relation(products: DataFrame) -> DataFrame:
         F.size("_ids") > 0
     )
     links = lists.select("asin", "relation", F.explode("_ids").alias("target"))
-    priced = links.join(_prices(products), "target", "left")
+    priced = lookup_join(links, _prices(products), "target")
     return priced.groupBy("asin", "relation").agg(
         F.count("target").alias("link_count"),
         F.avg("target_price").alias("mean_price"),
@@ -56,7 +57,7 @@ def related_product_features(products: DataFrame, relation: str = "also_viewed")
         .select("asin", F.explode("_ids").alias("target"))
     )
     features = (
-        links.join(_prices(products), "target", "left")
+        lookup_join(links, _prices(products), "target")
         .groupBy("asin")
         .agg(
             F.avg("target_price").alias("meanPriceAlsoViewed"),

@@ -232,3 +232,20 @@ def test_global_exact_quantiles_on_the_sketch_path(spark, values):
     for i, e in enumerate(np.quantile(np.array(values, dtype=float), probs)):
         assert math.isclose(got[i], e, rel_tol=1e-12, abs_tol=1e-12)
     assert moments.first()["count"] == len(values)
+
+
+def test_lookup_join_splits_hot_keys_without_changing_results(spark):
+    from revlens.operators.skew import lookup_join
+
+    # made-up facts: key "h" holds a third of the rows, "z" is missing from the lookup
+    facts = spark.createDataFrame(
+        [("h", i) for i in range(30)] + [(f"k{i % 7}", i) for i in range(55)] + [("z", 1), (None, 2)],
+        "key string, n int",
+    )
+    lookup = spark.createDataFrame([("h", 1.5)] + [(f"k{i}", float(i)) for i in range(7)], "key string, price double")
+    plain = facts.join(lookup, "key", "left").collect()
+    for hot_rows in (5, 1_000_000):
+        split = lookup_join(facts, lookup, "key", hot_rows=hot_rows)
+        assert sorted(map(tuple, split.select("key", "n", "price").collect()), key=repr) == sorted(
+            map(tuple, plain), key=repr
+        )
