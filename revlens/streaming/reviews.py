@@ -24,7 +24,7 @@ _SEEN_STATE = StructType([StructField("seen", BooleanType())])
 
 
 def review_key(columns: list[str], double_columns: frozenset[str] = frozenset({"overall"})):
-    """SHA-256 of a review's canonical JSON (all columns but arrival time).
+    """SHA-256 (32 raw bytes) of a review's canonical JSON (all columns but arrival time).
 
     JSON keeps field names, marks NaN, drops nulls, and escapes text, so two
     rows get the same key exactly when they are the same review; -0.0 is
@@ -34,7 +34,7 @@ def review_key(columns: list[str], double_columns: frozenset[str] = frozenset({"
         F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in double_columns else F.col(c)
         for c in columns
     ]
-    return F.sha2(F.to_json(F.struct(*canonical)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*canonical)), 256))
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
