@@ -17,6 +17,7 @@ SIGNED_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -26,6 +27,7 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def is_missing_double(c: str | Column) -> Column:
+    """Null or NaN."""
     return col(c).isNull() | F.isnan(col(c))
 
 
@@ -56,6 +58,7 @@ def round_half_even(c: str | Column, digits: int = 2) -> Column:
 
 
 def blank_to_null(c: str | Column) -> Column:
+    """The empty string read as missing."""
     return F.nullif(col(c), F.lit(""))
 
 

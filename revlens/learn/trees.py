@@ -24,10 +24,12 @@ DEPTHS = (5, 7, 9, 12)
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
+    """Examples of the training split."""
     return examples.where(F.col("split") == "train")
 
 
 def test_rows(examples: DataFrame) -> DataFrame:
+    """Examples of the test split."""
     return examples.where(F.col("split") == "test")
 
 
@@ -45,10 +47,12 @@ def keyed_split(train: DataFrame, weights: Sequence[float] = (0.75, 0.25), seed:
 
 
 def with_vectors(examples: DataFrame) -> DataFrame:
+    """The feature array as an ML vector column for fitting."""
     return examples.withColumn("featureVector", array_to_vector("features"))
 
 
 def fit_tree(train: DataFrame, depth: int, seed: int = TREE_SEED) -> DecisionTreeRegressionModel:
+    """Fit a seeded variance regression tree of the given depth on rated rows."""
     tree = DecisionTreeRegressor(
         featuresCol="featureVector",
         labelCol="overall",
@@ -62,6 +66,7 @@ def fit_tree(train: DataFrame, depth: int, seed: int = TREE_SEED) -> DecisionTre
 
 
 def predict(model: DecisionTreeRegressionModel, examples: DataFrame) -> DataFrame:
+    """Score examples with a fitted tree (adds ``prediction``)."""
     return model.transform(with_vectors(examples)).drop("featureVector")
 
 

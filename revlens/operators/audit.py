@@ -43,6 +43,7 @@ def reviews_per_asin(reviews: DataFrame) -> DataFrame:
 
 
 def correlation_from_groups(per_asin: DataFrame, products: DataFrame) -> DataFrame:
+    """Rating-price correlation from per-product review moments."""
     prices = products.select("asin", fields.nan_to_null("price").alias("y")).where(F.col("y").isNotNull())
     rated = per_asin.where(F.col("n") > 0).join(prices, "asin")
     corr = stats.grouped_pearson(rated, "n", "mx", "m2x", "y")
@@ -79,6 +80,7 @@ def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def orphan_flag_from_groups(per_asin: DataFrame, products: DataFrame) -> DataFrame:
+    """Orphan flag and row count from per-product review counts."""
     known = products.select("asin").where(F.col("asin").isNotNull())
     orphan = per_asin.join(known, "asin", "left_anti").agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows")

@@ -39,6 +39,7 @@ def flatten_catalog(products: DataFrame) -> DataFrame:
 
 
 def flatten_catalog_stats(products: DataFrame) -> DataFrame:
+    """Statistics of the flattened catalogue columns."""
     return flattened_stats(flatten_catalog(products))
 
 
@@ -150,6 +151,7 @@ def impute_catalog_exact(products: DataFrame) -> DataFrame:
 
 
 def impute_catalog_stats(imputed: DataFrame) -> DataFrame:
+    """count_total, moments and null counts of both filled prices, and the 'unknown' count."""
     return imputed.agg(
         F.count(F.lit(1)).alias("count_total"),
         *stats.moments(imputed, ["meanImputedPrice", "medianImputedPrice"]),

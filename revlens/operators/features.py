@@ -26,6 +26,7 @@ def product_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def product_ratings_stats(ratings: DataFrame) -> DataFrame:
+    """count_total, moments and null counts of meanRating and countRating."""
     return ratings.agg(
         F.count(F.lit(1)).alias("count_total"),
         *stats.moments(ratings, ["meanRating", "countRating"]),

@@ -68,6 +68,7 @@ def related_product_features(products: DataFrame, relation: str = "also_viewed")
 
 
 def related_product_features_stats(features: DataFrame) -> DataFrame:
+    """count_total, moments and null counts of the also-viewed features."""
     return features.agg(
         F.count(F.lit(1)).alias("count_total"),
         *moments(features, ["meanPriceAlsoViewed", "countAlsoViewed"]),

@@ -26,6 +26,7 @@ def _missing_sql(table: str, columns: list[str]) -> str:
 
 
 def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of missing values (null, or NaN in doubles) per column of reviews and catalogue."""
     return ops.missing_value_report(tables.reviews(spark, root), tables.products(spark, root))
 
 
@@ -46,6 +47,7 @@ corr AS (
 
 
 def rating_price_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of rating and price over review rows matched to their product."""
     return ops.rating_price_correlation(tables.reviews(spark, root), tables.products(spark, root))
 
 
@@ -56,6 +58,7 @@ _PRICES = "prices AS (SELECT price FROM products WHERE price IS NOT NULL AND NOT
 
 
 def price_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample std, min, max and exact median of catalogue prices."""
     return catalog.price_statistics(tables.products(spark, root))
 
 
@@ -73,6 +76,7 @@ category_counts AS (
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Products per top category, ranked by count, then name."""
     return catalog.category_counts(tables.products(spark, root))
 
 
@@ -80,6 +84,7 @@ CATEGORY_COUNTS_SQL = f"WITH {_CATEGORY_COUNTS} SELECT * FROM category_counts"
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows whose product id is not in the catalogue."""
     return ops.orphan_reviews(tables.reviews(spark, root), tables.products(spark, root))
 
 
@@ -93,6 +98,7 @@ ORPHAN_REVIEWS_SQL = f"WITH {_ORPHANS} SELECT * FROM orphans"
 
 
 def orphan_review_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Whether any review names a product outside the catalogue, with the row count."""
     return ops.orphan_review_flag(tables.reviews(spark, root), tables.products(spark, root))
 
 
@@ -109,6 +115,7 @@ dangling AS (
 
 
 def dangling_related_links(spark: SparkSession, root: str) -> DataFrame:
+    """Related-product links whose target is not in the catalogue."""
     return links.dangling_related_links(tables.products(spark, root))
 
 
@@ -116,6 +123,7 @@ DANGLING_RELATED_LINKS_SQL = f"WITH {_DANGLING} SELECT * FROM dangling"
 
 
 def dangling_link_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Whether any related link leaves the catalogue, with the occurrence count."""
     return links.dangling_link_flag(tables.products(spark, root))
 
 
@@ -124,6 +132,7 @@ SELECT CAST(CASE WHEN count(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS flag, count(
 
 
 def quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The seven audit answers as (check, subject, value) rows."""
     return ops.quality_audit(tables.reviews(spark, root), tables.products(spark, root))
 
 
@@ -148,6 +157,7 @@ UNION ALL SELECT 'q7', NULL, CASE WHEN count(*) > 0 THEN 1.0 ELSE 0.0 END FROM d
 
 
 def export_missing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Percent missing per column of the text export, counting '' and NA as missing."""
     return ops.export_missing_report(tables.catalog_updates(spark, root))
 
 

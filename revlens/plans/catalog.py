@@ -14,6 +14,7 @@ _NAN_FREE_PRICE = "CASE WHEN isnan(price) THEN NULL ELSE price END"
 
 
 def catalog_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue size and mean list price."""
     return ops.catalog_overview(tables.products(spark, root))
 
 
@@ -21,6 +22,7 @@ CATALOG_OVERVIEW_SQL = f"SELECT count(*) AS count_total, avg({_NAN_FREE_PRICE})
 
 
 def catalog_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first n products by id, all columns."""
     return ops.catalog_preview(tables.products(spark, root), n)
 
 
@@ -28,6 +30,7 @@ CATALOG_PREVIEW_SQL = "SELECT * FROM products ORDER BY asin LIMIT 5"
 
 
 def product_lookup(spark: SparkSession, root: str, wanted: str = DEFAULT_LOOKUP_ASIN) -> DataFrame:
+    """The catalogue row of one product id."""
     return ops.product_lookup(tables.products(spark, root), wanted)
 
 
@@ -35,6 +38,7 @@ PRODUCT_LOOKUP_SQL = f"SELECT * FROM products WHERE asin = '{DEFAULT_LOOKUP_ASIN
 
 
 def flatten_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Top category and first sales-rank entry per product."""
     return ops.flatten_catalog(tables.products(spark, root))
 
 
@@ -49,6 +53,7 @@ FLATTEN_CATALOG_SQL = f"WITH {_FLAT} SELECT * FROM flat"
 
 
 def flatten_catalog_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count, rank moments, and null and distinct counts of the flattened columns."""
     return ops.flatten_catalog_stats(tables.products(spark, root))
 
 
@@ -62,6 +67,7 @@ FROM flat"""
 
 
 def distinct_sales_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every sales-rank category with the number of products listing it."""
     return ops.distinct_sales_categories(tables.products(spark, root))
 
 
@@ -70,18 +76,22 @@ FROM (SELECT unnest(map_keys(salesRank)) AS sales_category FROM products) GROUP
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Price quartiles within a 5% rank error."""
     return ops.approx_price_quantiles(tables.products(spark, root), (0.25, 0.5, 0.75), rank_error=0.05)
 
 
 def impute_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Prices filled with the mean and an approximate median; titles filled with 'unknown'."""
     return ops.impute_catalog(tables.products(spark, root), rank_error=0.05)
 
 
 def impute_catalog_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Moments, null counts and the 'unknown' count of the imputed columns."""
     return ops.impute_catalog_stats(ops.impute_catalog(tables.products(spark, root), rank_error=0.05))
 
 
 def impute_catalog_exact(spark: SparkSession, root: str) -> DataFrame:
+    """As impute_catalog with the exact median."""
     return ops.impute_catalog_exact(tables.products(spark, root))
 
 
@@ -97,6 +107,7 @@ FROM products, fill"""
 
 
 def related_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The related-products graph as (asin, relation, position, target)."""
     return links.related_edges(tables.products(spark, root))
 
 
@@ -117,6 +128,7 @@ by_relation AS (
 
 
 def related_features_by_relation(spark: SparkSession, root: str) -> DataFrame:
+    """Link count and mean linked price per product and relation."""
     return links.related_features_by_relation(tables.products(spark, root))
 
 
@@ -130,6 +142,7 @@ also_viewed AS (
 
 
 def related_product_features(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price and count of each product's also-viewed products."""
     return links.related_product_features(tables.products(spark, root))
 
 
@@ -137,6 +150,7 @@ RELATED_PRODUCT_FEATURES_SQL = f"{_ALSO_VIEWED} SELECT * FROM also_viewed"
 
 
 def related_product_features_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Moments and null counts of the also-viewed features."""
     return links.related_product_features_stats(links.related_product_features(tables.products(spark, root)))
 
 
@@ -158,6 +172,7 @@ ratings AS (SELECT p.asin, r.meanRating, r.countRating FROM products p LEFT JOIN
 
 
 def product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and count of ratings per catalogue product, null when it has none."""
     return features.product_ratings(tables.products(spark, root), tables.reviews(spark, root))
 
 
@@ -165,6 +180,7 @@ PRODUCT_RATINGS_SQL = f"WITH {_RATINGS} SELECT * FROM ratings"
 
 
 def product_ratings_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Moments and null counts of the per-product rating features."""
     return features.product_ratings_stats(
         features.product_ratings(tables.products(spark, root), tables.reviews(spark, root))
     )
@@ -180,6 +196,7 @@ FROM ratings"""
 
 
 def category_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Products, rated reviews, mean rating and its deviation per top category."""
     return features.category_rating_summary(tables.products(spark, root), tables.reviews(spark, root))
 
 

@@ -64,6 +64,7 @@ def quality_audit_job(reviews: DataFrame, products: DataFrame, output: str) -> D
 
 
 def quality_audit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the audit, write it as JSON nested by check, return the written rows."""
     return quality_audit_job(
         tables.reviews(spark, root), tables.products(spark, root), run_dir(spark, "quality_audit_job")
     )
@@ -75,6 +76,7 @@ def product_feature_table_job(products: DataFrame, reviews: DataFrame, output: s
 
 
 def product_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the per-product feature table and return it."""
     return product_feature_table_job(
         tables.products(spark, root), tables.reviews(spark, root), run_dir(spark, "product_feature_table")
     )
@@ -132,6 +134,7 @@ def feature_tasks_job(products: DataFrame, reviews: DataFrame, examples: DataFra
 
 
 def feature_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Run feature tasks 0-8, saving each and resuming at the first unsaved task."""
     return feature_tasks_job(
         tables.products(spark, root),
         tables.reviews(spark, root),
@@ -141,4 +144,5 @@ def feature_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviewer_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reviewer summary as JSON nested by measure and return it."""
     return loading.reviewer_summary_report(spark, root)

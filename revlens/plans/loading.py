@@ -29,10 +29,12 @@ def load_reviews_csv_job(lines: DataFrame, output: str) -> DataFrame:
 
 
 def load_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed reviews from the CSV export lines, written with their reject quarantine."""
     return load_reviews_csv_job(tables.review_csv_lines(spark, root), run_dir(spark, "load_reviews_csv"))
 
 
 def review_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """CSV export lines that do not parse as one record, with the reason."""
     return review_csv.review_csv_rejects(tables.review_csv_lines(spark, root))
 
 
@@ -64,6 +66,7 @@ def _summary_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_reviewer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer summary straight from the CSV export lines, written as JSON."""
     return csv_reviewer_summary_job(tables.review_csv_lines(spark, root), run_dir(spark, "csv_reviewer_summary"))
 
 
@@ -75,6 +78,7 @@ def reviewer_summary_job(reviews: DataFrame, output: str) -> DataFrame:
 
 
 def reviewer_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reviewer summary as JSON nested by measure and return it."""
     return reviewer_summary_job(tables.reviews(spark, root), run_dir(spark, "reviewer_summary_job"))
 
 
@@ -89,6 +93,7 @@ def load_catalog_export_job(updates: DataFrame, output: str) -> DataFrame:
 
 
 def load_catalog_export(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded export rows with their failure flags, written with the quarantine."""
     return load_catalog_export_job(tables.catalog_updates(spark, root), run_dir(spark, "load_catalog_export"))
 
 
@@ -116,6 +121,7 @@ def upsert_catalog_job(products: DataFrame, updates: DataFrame, output: str) ->
 
 
 def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue with the newest valid export version of each product applied, written."""
     return upsert_catalog_job(
         tables.products(spark, root), tables.catalog_updates(spark, root), run_dir(spark, "upsert_catalog")
     )

@@ -10,10 +10,12 @@ from revlens.sources import tables
 
 
 def title_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased title tokens per product, split at single spaces."""
     return words.title_tokens(tables.products(spark, root))
 
 
 def title_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Title tokens occurring at least 100 times, with their counts."""
     return words.title_vocabulary(words.title_tokens(tables.products(spark, root)))
 
 
@@ -23,15 +25,18 @@ GROUP BY token HAVING count(*) >= 100"""
 
 
 def title_word_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """16-dimensional Word2Vec vectors of the title vocabulary."""
     vectors, _ = words.learned_vectors(words.title_tokens(tables.products(spark, root)))
     return vectors
 
 
 def title_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """The ten title words nearest to each probe word."""
     return words.title_synonyms(tables.products(spark, root), words.SYNONYM_PROBES, k=10)
 
 
 def title_synonyms_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Number of products and size of the title vocabulary."""
     products = tables.products(spark, root)
     vocabulary = words.title_vocabulary(words.title_tokens(products))
     return products.agg(F.count(F.lit(1)).alias("count_total")).select(
@@ -44,6 +49,7 @@ TITLE_SYNONYMS_STATS_SQL = f"""SELECT (SELECT count(*) FROM products) AS count_t
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
+    """Top categories numbered by frequency, then name."""
     return categories.category_index(tables.products(spark, root))
 
 
@@ -58,6 +64,7 @@ SELECT category, product_count,
 
 
 def category_one_hot_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of the one-hot category vectors: each category's share."""
     return categories.category_one_hot_means(tables.products(spark, root))
 
 
@@ -67,14 +74,17 @@ SELECT CAST(row_number() OVER (ORDER BY product_count DESC, category) - 1 AS INT
 
 
 def category_pca_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Eigenvalue and explained share of each leading principal component."""
     return categories.category_pca_variance(tables.products(spark, root))
 
 
 def category_embedding(spark: SparkSession, root: str) -> DataFrame:
+    """Index, one-hot and PCA vectors of each product's top category."""
     return categories.category_embedding(tables.products(spark, root))
 
 
 def category_embedding_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and the mean one-hot and PCA vectors."""
     return categories.category_embedding_stats(tables.products(spark, root))
 
 
@@ -95,10 +105,12 @@ GROUP BY split, pos"""
 
 
 def keyed_split(spark: SparkSession, root: str) -> DataFrame:
+    """Repeatable 75/25 fit/validation assignment of the training examples."""
     return trees.keyed_split(trees.training_rows(tables.rating_examples(spark, root)))
 
 
 def mean_predictor_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Test error of predicting every rating with the training mean."""
     return trees.mean_predictor_rmse(tables.rating_examples(spark, root))
 
 
@@ -108,12 +120,15 @@ FROM rating_examples, m WHERE split = 'test' AND overall IS NOT NULL GROUP BY m.
 
 
 def rating_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Depth-5 regression-tree predictions for the test examples."""
     return trees.rating_tree_predictions(tables.rating_examples(spark, root), depth=5)
 
 
 def rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Test error of a depth-5 regression tree fitted on all training examples."""
     return trees.rating_model(tables.rating_examples(spark, root), depth=5)
 
 
 def tree_depth_search(spark: SparkSession, root: str) -> DataFrame:
+    """Validation error per tree depth, the chosen depth and its test error."""
     return trees.tree_depth_search(tables.rating_examples(spark, root))

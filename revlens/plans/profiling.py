@@ -13,6 +13,7 @@ _MEASURES = list(ops.PROFILE_MEASURES)
 
 
 def parse_review_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Rating, helpful and total votes, and review year per review row."""
     return ops.parse_review_fields(tables.reviews(spark, root))
 
 
@@ -21,6 +22,7 @@ SELECT reviewerID, asin, overall, helpful_votes, total_votes, year FROM parsed""
 
 
 def reviewer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer: rows with a product, mean rating, first year, summed votes."""
     return ops.reviewer_profiles(tables.reviews(spark, root))
 
 
@@ -32,6 +34,7 @@ _PROFILE_LONG = "long_values AS (" + " UNION ALL ".join(
 
 
 def reviewer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Eight statistics of each reviewer-profile measure, rounded to 2 decimals."""
     return ops.reviewer_summary(tables.reviews(spark, root))
 
 
@@ -42,10 +45,12 @@ REVIEWER_SUMMARY_SQL = (
 
 
 def approx_reviewer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """As reviewer_summary with sketch quartiles (1% rank error)."""
     return ops.approx_reviewer_summary(tables.reviews(spark, root), rank_error=0.01)
 
 
 def rated_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with a usable rating and product id."""
     return ops.rated_reviews(tables.reviews(spark, root))
 
 
@@ -53,6 +58,7 @@ RATED_REVIEWS_SQL = "SELECT * FROM reviews WHERE asin IS NOT NULL AND overall IS
 
 
 def rating_totals_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Rating sum, mean and count per reviewed product."""
     return ops.rating_totals_per_product(tables.reviews(spark, root))
 
 
@@ -69,6 +75,7 @@ RATING_TOTALS_PER_PRODUCT_SQL = f"WITH {_RATING_TOTALS} SELECT asin, rating_sum,
 
 
 def rating_totals_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Describe of the per-product rating sums and means."""
     return ops.rating_totals_summary(tables.reviews(spark, root))
 
 
@@ -81,6 +88,7 @@ RATING_TOTALS_SUMMARY_SQL = (
 
 
 def describe_review_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Describe of rating, votes, review year and review time."""
     return ops.describe_review_columns(tables.reviews(spark, root))
 
 
@@ -94,6 +102,7 @@ DESCRIBE_REVIEW_COLUMNS_SQL = (
 
 
 def reviews_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows per product id."""
     return ops.reviews_per_product(tables.reviews(spark, root))
 
 
@@ -101,6 +110,7 @@ REVIEWS_PER_PRODUCT_SQL = "SELECT asin, count(*) AS review_count FROM reviews WH
 
 
 def reviews_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct reviewers and mean rating per review year."""
     return ops.reviews_per_year(tables.reviews(spark, root))
 
 
@@ -110,6 +120,7 @@ FROM parsed WHERE year IS NOT NULL GROUP BY year"""
 
 
 def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct review, with its earliest arrival."""
     return ops.dedupe_reviews(tables.reviews(spark, root))
 
 
@@ -154,6 +165,7 @@ SHIFTED_RATINGS_SQL = "SELECT reviewerID, asin, overall, overall + 1 + 0 AS new_
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delays of reviews per arrival month."""
     return ops.late_arrival_profile(tables.reviews(spark, root))
 
 

@@ -15,36 +15,42 @@ def _reviews_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_review_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated review table fed by a restartable stream of reviews."""
     return review_streams.ingest_reviews(
         _reviews_stream(spark, root), stable_dir(spark, "incremental_review_ingest", root)
     )
 
 
 def streaming_reviewer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer profiles kept current from the review stream."""
     return review_streams.live_reviewer_profiles(
         _reviews_stream(spark, root), stable_dir(spark, "streaming_reviewer_profiles", root)
     )
 
 
 def streaming_product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rating count and mean per product, kept current from the review stream."""
     return review_streams.live_product_ratings(
         _reviews_stream(spark, root), stable_dir(spark, "streaming_product_ratings", root)
     )
 
 
 def streaming_reviews_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per review year from the stream, late rows included."""
     return review_streams.live_reviews_per_year(
         _reviews_stream(spark, root), stable_dir(spark, "streaming_reviews_per_year", root)
     )
 
 
 def streaming_orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Alert table of streamed reviews whose product is not in the catalogue."""
     return review_streams.orphan_alerts(
         _reviews_stream(spark, root), tables.products(spark, root), stable_dir(spark, "streaming_orphan_reviews", root)
     )
 
 
 def streaming_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue kept current from a stream of export rows."""
     updates = parquet_stream(spark, table_glob(root, tables.CATALOG_UPDATES))
     return catalog_streams.stream_catalog_upsert(
         updates, tables.products(spark, root), stable_dir(spark, "streaming_catalog_upsert", root)

@@ -48,6 +48,7 @@ def _strings(list_text: Column) -> Column:
 
 
 def decode_price(raw: Column) -> tuple[Column, Column]:
+    """(price, bad): a plain decimal after trimming spaces, else null and flagged."""
     trimmed = F.trim(raw)
     ok = trimmed.rlike(PLAIN_DECIMAL)
     value = F.when(~is_missing_text(raw) & ok, trimmed.try_cast("double"))
@@ -56,6 +57,7 @@ def decode_price(raw: Column) -> tuple[Column, Column]:
 
 
 def decode_categories(raw: Column) -> tuple[Column, Column]:
+    """(categories, bad): a list of lists of quoted strings."""
     ok = raw.rlike(CATEGORIES_SHAPE)
     lists = F.regexp_extract_all(raw, F.lit(STRING_LIST), 0)
     value = F.when(~is_missing_text(raw) & ok, F.transform(lists, _strings))
@@ -63,6 +65,7 @@ def decode_categories(raw: Column) -> tuple[Column, Column]:
 
 
 def decode_sales_rank(raw: Column) -> tuple[Column, Column]:
+    """(salesRank, bad): a dict of quoted keys to int ranks, in written order."""
     keys = F.transform(F.regexp_extract_all(raw, F.lit(_RANK_ENTRY), 1), _unquote)
     ranks = F.transform(F.regexp_extract_all(raw, F.lit(_RANK_ENTRY), 2), lambda r: r.try_cast("int"))
     # every rank must fit an int, and printed dicts never repeat a key
@@ -76,6 +79,7 @@ def decode_sales_rank(raw: Column) -> tuple[Column, Column]:
 
 
 def decode_related(raw: Column) -> tuple[Column, Column]:
+    """(related, bad): a dict of quoted keys to lists of quoted strings."""
     keys = F.transform(F.regexp_extract_all(raw, F.lit(_RELATED_ENTRY), 1), _unquote)
     lists = F.transform(F.regexp_extract_all(raw, F.lit(_RELATED_ENTRY), 2), _strings)
     ok = raw.rlike(RELATED_SHAPE) & (F.size(F.array_distinct(keys)) == F.size(keys))

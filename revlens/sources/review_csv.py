@@ -49,6 +49,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_reviews(judged: DataFrame) -> DataFrame:
+    """Accepted lines as typed review rows (overall double, unixReviewTime bigint)."""
     values = [field_value(F.col("_fields")[i]).alias(name) for i, name in enumerate(REVIEW_CSV_HEADER)]
     accepted = judged.where(F.col("reason").isNull()).select("file_name", "line_number", *values)
     return accepted.select(

@@ -23,6 +23,7 @@ PRODUCT_COLUMNS = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table's Parquet file under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -32,20 +33,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The reviews table."""
     return read_table(spark, root, REVIEWS)
 
 
 def products(spark: SparkSession, root: str) -> DataFrame:
+    """The typed catalogue."""
     return read_table(spark, root, PRODUCTS)
 
 
 def catalog_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The text-form catalogue export."""
     return read_table(spark, root, CATALOG_UPDATES)
 
 
 def review_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw review CSV export lines."""
     return read_table(spark, root, REVIEW_CSV_LINES)
 
 
 def rating_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Ready-made rating model examples."""
     return read_table(spark, root, RATING_EXAMPLES)

@@ -90,6 +90,7 @@ def compact_log(spark: SparkSession, log_path: str, current_root: str, keys: Seq
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A written table, or an empty one with ``schema`` if nothing was written yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
