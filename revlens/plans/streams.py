@@ -9,9 +9,13 @@ from revlens.sources import tables
 from revlens.streaming import catalog as catalog_streams, reviews as review_streams
 from revlens.streaming.io import parquet_stream, table_glob
 
+# Files per micro-batch: a first run over a large table commits progress in
+# bounded steps instead of one all-or-nothing batch.
+FILES_PER_TRIGGER = 1000
+
 
 def _reviews_stream(spark: SparkSession, root: str) -> DataFrame:
-    return parquet_stream(spark, table_glob(root, tables.REVIEWS))
+    return parquet_stream(spark, table_glob(root, tables.REVIEWS), FILES_PER_TRIGGER)
 
 
 def incremental_review_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +55,7 @@ def streaming_orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue kept current from a stream of export rows."""
-    updates = parquet_stream(spark, table_glob(root, tables.CATALOG_UPDATES))
+    updates = parquet_stream(spark, table_glob(root, tables.CATALOG_UPDATES), FILES_PER_TRIGGER)
     return catalog_streams.stream_catalog_upsert(
         updates, tables.products(spark, root), stable_dir(spark, "streaming_catalog_upsert", root)
     )
