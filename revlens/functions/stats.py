@@ -198,14 +198,16 @@ def describe(
             vals, key, "_value", QUARTILES, accuracy or SKETCH_ACCURACY, with_moments=True
         )
     else:
-        moments = vals.groupBy(key).agg(
+        one_pass = vals.groupBy(key).agg(
             F.count("_value").cast("double").alias("count"),
             F.avg("_value").alias("mean"),
             F.stddev_samp("_value").alias("std"),
             F.min("_value").alias("min"),
             F.max("_value").alias("max"),
+            F.percentile_approx("_value", list(QUARTILES), accuracy or 1_000).alias("_q"),
         )
-        quantiles = approx_quantiles(vals, key, "_value", QUARTILES, accuracy or 1_000)
+        moments = one_pass.drop("_q")
+        quantiles = one_pass.select(key, F.posexplode("_q").alias("quantile_index", "quantile"))
     key_list = keys.select(key)
     moment_rows = (
         key_list.join(F.broadcast(moments), key, "left")
