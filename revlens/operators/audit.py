@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields, stats
 from revlens.operators import catalog, links
-from revlens.operators.skew import lookup_join
+from revlens.operators.skew import HOT_KEY_ROWS, lookup_join
 
 
 def missing_value_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
     return correlation_from_groups(reviews_per_asin(reviews), products)
 
 
-def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def orphan_reviews(reviews: DataFrame, products: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Review rows whose non-null asin is not in the catalogue, all columns unchanged.
 
     Distinct review asins are anti-joined with the catalogue first; the orphan
@@ -75,7 +75,7 @@ def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     orphan_ids = (
         reviews.select("asin").where(F.col("asin").isNotNull()).distinct().join(known, "asin", "left_anti")
     ).withColumn("_orphan", F.lit(True))
-    matched = lookup_join(reviews.where(F.col("asin").isNotNull()), orphan_ids, "asin")
+    matched = lookup_join(reviews.where(F.col("asin").isNotNull()), orphan_ids, "asin", hot_rows)
     return matched.where(F.col("_orphan")).select(*reviews.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields
 from revlens.functions.stats import moments
-from revlens.operators.skew import lookup_join
+from revlens.operators.skew import HOT_KEY_ROWS, lookup_join
 
 
 def related_edges(products: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _prices(products: DataFrame) -> DataFrame:
     )
 
 
-def related_features_by_relation(products: DataFrame) -> DataFrame:
+def related_features_by_relation(products: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per product and relation with a non-empty list: link count and mean linked price.
 
     link_count counts non-null ids, repeats and dangling ids included; the mean
@@ -41,14 +41,16 @@ def related_features_by_relation(products: DataFrame) -> DataFrame:
         F.size("_ids") > 0
     )
     links = lists.select("asin", "relation", F.explode("_ids").alias("target"))
-    priced = lookup_join(links, _prices(products), "target")
+    priced = lookup_join(links, _prices(products), "target", hot_rows)
     return priced.groupBy("asin", "relation").agg(
         F.count("target").alias("link_count"),
         F.avg("target_price").alias("mean_price"),
     )
 
 
-def related_product_features(products: DataFrame, relation: str = "also_viewed") -> DataFrame:
+def related_product_features(
+    products: DataFrame, relation: str = "also_viewed", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """meanPriceAlsoViewed and countAlsoViewed for every product (null without a non-empty list)."""
     ids = fields.relation_list("related", relation)
     links = (
@@ -57,7 +59,7 @@ def related_product_features(products: DataFrame, relation: str = "also_viewed")
         .select("asin", F.explode("_ids").alias("target"))
     )
     features = (
-        lookup_join(links, _prices(products), "target")
+        lookup_join(links, _prices(products), "target", hot_rows)
         .groupBy("asin")
         .agg(
             F.avg("target_price").alias("meanPriceAlsoViewed"),
