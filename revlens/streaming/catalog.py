@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from revlens.operators import upsert
 from revlens.sources import catalog_export, sinks
-from revlens.streaming.io import batch_log_writer, compact_log, run_until_caught_up
+from revlens.streaming.io import compact_log, run_until_caught_up, upsert_writer
 
 VERSION_SCHEMA = (
     "asin string, title string, price double, categories array<array<string>>, "
@@ -20,9 +20,10 @@ def stream_catalog_upsert(updates_stream: DataFrame, products: DataFrame, output
     Two streaming queries share the decoded stream: one appends undecodable
     values to ``output``/quarantine, the other keeps the newest valid version
     per product in Spark's state store (a running ``max_by`` by export time and
-    raw texts) and logs the versions each batch changes; the log is folded
-    incrementally into the newest version per product. The merged catalogue is
-    written to ``output``/catalog and returned.
+    raw texts); each batch's changed versions are logged, folded into the newest
+    version per product, and the merged catalogue is rewritten to
+    ``output``/catalog, so the table is current after every batch. It is
+    returned as written after the last batch.
     """
     decoded = catalog_export.decode_export(updates_stream)
     run_until_caught_up(
@@ -31,9 +32,15 @@ def stream_catalog_upsert(updates_stream: DataFrame, products: DataFrame, output
         f"{output}/quarantine",
     )
     versions = upsert.latest_valid_versions(decoded)
+
+    def merge_catalog(latest: DataFrame, batch_id: int) -> None:
+        upsert.apply_versions(products, latest).write.mode("overwrite").parquet(f"{output}/catalog")
+
+    sink = upsert_writer(
+        f"{output}/versions", f"{output}/latest_versions", ["asin"], VERSION_SCHEMA, after_fold=merge_catalog
+    )
     run_until_caught_up(
-        versions.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{output}/versions")),
-        f"{output}/_checkpoint_versions",
+        versions.writeStream.outputMode("update").foreachBatch(sink), f"{output}/_checkpoint_versions"
     )
     spark = updates_stream.sparkSession
     latest = compact_log(spark, f"{output}/versions", f"{output}/latest_versions", ["asin"], VERSION_SCHEMA)

@@ -55,25 +55,28 @@ def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols + ["batch_id"]])
 
 
+def _folded_upto(spark: SparkSession, current_root: str) -> int:
+    try:
+        return spark.read.parquet(f"{current_root}/_marker").first()["upto"]
+    except AnalysisException:
+        return -1
+
+
 def compact_log(spark: SparkSession, log_path: str, current_root: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Fold the batches logged since the last compaction into the current table and return it.
+    """Fold the batches logged since the last fold into the current table and return it.
 
-    Each compaction writes a new version ``current_root``/upto=N (N = newest batch
-    folded in) and records N in ``current_root``/_marker; the next one reads that
-    version plus only the log partitions with a larger batch id, so its cost
-    follows the new updates and the number of keys, not the length of the history.
+    Each fold writes a new version ``current_root``/upto=N (N = newest batch
+    folded in), then records N in ``current_root``/_marker; the next fold reads
+    that version plus only the log partitions with a larger batch id, so its
+    cost follows the new updates and the number of keys, not the length of the
+    history. A fold interrupted before its marker is simply redone.
     """
-    try:
-        upto = spark.read.parquet(f"{current_root}/_marker").first()["upto"]
-    except AnalysisException:
-        upto = -1
+    upto = _folded_upto(spark, current_root)
     try:
         fresh = spark.read.parquet(log_path).where(F.col("batch_id") > upto)
     except AnalysisException:
         fresh = None
-    previous = None
-    if upto >= 0:
-        previous = spark.read.parquet(f"{current_root}/upto={upto}")
+    previous = spark.read.parquet(f"{current_root}/upto={upto}") if upto >= 0 else None
     if fresh is None or fresh.limit(1).count() == 0:
         if previous is None:
             return spark.createDataFrame([], schema)
@@ -89,6 +92,31 @@ def compact_log(spark: SparkSession, log_path: str, current_root: str, keys: Seq
     return spark.read.parquet(f"{current_root}/upto={newest_batch}").drop("batch_id")
 
 
+def upsert_writer(
+    log_path: str,
+    current_root: str,
+    keys: Sequence[str],
+    schema: str,
+    after_fold: Callable[[DataFrame, int], None] | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that logs a batch of updated rows and folds it into the current table.
+
+    The table is therefore current after every batch. A batch replayed after a
+    failure rewrites its own log folder with the same rows and is folded at most
+    once more, so the table stays exactly-once. ``after_fold`` receives the new
+    current table and the batch id.
+    """
+    write_log = batch_log_writer(log_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_log(batch, batch_id)
+        current = compact_log(batch.sparkSession, log_path, current_root, keys, schema)
+        if after_fold is not None:
+            after_fold(current, batch_id)
+
+    return write
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A written table, or an empty one with ``schema`` if nothing was written yet."""
     try:

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from revlens.functions import fields
 from revlens.operators import reviews as review_ops
-from revlens.streaming.io import batch_log_writer, compact_log, read_or_empty, run_until_caught_up
+from revlens.streaming.io import compact_log, read_or_empty, run_until_caught_up, upsert_writer
 from pyspark import cloudpickle
 
 # Functions of this module run in Python workers; ship them by value so workers
@@ -82,12 +82,10 @@ def ingest_reviews(stream: DataFrame, output: str) -> DataFrame:
 
 
 def _live_table(aggregated: DataFrame, output: str, keys: list[str], schema: str) -> DataFrame:
-    """Run an updating aggregation into a per-batch log, then write and return the current table."""
+    """Run an updating aggregation whose sink folds each batch into ``output``/current."""
     spark = aggregated.sparkSession
-    run_until_caught_up(
-        aggregated.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{output}/log")),
-        f"{output}/_checkpoint",
-    )
+    sink = upsert_writer(f"{output}/log", f"{output}/current", keys, schema)
+    run_until_caught_up(aggregated.writeStream.outputMode("update").foreachBatch(sink), f"{output}/_checkpoint")
     return compact_log(spark, f"{output}/log", f"{output}/current", keys, schema)
 
 
