@@ -198,3 +198,38 @@ def late_arrival_profile(reviews: DataFrame) -> DataFrame:
             F.count_if(F.col("delay") > 365).alias("over_365_days"),
         )
     )
+
+
+def helpfulness_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per star rating: reviews, reviews with parsed votes, summed votes and the helpful share."""
+    parsed = parse_review_fields(reviews).where(F.col("overall").isNotNull())
+    return (
+        parsed.groupBy(F.col("overall").alias("rating"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("total_votes").alias("voted_reviews"),
+            F.sum("helpful_votes").alias("helpful_votes"),
+            F.sum("total_votes").alias("total_votes"),
+        )
+        .withColumn("helpful_share", F.try_divide(F.col("helpful_votes"), F.col("total_votes")))
+    )
+
+
+def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
+    """Reviewers grouped by the year of their first review, with their activity in each later year.
+
+    Reviews are reduced per (reviewer, year) first; each reviewer's first year
+    comes from those rows, so the join matches one small row per reviewer-year.
+    """
+    per_year = (
+        parse_review_fields(reviews)
+        .where(F.col("reviewerID").isNotNull() & F.col("year").isNotNull())
+        .groupBy("reviewerID", "year")
+        .agg(F.count(F.lit(1)).alias("_reviews"))
+    )
+    first = per_year.groupBy("reviewerID").agg(F.min("year").alias("cohort_year"))
+    return (
+        per_year.join(first, "reviewerID")
+        .groupBy("cohort_year", F.col("year").alias("activity_year"))
+        .agg(F.count(F.lit(1)).alias("active_reviewers"), F.sum("_reviews").alias("reviews"))
+    )

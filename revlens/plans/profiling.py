@@ -177,3 +177,30 @@ LATE_ARRIVAL_PROFILE_SQL = """WITH d AS (
 SELECT arrival_month, count(*) AS rows, avg(delay) AS mean_delay_days, max(delay) AS max_delay_days,
   count_if(delay > 30) AS over_30_days, count_if(delay > 365) AS over_365_days
 FROM d GROUP BY arrival_month"""
+
+
+def helpfulness_by_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, voted reviews, summed votes and helpful share per star rating."""
+    return ops.helpfulness_by_rating(tables.reviews(spark, root))
+
+
+HELPFULNESS_BY_RATING_SQL = f"""WITH {PARSED_REVIEWS}
+SELECT overall AS rating, count(*) AS reviews, count(total_votes) AS voted_reviews,
+  CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes, CAST(sum(total_votes) AS BIGINT) AS total_votes,
+  CAST(sum(helpful_votes) AS DOUBLE) / nullif(sum(total_votes), 0) AS helpful_share
+FROM parsed WHERE overall IS NOT NULL GROUP BY overall"""
+
+
+def reviewer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Active reviewers and reviews per first-review-year cohort and activity year."""
+    return ops.reviewer_cohorts(tables.reviews(spark, root))
+
+
+REVIEWER_COHORTS_SQL = f"""WITH {PARSED_REVIEWS},
+per_year AS (
+  SELECT reviewerID, year, count(*) AS n FROM parsed
+  WHERE reviewerID IS NOT NULL AND year IS NOT NULL GROUP BY reviewerID, year
+),
+first AS (SELECT reviewerID, min(year) AS cohort_year FROM per_year GROUP BY reviewerID)
+SELECT f.cohort_year, p.year AS activity_year, count(*) AS active_reviewers, CAST(sum(p.n) AS BIGINT) AS reviews
+FROM per_year p JOIN first f ON p.reviewerID = f.reviewerID GROUP BY f.cohort_year, p.year"""
