@@ -233,3 +233,23 @@ def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
         .groupBy("cohort_year", F.col("year").alias("activity_year"))
         .agg(F.count(F.lit(1)).alias("active_reviewers"), F.sum("_reviews").alias("reviews"))
     )
+
+
+def word_count(c: str) -> F.Column:
+    """Words in a text: runs of non-whitespace, over the whole text; null for a null text."""
+    return F.size(F.filter(F.split(F.col(c), r"\s+"), lambda w: w != ""))
+
+
+def review_length_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per star rating: reviews, mean and longest review length in words, mean summary length."""
+    rated = reviews.select(
+        fields.nan_to_null("overall").alias("rating"),
+        F.when(F.col("reviewText").isNotNull(), word_count("reviewText")).alias("review_words"),
+        F.when(F.col("summary").isNotNull(), word_count("summary")).alias("summary_words"),
+    ).where(F.col("rating").isNotNull())
+    return rated.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("review_words").alias("mean_review_words"),
+        F.max("review_words").alias("max_review_words"),
+        F.avg("summary_words").alias("mean_summary_words"),
+    )

@@ -204,3 +204,19 @@ per_year AS (
 first AS (SELECT reviewerID, min(year) AS cohort_year FROM per_year GROUP BY reviewerID)
 SELECT f.cohort_year, p.year AS activity_year, count(*) AS active_reviewers, CAST(sum(p.n) AS BIGINT) AS reviews
 FROM per_year p JOIN first f ON p.reviewerID = f.reviewerID GROUP BY f.cohort_year, p.year"""
+
+
+def review_length_by_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and review and summary lengths in words per star rating."""
+    return ops.review_length_by_rating(tables.reviews(spark, root))
+
+
+REVIEW_LENGTH_BY_RATING_SQL = r"""WITH w AS (
+  SELECT CASE WHEN isnan(overall) THEN NULL ELSE overall END AS rating,
+    len(list_filter(regexp_split_to_array(reviewText, '\s+'), lambda x: x <> '')) AS review_words,
+    len(list_filter(regexp_split_to_array(summary, '\s+'), lambda x: x <> '')) AS summary_words
+  FROM reviews
+)
+SELECT rating, count(*) AS reviews, avg(review_words) AS mean_review_words,
+  max(review_words) AS max_review_words, avg(summary_words) AS mean_summary_words
+FROM w WHERE rating IS NOT NULL GROUP BY rating"""
