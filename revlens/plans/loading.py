@@ -14,18 +14,18 @@ from revlens.sources.catalog_export import DECODED_COLUMNS
 def load_reviews_csv_job(lines: DataFrame, output: str) -> DataFrame:
     """Parse CSV lines; write typed reviews to ``output``/reviews and rejects to ``output``/rejects.
 
-    Returns the typed reviews as written. Both outputs come from one judged
+    Returns the typed reviews as written. Both outputs come from one classified
     pass over the lines, which is cached only for the two writes.
     """
-    judged = review_csv.judge_lines(lines).cache()
+    classified = review_csv.classify_lines(lines).cache()
     try:
         sinks.write_table(
-            judged.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason"),
+            classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason"),
             f"{output}/rejects",
         )
-        return sinks.write_table(review_csv.typed_reviews(judged), f"{output}/reviews")
+        return sinks.write_table(review_csv.typed_reviews(classified), f"{output}/reviews")
     finally:
-        judged.unpersist()
+        classified.unpersist()
 
 
 def load_reviews_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parsing raw review CSV export lines into typed reviews, with a quarantine of bad lines.
 
-Each stored line is judged on its own: fields split at commas; a field is
+Each stored line is checked on its own: fields split at commas; a field is
 unquoted (no double quote at all) or wholly quoted, with inner quotes doubled.
 The whole-line grammar and the field split are anchored regular expressions
 with possessive quantifiers, so even 30 KB review texts match in linear time
@@ -37,7 +37,7 @@ def field_value(raw: Column) -> Column:
     return F.when(quoted, body).when((raw == "") | (raw == "NA"), F.lit(None)).otherwise(raw)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with their fields and a reason: null when accepted."""
     body = lines.where(F.col("line_number") != 1)
     well_quoted = F.col("line").rlike(WELL_QUOTED_LINE)
@@ -48,10 +48,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return body.select("file_name", "line_number", "line", fields.alias("_fields"), reason.alias("reason"))
 
 
-def typed_reviews(judged: DataFrame) -> DataFrame:
+def typed_reviews(classified: DataFrame) -> DataFrame:
     """Accepted lines as typed review rows (overall double, unixReviewTime bigint)."""
     values = [field_value(F.col("_fields")[i]).alias(name) for i, name in enumerate(REVIEW_CSV_HEADER)]
-    accepted = judged.where(F.col("reason").isNull()).select("file_name", "line_number", *values)
+    accepted = classified.where(F.col("reason").isNull()).select("file_name", "line_number", *values)
     return accepted.select(
         "file_name", "line_number", "reviewerID", "asin", "reviewerName", "helpful", "reviewText",
         F.col("overall").try_cast("double").alias("overall"),
@@ -63,11 +63,11 @@ def typed_reviews(judged: DataFrame) -> DataFrame:
 
 def load_reviews_csv(lines: DataFrame) -> DataFrame:
     """Typed review rows from the accepted lines; ids stay text, NA reads as missing."""
-    return typed_reviews(judge_lines(lines))
+    return typed_reviews(classify_lines(lines))
 
 
 def review_csv_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not parse as one record: (file_name, line_number, line, reason)."""
-    return judge_lines(lines).where(F.col("reason").isNotNull()).select(
+    return classify_lines(lines).where(F.col("reason").isNotNull()).select(
         "file_name", "line_number", "line", "reason"
     )
