@@ -38,13 +38,24 @@ def review_key(columns: list[str], double_columns: frozenset[str] = frozenset({"
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a review the first time its key is seen; remember only the key."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
+    """Emit the earliest copy of a review the first time its key is seen; remember only the key.
+
+    The copies arrive as a sequence of Arrow batches; only the running earliest
+    row is kept, so a review delivered very many times never fills memory.
+    """
+    if state.exists:
+        return
+    earliest = None
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        candidate = batch.iloc[[int(batch["loaded_at"].values.argmin())]]
+        if earliest is None or candidate["loaded_at"].iloc[0] < earliest["loaded_at"].iloc[0]:
+            earliest = candidate
+    if earliest is None:
         return
-    rows = pd.concat(frames, ignore_index=True)
     state.update((True,))
-    yield rows.loc[[rows["loaded_at"].idxmin()]].drop(columns=["review_key"])
+    yield earliest.drop(columns=["review_key"])
 
 
 def dedupe_stream(stream: DataFrame) -> DataFrame:
