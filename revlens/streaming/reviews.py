@@ -58,10 +58,31 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     yield earliest.drop(columns=["review_key"])
 
 
+def _earliest_per_key(batches):
+    """Map-side combiner: within each Arrow batch keep the earliest copy of every review key."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        table = pa.Table.from_batches([batch])
+        ordered = table.sort_by([("review_key", "ascending"), ("loaded_at", "ascending")])
+        keys = ordered.column("review_key")
+        if ordered.num_rows > 1:
+            changed = pc.not_equal(keys.slice(1), keys.slice(0, ordered.num_rows - 1))
+            first = pa.concat_arrays([pa.array([True])] + [c for c in changed.chunks])
+        else:
+            first = pa.array([True])
+        yield from ordered.filter(first).to_batches()
+
+
 def dedupe_stream(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries across and within batches; each review once, at its first arrival.
 
-    State per review is one flag keyed by its hash. The stream must arrive in
+    State per review is one flag keyed by its hash. Copies are first collapsed
+    within each Arrow batch before the shuffle (a map-side combiner), then the
+    stateful step keeps the earliest remaining copy. The stream must arrive in
     loaded_at order, so the first batch holding a review holds its earliest copy.
     NaN ratings are carried past the pandas step as a flag, since pandas
     cannot tell NaN from null.
@@ -73,7 +94,9 @@ def dedupe_stream(stream: DataFrame) -> DataFrame:
         "review_key", review_key(key_cols, doubles)
     )
     out_schema = StructType([f for f in keyed.schema.fields if f.name != "review_key"])
-    firsts = keyed.groupBy("review_key").applyInPandasWithState(
+    # collapse copies before the shuffle, so a review delivered very often never floods one task
+    combined = keyed.mapInArrow(_earliest_per_key, keyed.schema)
+    firsts = combined.groupBy("review_key").applyInPandasWithState(
         _first_arrival, out_schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
     restored = F.when(F.col("_overall_nan"), F.lit(float("nan"))).otherwise(F.col("overall"))

@@ -85,3 +85,27 @@ def test_streamed_upsert_equals_batch_upsert(spark, tmp_path):
         got = catalog_streams.stream_catalog_upsert(parquet_stream(spark, str(landing), 1), products, output)
     expected = upsert.upsert_catalog(products, tables.catalog_updates(spark, root))
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_ingest_collapses_a_hot_review(spark, tmp_path):
+    """Made-up stream where one review is delivered many times, at different arrival times."""
+    import datetime
+
+    import pyarrow as pa
+
+    base = datetime.datetime(2014, 1, 1)
+    rows = [("U1", "A1", None, "[1, 2]", "same text", float("nan"), "s", 1, "x", base + datetime.timedelta(minutes=m))
+            for m in range(3000, 0, -1)]
+    rows += [("U2", "A2", None, None, "other", None, None, 2, None, base)]
+    columns = ["reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall", "summary",
+               "unixReviewTime", "reviewTime", "loaded_at"]
+    table = pa.Table.from_pylist([dict(zip(columns, r)) for r in rows])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(table, landing / "part-000.parquet")
+    got = review_streams.ingest_reviews(parquet_stream(spark, str(landing)), str(tmp_path / "out")).collect()
+    by_reviewer = {r.reviewerID: r for r in got}
+    assert len(got) == 2
+    assert by_reviewer["U1"].loaded_at == base + datetime.timedelta(minutes=1)
+    assert by_reviewer["U1"].overall != by_reviewer["U1"].overall  # NaN kept
+    assert by_reviewer["U2"].overall is None
