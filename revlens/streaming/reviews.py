@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from revlens.functions import fields
 from revlens.operators import reviews as review_ops
+from revlens.operators.audit import orphan_reviews as batch_orphan_reviews
 from revlens.streaming.io import compact_log, read_or_empty, run_until_caught_up, upsert_writer
 from pyspark import cloudpickle
 
@@ -169,14 +170,17 @@ def live_reviews_per_year(stream: DataFrame, output: str) -> DataFrame:
 def orphan_alerts(stream: DataFrame, products: DataFrame, output: str) -> DataFrame:
     """Append arriving reviews whose product is not in the catalogue to ``output``/alerts.
 
-    A stream-static anti-join: the catalogue is read once per batch and the
-    planner decides whether it is small enough to broadcast.
+    Each micro-batch runs the batch orphan check (distinct ids against the
+    catalogue, then a hot-key-safe match back onto the batch's reviews) with
+    adaptive execution, and writes its alerts to its own ``batch_id=N`` folder,
+    so a replayed batch rewrites the same rows.
     """
-    known = products.select("asin").where(F.col("asin").isNotNull())
-    orphans = stream.where(F.col("asin").isNotNull()).join(known, "asin", "left_anti").select(*stream.columns)
-    run_until_caught_up(
-        orphans.writeStream.format("parquet").outputMode("append"),
-        f"{output}/_checkpoint",
-        f"{output}/alerts",
-    )
-    return read_or_empty(stream.sparkSession, f"{output}/alerts", stream.schema)
+    spark = stream.sparkSession
+    alerts_path = f"{output}/alerts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts = batch_orphan_reviews(batch, products)
+        alerts.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(write), f"{output}/_checkpoint")
+    return read_or_empty(spark, alerts_path, stream.schema).select(*stream.columns)
