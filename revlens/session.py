@@ -30,8 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
             "(HDFS, S3, ...) so outputs and checkpoints survive executor loss"
         )
     local = tempfile.mkdtemp(prefix="revlens-")
+    # the checkpoint folder is a core setting that cannot change at run time; the
+    # context's checkpoint directory is what later calls find
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
