@@ -23,7 +23,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 # Sketch accuracy for locating exact quantiles: the rank error is n / accuracy.
-SKETCH_ACCURACY = 50_000
+SKETCH_ACCURACY = 10_000
 # Groups up to this size are ranked whole; above it the sketch window is provably wide enough.
 SMALL_GROUP = 10 * SKETCH_ACCURACY
 
