@@ -24,8 +24,11 @@ DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max"
 
 # Sketch accuracy for locating exact quantiles: the rank error is n / accuracy.
 SKETCH_ACCURACY = 10_000
-# Groups up to this size are ranked whole; above it the sketch window is provably wide enough.
-SMALL_GROUP = 10 * SKETCH_ACCURACY
+# Groups of up to this many times the accuracy are ranked whole. Above it, asking the
+# sketch for q -/+ 3/accuracy leaves at least 2n/accuracy >= 20 ranks of slack beyond
+# the sketch's own error, more than the two ranks by which the interpolation points
+# floor(q(n-1)) and floor(q(n-1)) + 1 can sit from q*n, so the window must hold them.
+SMALL_GROUP_FACTOR = 10
 
 
 def _sketch_aggregates(value: str, probs: list[float], accuracy: int) -> list[Column]:
@@ -45,7 +48,7 @@ def _sketch_aggregates(value: str, probs: list[float], accuracy: int) -> list[Co
 
 def _windows(stat, probs: list[float], accuracy: int) -> list[tuple[Column, Column]]:
     """(lo, hi) value window per quantile; the whole range for groups small enough to rank whole."""
-    small = stat("_n") <= 10 * accuracy
+    small = stat("_n") <= SMALL_GROUP_FACTOR * accuracy
     return [
         (
             F.when(small, stat("_min")).otherwise(stat("_bounds")[i]),
