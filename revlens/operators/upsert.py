@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from revlens.sources import catalog_export
 
-# Columns an export version replaces; the rest of a product row is kept.
+# Columns an export version replaces; imUrl, brand and description are kept.
 EXPORTED = ("title", "price", "categories", "salesRank", "related")
-KEPT = ("imUrl", "brand", "description")
 CATALOG_COLUMNS = ("asin", "title", "price", "imUrl", "brand", "categories", "salesRank", "related", "description")
 
 
