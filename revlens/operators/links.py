@@ -81,15 +81,19 @@ def _known_ids(products: DataFrame) -> DataFrame:
     return products.select(F.col("asin").alias("target")).where(F.col("target").isNotNull())
 
 
-def dangling_related_links(products: DataFrame) -> DataFrame:
+def dangling_related_links(products: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """(asin, relation, target) for every link occurrence whose target is not in the catalogue.
 
     The anti-join runs on distinct targets first, so popular targets cost one row
-    each; the dangling ids found are then matched back to the link occurrences.
+    each; the dangling ids found are then matched back onto the link occurrences
+    with the hot-key-safe lookup join.
     """
     links = related_edges(products).where(F.col("target").isNotNull()).select("asin", "relation", "target")
-    dangling_ids = links.select("target").distinct().join(_known_ids(products), "target", "left_anti")
-    return links.join(dangling_ids, "target", "left_semi").select("asin", "relation", "target")
+    dangling_ids = (
+        links.select("target").distinct().join(_known_ids(products), "target", "left_anti")
+    ).withColumn("_dangling", F.lit(True))
+    matched = lookup_join(links, dangling_ids, "target", hot_rows)
+    return matched.where(F.col("_dangling")).select("asin", "relation", "target")
 
 
 def dangling_link_flag(products: DataFrame) -> DataFrame:

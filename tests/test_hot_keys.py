@@ -30,3 +30,10 @@ def test_orphans_through_the_hot_branch(spark, folder):
     root = os.path.join(data_root(), folder)
     got = audit.orphan_reviews(tables.reviews(spark, root), tables.products(spark, root), hot_rows=1)
     assert_same_rows(got.collect(), duckdb_rows(root, audit_plans.ORPHAN_REVIEWS_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dangling_links_through_the_hot_branch(spark, folder):
+    root = os.path.join(data_root(), folder)
+    got = links.dangling_related_links(tables.products(spark, root), hot_rows=1)
+    assert_same_rows(got.collect(), duckdb_rows(root, audit_plans.DANGLING_RELATED_LINKS_SQL))
