@@ -98,7 +98,7 @@ def category_one_hot_means(products: DataFrame) -> DataFrame:
     return index.select(
         F.col("category_index").alias("position"),
         "category",
-        (F.col("product_count") / total).alias("mean"),
+        F.try_divide(F.col("product_count"), total).alias("mean"),
     )
 
 

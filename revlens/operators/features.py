@@ -85,7 +85,9 @@ def category_rating_summary(products: DataFrame, reviews: DataFrame) -> DataFram
     )
     n = F.col("review_count")
     mean = F.try_divide(F.col("_sx"), n)
-    variance = F.greatest(F.lit(0.0), (F.col("_sxx") - F.col("_sx") * F.col("_sx") / n) / (n - 1))
+    variance = F.greatest(
+        F.lit(0.0), F.try_divide(F.col("_sxx") - F.try_divide(F.col("_sx") * F.col("_sx"), n), n - 1)
+    )
     return sums.select(
         "category",
         "product_count",

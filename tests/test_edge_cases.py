@@ -249,3 +249,18 @@ def test_lookup_join_splits_hot_keys_without_changing_results(spark):
         assert sorted(map(tuple, split.select("key", "n", "price").collect()), key=repr) == sorted(
             map(tuple, plain), key=repr
         )
+
+
+def test_category_rating_summary_single_review_category(spark):
+    products = spark.createDataFrame(
+        [product("A", categories=[["Solo"]]), product("B", categories=[["Pair"]]), product("C", categories=[["Pair"]]),
+         product("D", categories=[["Empty"]])],
+        PRODUCT_SCHEMA,
+    )
+    revs = spark.createDataFrame(
+        [review(asin="A", overall=4.0), review(asin="B", overall=2.0), review(asin="C", overall=4.0)], REVIEW_SCHEMA
+    )
+    got = {r.category: r for r in features.category_rating_summary(products, revs).collect()}
+    assert (got["Solo"].review_count, got["Solo"].mean_rating, got["Solo"].rating_std) == (1, 4.0, None)
+    assert got["Pair"].mean_rating == 3.0 and math.isclose(got["Pair"].rating_std, math.sqrt(2.0))
+    assert (got["Empty"].review_count, got["Empty"].mean_rating, got["Empty"].rating_std) == (0, None, None)
