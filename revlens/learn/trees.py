@@ -8,6 +8,7 @@ bins, merged per level). Always seeded, so fits repeat.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -103,13 +104,16 @@ def tree_depth_search(
     depths: Sequence[int] = DEPTHS,
     seed: int = SPLIT_SEED,
     final_depth: int | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """(depth, valid_rmse, chosen, test_rmse): pick the depth with the lowest validation error.
 
     Trees are fitted on the keyed 75% split and scored on the other 25%; the
     shallower depth wins ties, and its already-fitted model scores the test
     rows. ``final_depth`` forces the tested depth instead. The two split parts
-    are cached for the fits and released afterwards.
+    are cached for the fits and released afterwards. ``parallelism`` trees are
+    fitted at once from separate threads, as Spark ML's tuners do; every fit is
+    seeded, so the results do not depend on it.
     """
     train = training_rows(examples)
     parts = keyed_split(train, seed=seed)
@@ -118,10 +122,13 @@ def tree_depth_search(
     valid_part = labelled.where(F.col("part") == "validation").drop("part").cache()
     try:
         evaluator = RegressionEvaluator(labelCol="overall", predictionCol="prediction", metricName="rmse")
-        results = []
-        for depth in depths:
+
+        def fit_and_score(depth: int):
             model = fit_tree(fit_part, depth)
-            results.append((depth, evaluator.evaluate(predict(model, valid_part)), model))
+            return depth, evaluator.evaluate(predict(model, valid_part)), model
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(fit_and_score, depths))
     finally:
         fit_part.unpersist()
         valid_part.unpersist()
