@@ -81,7 +81,6 @@ def has_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> bool:
 
 
 VECTORS_SCHEMA = "word string, vector array<double>"
-SYNONYMS_SCHEMA = "probe string, rank int, word string, similarity double"
 
 
 def learned_vectors(tokens: DataFrame, **settings) -> tuple[DataFrame, int]:
@@ -96,8 +95,7 @@ def learned_vectors(tokens: DataFrame, **settings) -> tuple[DataFrame, int]:
 def title_synonyms(products: DataFrame, probes: Sequence[str] = SYNONYM_PROBES, k: int = 10, **settings) -> DataFrame:
     """The k nearest title words of each probe, from vectors learned on the titles."""
     vectors, dim = learned_vectors(title_tokens(products), **settings)
-    if dim == 0 or vectors.limit(1).count() == 0:
-        return products.sparkSession.createDataFrame([], SYNONYMS_SCHEMA)
+    # with an empty vocabulary no probe has a vector, so no rows come out
     return nearest_words(vectors, probes, k, dim)
 
 
