@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields, stats
 from revlens.operators import catalog, links
-from revlens.operators.skew import HOT_KEY_ROWS, lookup_join
+from revlens.operators.skew import HOT_KEY_ROWS, key_counts, lookup_join
 
 
 def missing_value_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -72,10 +72,11 @@ def orphan_reviews(reviews: DataFrame, products: DataFrame, hot_rows: int = HOT_
     so an absent product holding a large share of reviews never lands in one task.
     """
     known = products.select("asin").where(F.col("asin").isNotNull())
+    with_asin = reviews.where(F.col("asin").isNotNull())
     orphan_ids = (
-        reviews.select("asin").where(F.col("asin").isNotNull()).distinct().join(known, "asin", "left_anti")
+        key_counts(with_asin, "asin").select("asin").join(known, "asin", "left_anti")
     ).withColumn("_orphan", F.lit(True))
-    matched = lookup_join(reviews.where(F.col("asin").isNotNull()), orphan_ids, "asin", hot_rows)
+    matched = lookup_join(with_asin, orphan_ids, "asin", hot_rows)
     return matched.where(F.col("_orphan")).select(*reviews.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields
 from revlens.functions.stats import moments
-from revlens.operators.skew import HOT_KEY_ROWS, lookup_join
+from revlens.operators.skew import HOT_KEY_ROWS, key_counts, lookup_join
 
 
 def related_edges(products: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def dangling_related_links(products: DataFrame, hot_rows: int = HOT_KEY_ROWS) ->
     """
     links = related_edges(products).where(F.col("target").isNotNull()).select("asin", "relation", "target")
     dangling_ids = (
-        links.select("target").distinct().join(_known_ids(products), "target", "left_anti")
+        key_counts(links, "target").select("target").join(_known_ids(products), "target", "left_anti")
     ).withColumn("_dangling", F.lit(True))
     matched = lookup_join(links, dangling_ids, "target", hot_rows)
     return matched.where(F.col("_dangling")).select("asin", "relation", "target")
