@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields
 
-TREE_SEED = 7
+# Settings of the rating-model tasks: split seed, candidate thresholds per feature and the
+# depths compared by the search. The tree seed is ours; the original fits set none.
 SPLIT_SEED = 42
 MAX_BINS = 32
 DEPTHS = (5, 7, 9, 12)
+TREE_SEED = 7
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
