@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from revlens.functions import fields
 
 # Settings of the rating-model tasks: split seed, candidate thresholds per feature and the
-# depths compared by the search. The tree seed is ours; the original fits set none.
+# depths compared by the search; the tree seed is fixed so that fits repeat.
 SPLIT_SEED = 42
 MAX_BINS = 32
 DEPTHS = (5, 7, 9, 12)
