@@ -95,3 +95,37 @@ def category_rating_summary(products: DataFrame, reviews: DataFrame) -> DataFram
         mean.alias("mean_rating"),
         F.when(n >= 2, F.sqrt(variance)).alias("rating_std"),
     )
+
+
+# Lower edges of the price bands, in list-price units; the last band is open-ended.
+PRICE_BAND_EDGES = (0.0, 10.0, 25.0, 50.0, 100.0, 250.0)
+
+
+def price_band_ratings(products: DataFrame, reviews: DataFrame, edges=PRICE_BAND_EDGES) -> DataFrame:
+    """Per price band: priced products, rated reviews and mean rating of the band's products.
+
+    Ratings are reduced per product before the join with prices, so the join
+    sees one row per product. ``band_low`` is the band's lower edge; products
+    with a null, NaN or negative price are left out.
+    """
+    rating = fields.nan_to_null("overall")
+    per_product = (
+        reviews.select("asin", rating.alias("r"))
+        .where(F.col("asin").isNotNull() & F.col("r").isNotNull())
+        .groupBy("asin")
+        .agg(F.count("r").alias("n"), F.sum("r").alias("sx"))
+    )
+    price = fields.nan_to_null("price")
+    band = F.lit(None).cast("double")
+    for edge in edges:
+        band = F.when(price >= edge, F.lit(float(edge))).otherwise(band)
+    priced = products.select("asin", band.alias("band_low")).where(F.col("band_low").isNotNull())
+    return (
+        priced.join(per_product, "asin", "left")
+        .groupBy("band_low")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rated_reviews"),
+            F.try_divide(F.sum("sx"), F.sum("n")).alias("mean_rating"),
+        )
+    )

@@ -210,3 +210,22 @@ SELECT c.category, count(DISTINCT c.asin) AS product_count, count(r.r) AS review
   avg(r.r) AS mean_rating, stddev_samp(r.r) AS rating_std
 FROM cats c LEFT JOIN rated r ON r.asin = c.asin
 WHERE c.category IS NOT NULL GROUP BY c.category"""
+
+
+def price_band_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Priced products, rated reviews and mean rating per catalogue price band."""
+    return features.price_band_ratings(tables.products(spark, root), tables.reviews(spark, root))
+
+
+PRICE_BAND_RATINGS_SQL = f"""WITH priced AS (
+  SELECT asin, CASE
+      WHEN p >= 250 THEN 250.0 WHEN p >= 100 THEN 100.0 WHEN p >= 50 THEN 50.0
+      WHEN p >= 25 THEN 25.0 WHEN p >= 10 THEN 10.0 WHEN p >= 0 THEN 0.0 END AS band_low
+  FROM (SELECT asin, {_NAN_FREE_PRICE} AS p FROM products)
+),
+rated AS (
+  SELECT asin, CASE WHEN isnan(overall) THEN NULL ELSE overall END AS r FROM reviews WHERE asin IS NOT NULL
+)
+SELECT band_low, count(DISTINCT p.asin) AS products, count(r.r) AS rated_reviews, avg(r.r) AS mean_rating
+FROM priced p LEFT JOIN rated r ON r.asin = p.asin
+WHERE band_low IS NOT NULL GROUP BY band_low"""
