@@ -33,9 +33,13 @@ def category_index(products: DataFrame) -> DataFrame:
     return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("int"))
 
 
-def fit_category_embedding(cats: DataFrame, k: int = PCA_COMPONENTS) -> PipelineModel:
-    """Fit index -> one-hot (no category dropped) -> PCA(min(k, K)) as one pipeline."""
-    n_categories = cats.select(F.count_distinct("category")).first()[0]
+def fit_category_embedding(cats: DataFrame, k: int = PCA_COMPONENTS, n_categories: int | None = None) -> PipelineModel:
+    """Fit index -> one-hot (no category dropped) -> PCA(min(k, K)) as one pipeline.
+
+    ``n_categories`` (K) may be passed when the caller has already counted it.
+    """
+    if n_categories is None:
+        n_categories = cats.select(F.count_distinct("category")).first()[0]
     if n_categories == 0:
         raise ValueError("no product has a top category to encode")
     components = min(k, n_categories)
@@ -106,21 +110,26 @@ def category_pca_variance(products: DataFrame, k: int = PCA_COMPONENTS) -> DataF
     """(component, eigenvalue, explained_ratio) of the one-hot covariance (divisor n - 1).
 
     The fitted PCA gives each component's share of the total variance; the
-    total is the covariance trace, sum p_i (1 - p_i) * n / (n - 1) over category shares.
+    total is the covariance trace, sum p_i (1 - p_i) * n / (n - 1) over category
+    shares. One small aggregation over the per-category counts gives n, K and
+    the trace together.
     """
+    spark = products.sparkSession
     cats = categorized(products)
-    n = cats.count()
+    counts = cats.groupBy("category").agg(F.count(F.lit(1)).alias("c"))
+    summary = counts.select(
+        F.sum("c").alias("n"),
+        F.count(F.lit(1)).alias("k"),
+        F.sum(F.col("c") * F.col("c")).alias("sum_sq"),
+    ).first()
+    n, n_categories = summary["n"] or 0, summary["k"]
     if n < 2:
-        spark = products.sparkSession
         return spark.createDataFrame([], "component int, eigenvalue double, explained_ratio double")
-    model = fit_category_embedding(cats, k)
+    # sum p(1 - p) = 1 - sum p^2 with p = c / n
+    trace = (1.0 - summary["sum_sq"] / float(n * n)) * n / (n - 1)
+    model = fit_category_embedding(cats, k, n_categories)
     ratios = [float(r) for r in model.stages[-1].explainedVariance.toArray()]
-    shares = cats.groupBy("category").agg((F.count(F.lit(1)) / F.lit(n)).alias("p"))
-    trace = shares.select((F.sum(F.col("p") * (1 - F.col("p"))) * F.lit(n / (n - 1))).alias("t"))
-    spark = products.sparkSession
-    comps = spark.createDataFrame(
-        [(i + 1, r) for i, r in enumerate(ratios)], "component int, explained_ratio double"
-    )
-    return comps.select(
-        "component", (F.col("explained_ratio") * trace.select("t").scalar()).alias("eigenvalue"), "explained_ratio"
+    return spark.createDataFrame(
+        [(i + 1, r * trace, r) for i, r in enumerate(ratios)],
+        "component int, eigenvalue double, explained_ratio double",
     )
