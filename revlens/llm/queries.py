@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, exact_duplicates, licenses, mixing, near_duplicates, quality, token_files
+from revlens.llm import decontamination, exact_duplicates, language, language_model, licenses, mixing, near_duplicates, quality, repeated_passages, token_files
 from revlens.llm.storage import new_folder
 from revlens.sources.tables import read_table
 
@@ -74,3 +74,21 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document."""
     found = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a language model that never saw the held-out fold."""
+    scored = language_model.score_likelihood(read_table(spark, root, "documents"), ~held_out("doc_id", 10))
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every web page."""
+    found = language.identify_languages(read_table(spark, root, "pages"), read_table(spark, root, "documents"))
+    return found.withColumnRenamed("id", "page_id")
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without passages that occurred earlier."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"), with_text=False)
+    return cut.withColumnRenamed("id", "doc_id")
