@@ -34,7 +34,9 @@ CHUNK_BYTES = 8 << 20
 POSITION_BITS = 24
 FACTOR = 0x9E3779B97F4A7C15
 #: Bytes of text per bucket that anchors are spread over.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
+#: Suffixes that one task sorts at a time, unless a single anchor has more.
+SORTED_SUFFIXES = 1 << 20
 
 
 def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,6 +159,16 @@ def _repeated_anchors(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         at += len(own)
 
 
+def _whole_groups(items: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut items sorted by group into parts of bounded total size that keep groups whole."""
+    group_ends = np.flatnonzero(np.diff(groups, append=-1)) + 1
+    part = np.cumsum(sizes)[group_ends - 1] // SORTED_SUFFIXES if len(items) else group_ends
+    begin = 0
+    for end in group_ends[np.diff(part, append=-1) != 0].tolist():
+        yield items[begin:end]
+        begin = end
+
+
 def _earlier_windows(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     """Per slice, the runs of windows whose string starts earlier elsewhere."""
     column = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
@@ -173,15 +185,17 @@ def _earlier_windows(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     np.minimum.at(earliest, same, rank)
     groups = np.unique(hashes[chosen], return_inverse=True)[1]
     contested = np.flatnonzero(np.bincount(groups)[groups] > 1)
-    n = windows[chosen[contested]]
-    context = np.repeat(contested, n)
-    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    contested = contested[np.argsort(groups[contested], kind="stable")]
     data = np.concatenate([text[chosen].ravel(), np.zeros(8, np.uint8)])
-    classes = equal_strings(data, context * STRETCH + offset, groups[context], WINDOW)
-    best = np.full(len(classes), len(rank))
-    np.minimum.at(best, classes, earliest[context])
     repeated = np.zeros((len(chosen), SPAN + 2), np.int8)
-    repeated[context, offset + 1] = best[classes] < earliest[context]
+    for part in _whole_groups(contested, groups[contested], windows[chosen[contested]]):
+        n = windows[chosen[part]]
+        context = np.repeat(part, n)
+        offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        classes = equal_strings(data, context * STRETCH + offset, groups[context], WINDOW)
+        best = np.full(len(classes), len(rank))
+        np.minimum.at(best, classes, earliest[context])
+        repeated[context, offset + 1] = best[classes] < earliest[context]
 
     marks = repeated[same]
     later = rank > earliest[same]
