@@ -40,6 +40,9 @@ NEIGHBOURS = 4
 BLOCK = 4096
 SHARED_WITH_NEXT_BLOCK = 64
 
+#: Text that one task hashes at a time.
+SKETCHED_BYTES = 6 << 20
+
 GOLDEN = 0x9E3779B97F4A7C15
 VALUE_BITS = 44
 
@@ -122,7 +125,7 @@ def band_values(signature: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (p for batch in batches for p in slices(batch, "text")):
+    for part in (p for batch in batches for p in slices(batch, "text", SKETCHED_BYTES)):
         n = len(part)
         owner, values, counts = shingles(part.column("text"))
         signature = signatures(owner, values, counts, n)
