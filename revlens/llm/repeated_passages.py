@@ -88,7 +88,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 32
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=3)
     for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
         texts = pc.fill_null(part.column("text"), "").cast(pa.binary())
         starts = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))])
@@ -106,13 +106,17 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8), np.frombuffer(row["starts"], "<i8")
 
 
-def _to_buckets(slice_: int, hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket with this slice's share of each column."""
+def _to_buckets(slice_: int, hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray], packed: str | None = None) -> pa.RecordBatch:
+    """One row per bucket with this slice's share of each column, that of ``packed`` compressed."""
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(level=3).compress
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     own = np.flatnonzero(np.diff(edges))
-    share = {k: pa.array([v[order[edges[b] : edges[b + 1]]].tobytes() for b in own], pa.binary()) for k, v in columns.items()}
+    shares = {k: [v[order[edges[b] : edges[b + 1]]].tobytes() for b in own] for k, v in columns.items()}
+    share = {k: pa.array(map(pack, v) if k == packed else v, pa.binary()) for k, v in shares.items()}
     return pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), slice_)), *share.values()], names=["bucket", "slice", *share])
 
 
@@ -171,10 +175,13 @@ def _whole_groups(items: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> I
 
 def _earlier_windows(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     """Per slice, the runs of windows whose string starts earlier elsewhere."""
+    import zstandard
+
     column = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-    hashes, first, windows = column("hashes", "<u8"), column("first", "<i8"), column("windows", "<i8")
-    text = column("text", np.uint8).reshape(-1, STRETCH)
-    owner = np.repeat(np.arange(len(rows)), [len(r["first"]) // 8 for r in rows])
+    hashes, first, windows = column("hashes", "<u8"), column("first", "<i4").astype(np.int64), column("windows", np.uint8).astype(np.int64)
+    expand = zstandard.ZstdDecompressor().decompress
+    text = np.frombuffer(b"".join(expand(r["text"]) for r in rows), np.uint8).reshape(-1, STRETCH)
+    owner = np.repeat(np.arange(len(rows)), [len(r["windows"]) for r in rows])
     # places in corpus order: by id, then row, then position
     rank = np.empty(len(first), np.int64)
     rank[np.lexsort((first, np.array([r["slice"] for r in rows])[owner], column("id", "<i8")))] = np.arange(len(first))
@@ -242,7 +249,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         at = first[:, None] + np.arange(STRETCH)
         text = np.where(np.arange(STRETCH) < windows[:, None] + WINDOW - 1, data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8) if len(first) else np.zeros((0, STRETCH), np.uint8)
         ids = np.array([-(2**63) if i is None else i for i in row["ids"]], dtype="<i8")[np.searchsorted(starts, first, side="right") - 1]
-        yield _to_buckets(row["slice"], hashes, buckets, {"hashes": hashes, "first": first.astype("<i8"), "windows": windows.astype("<i8"), "id": ids, "text": text})
+        yield _to_buckets(row["slice"], hashes, buckets, {"hashes": hashes, "first": first.astype("<i4"), "windows": windows.astype(np.uint8), "id": ids, "text": text}, packed="text")
 
     surroundings = _with_answers(texts, repeated, send_text, "bucket bigint, slice bigint, hashes binary, first binary, windows binary, id binary, text binary")
     earlier = _per_bucket(surroundings, buckets, _earlier_windows, "bucket bigint, slice bigint, runs binary")
