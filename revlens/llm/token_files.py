@@ -33,6 +33,10 @@ NULL_ID = -(2**63)
 
 MANIFEST = "part int, path string, width int, n_docs bigint, n_tokens bigint"
 
+#: Text that one task encodes at a time, and words it remembers.
+ENCODED_BYTES = 4 << 20
+MAX_KNOWN_WORDS = 1_000_000
+
 # A space followed by white space or by the end of a text; RE2's \s covers only part of Unicode.
 LOOSE_SPACE = r" ([\s\x0B\x{85}\p{Z}]|$)"
 
@@ -41,8 +45,7 @@ class CorpusTokenizer:
     """Encodes batches of texts with a tokenizer definition of the tokenizers library.
 
     Byte-level definitions start a new piece at every single space, so each space-separated
-    word always gets the same ids. Such words are encoded once per batch and looked up after
-    that. Texts with runs of white space, and other kinds of tokenizer, are encoded whole.
+    word always gets the same ids. Such words are encoded once and looked up after that. Texts with runs of white space, and other kinds of tokenizer, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -63,6 +66,7 @@ class CorpusTokenizer:
             self.n_bytes[i] = len(token)  # byte-level tokens spell one byte per character
         for token in parsed["added_tokens"]:
             self.n_bytes[token["id"]] = len(token["content"].encode())
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back, and the number of ids of each."""
@@ -103,24 +107,38 @@ class CorpusTokenizer:
         opening = distinct.take(pa.array(codes[first])).dictionary_encode()
         head_ids, head_counts = self._whole(opening.dictionary)
         codes[first] = len(distinct) + np.asarray(opening.indices)
-        word_ids, word_counts = self._each_word(distinct)
-        ids = np.concatenate([word_ids, head_ids])
-        counts = np.concatenate([word_counts, head_counts])
-        begins = np.cumsum(counts) - counts
+        known = self._places(distinct)
+        ids = np.concatenate([self.ids, head_ids])
+        counts = np.concatenate([self.counts[known], head_counts])
+        begins = np.concatenate([self.begins[known], len(self.ids) + np.cumsum(head_counts) - head_counts])
         n = counts[codes]
-        shift = begins[codes] - (np.cumsum(n) - n)
-        out = ids[np.arange(n.sum()) + np.repeat(shift, n)]
+        shift = (begins[codes] - (np.cumsum(n) - n)).astype(np.int32)  # a portion stays far below 2**31 ids
+        out = ids[np.arange(n.sum(), dtype=np.int32) + np.repeat(shift, n)]
         return out, np.add.reduceat(n, first)
 
-    def _each_word(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of every distinct word with a space before it, encoded as long runs of words."""
-        words = distinct.to_pylist()
-        runs = [" " + " ".join(words[k : k + 512]) for k in range(0, len(words), 512)]
-        ids, _ = self._whole(runs)
-        ends = np.cumsum(np.asarray(pc.binary_length(distinct), dtype=np.int64) + 1)
-        token_ends = np.cumsum(self.n_bytes[ids])
-        upto = np.searchsorted(token_ends, ends, side="right")
-        return ids, np.diff(upto, prepend=0)
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word's ids are remembered; words not met before are encoded first."""
+        if len(self.places) > MAX_KNOWN_WORDS:
+            self._forget()
+        words, missing = distinct.to_pylist(), len(self.places)
+        places = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        places[new] = np.arange(missing, missing + len(new))
+        added = [words[i] for i in new.tolist()]
+        self.places.update(zip(added, range(missing, missing + len(new))))
+        # encoded as long runs, each word with a space before it, and told apart by their bytes
+        ids, _ = self._whole([" " + " ".join(added[k : k + 512]) for k in range(0, len(added), 512)])
+        ends = np.cumsum(np.asarray(pc.binary_length(distinct), dtype=np.int64)[new] + 1)
+        upto = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right")
+        counts = np.diff(upto, prepend=0)
+        self.begins = np.concatenate([self.begins, len(self.ids) + upto - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.ids = np.concatenate([self.ids, ids])
+        return places
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.begins, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -146,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         n_tokens, offsets, ids = 0, [np.zeros(1, np.uint64)], []
         out = path = None
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", ENCODED_BYTES):
                 if tokenizer is None:
                     tokenizer = CorpusTokenizer(definition)
                     system, root = _open_folder(folder)
