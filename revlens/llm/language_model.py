@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from revlens.llm.recurrent import Network, log_likelihoods, train
 from revlens.llm.storage import saved
 from revlens.llm.words import slices, split_words
+from revlens.llm.words import rows as rows_of
 
 SLICE_BYTES = 2 << 20
 FREQUENT_WORDS = 480
@@ -78,7 +79,7 @@ def _word_totals(encoded: DataFrame) -> DataFrame:
     buckets = _buckets(encoded)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in rows_of(batches):
             words, endings, counts = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["endings"], np.uint8), np.frombuffer(row["counts"], "<u4")
             bucket = (words % np.uint64(buckets)).astype(np.int64)
             owned = [(b, bucket == b) for b in np.unique(bucket).tolist()]
@@ -109,7 +110,7 @@ def _word_totals(encoded: DataFrame) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, rows = None, []
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in rows_of(batches):
             if row["bucket"] != bucket and rows:
                 yield from total(bucket, rows)
                 rows = []
@@ -163,7 +164,7 @@ def train_network(encoded: DataFrame, counts: Counts, rounds: int = ROUNDS) -> N
     def learn(flat: np.ndarray, number: int):
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = Network(network.size).unpack(flat), 0
-            for row in (r for batch in batches for r in batch.to_pylist()):
+            for row in rows_of(batches):
                 symbols, starts, _ = _symbols(row, counts)
                 texts = [symbols[a:b] for a, b, use in zip(starts[:-1], starts[1:], row["learn"]) if use]
                 seen += train(own, texts, seed=number * 1_000_003 + row["slice"] % 1_000_003)
@@ -205,7 +206,7 @@ def score_likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Network(size).unpack(weights)
         answers: dict[int, bytes] = {}
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in rows_of(batches):
             if row["bucket"] >= 0:
                 answers[row["bucket"]] = row["totals"]
                 continue

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.words import slices
+
 BLOCK_BYTES = 2048
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
@@ -94,7 +96,7 @@ def compressed_sizes(docs: DataFrame, good: bytes, bad: bytes, text_column: str
             return zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False).compress
 
         both = [compressor(good), compressor(bad)]
-        for batch in batches:
+        for batch in (p for whole in batches for p in slices(whole, text_column)):
             sizes = np.zeros((3, len(batch)), dtype=np.int64)
             texts = pc.fill_null(batch.column(text_column), "").cast(pa.binary())
             for i, value in enumerate(texts):
@@ -119,17 +121,25 @@ def features() -> list[Column]:
 
 
 def fit_curve(x: np.ndarray, good: np.ndarray) -> list[float]:
-    """Logistic regression by Newton's method with a small ridge, which also settles one-class data."""
-    weights = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (good - p) - 0.01 * weights
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(x.shape[1])
-        step = np.linalg.solve(curvature, gradient)
-        weights += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
+    """Logistic regression with a small ridge, which also settles one-class data.
+
+    Newton steps on standardised features are halved until they improve the fit, so that the
+    curve converges on any sample.
+    """
+    centre, scale = x[:, 1:].mean(axis=0), x[:, 1:].std(axis=0) + 1e-9
+    z = np.column_stack([x[:, 0], (x[:, 1:] - centre) / scale])
+    loss = lambda w: np.logaddexp(0, np.where(good > 0, -1, 1) * (z @ w)).sum() + 0.5 * w @ w
+    weights = np.zeros(z.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
+        step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.eye(z.shape[1]), z.T @ (good - p) - weights)
+        while np.abs(step).max() > 1e-9 and loss(weights + step) > loss(weights):
+            step /= 2
+        weights += step
+        if np.abs(step).max() < 1e-7:
             break
-    return weights.tolist()
+    plain = weights[1:] / scale
+    return [float(weights[0] - plain @ centre), *plain.tolist()]
 
 
 def probability(weights: list[float]) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from revlens.llm.storage import saved
 from revlens.llm.suffixes import equal_strings
 from revlens.llm.words import mix64, slices
+from revlens.llm.words import rows as rows_of
 
 WINDOW = 100
 GRAM = 32
@@ -125,7 +126,7 @@ def _per_bucket(table: DataFrame, buckets: int, answer: Callable, schema: str) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, rows = None, []
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in rows_of(batches):
             if rows and row["bucket"] != bucket:
                 yield from answer(rows)
                 rows = []
@@ -142,7 +143,7 @@ def _with_answers(texts: DataFrame, answers: DataFrame, use: Callable, schema: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: list[dict] = []
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in rows_of(batches):
             if row["bucket"] >= 0:
                 own.append(row)
             else:
@@ -231,7 +232,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     buckets = int(1 + (texts.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES)
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in rows_of(batches):
             _, _, hashes = anchored_windows(*_unpacked(row))
             yield _to_buckets(row["slice"], hashes, buckets, {"hashes": hashes})
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +40,21 @@ def drop_empty(codes: np.ndarray, distinct: pa.Array, starts: np.ndarray) -> Wor
     return Words(codes[keep], distinct, before[starts])
 
 
+def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows of large binary values one at a time, so that only one is held as Python objects."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``max_bytes`` of ``column``, one row at least."""
+    """Cut a batch so that each part holds about ``max_bytes`` of ``column``, one row at least.
+
+    Arrow's own allocator keeps freed memory; workers live long and share their machine, so
+    memory goes back to the system instead.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     part = np.cumsum(sizes) // max_bytes
     edges = np.flatnonzero(np.diff(part)) + 1
