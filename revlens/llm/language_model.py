@@ -46,6 +46,11 @@ class Counts(NamedTuple):
     rare_tokens: np.ndarray
     rare_words: np.ndarray
     frequent: np.ndarray
+    frequent_tokens: np.ndarray
+
+    def by_symbol(self) -> np.ndarray:
+        """Training tokens of each network symbol."""
+        return np.concatenate([[self.ends], self.rare_tokens, self.frequent_tokens])
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +63,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, distinct, starts = split_words(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
         words = distinct.to_pylist()
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype="<u8")
-        endings = np.array([0 if w[-1] == "." else 1 if w[-1] == "," else 3 if w[-1].isalnum() else 2 for w in words], dtype=np.uint8)
+        endings = np.array([0 if w[-1:] == "." else 1 if w[-1:] == "," else 3 if w[-1:].isalnum() else 2 for w in words], dtype=np.uint8)
         learn = np.asarray(pc.fill_null(part.column("learn"), False))
         counts = np.bincount(codes, np.repeat(learn, np.diff(starts)), len(words)).astype("<u4")
         values = [hashes, endings, counts, starts.astype("<i8"), codes.astype("<u2" if len(words) < 2**16 else "<u4")]
@@ -140,7 +145,7 @@ def _corpus_counts(encoded: DataFrame, totals: DataFrame) -> Counts:
         rare_tokens[r.ending] -= r.times
         rare_words[r.ending] -= 1
     frequent = np.array([r.word for r in top], dtype=np.int64).view(np.uint64)
-    return Counts(int(tokens.sum()) + ends, int(distinct.sum()) + (ends > 0), ends, rare_tokens, rare_words, frequent)
+    return Counts(int(tokens.sum()) + ends, int(distinct.sum()) + (ends > 0), ends, rare_tokens, rare_words, frequent, np.array([r.times for r in top], dtype=np.int64))
 
 
 def _symbols(row: dict, counts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,6 +165,7 @@ def _symbols(row: dict, counts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndar
 def train_network(encoded: DataFrame, counts: Counts, rounds: int = ROUNDS) -> Network:
     """Train on every training document: copies per task, averaged by the symbols they saw."""
     network = Network(1 + ENDINGS + len(counts.frequent))
+    network.start_from(counts.by_symbol())
 
     def learn(flat: np.ndarray, number: int):
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

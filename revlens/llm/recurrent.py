@@ -23,6 +23,13 @@ class Network:
         shapes = {"inputs": (size, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "to_class": (HIDDEN, self.classes), "class_bias": (self.classes,), "to_symbol": (size, HIDDEN), "symbol_bias": (size,)}
         self.values = {k: (rng.normal(0, 0.1, s) if len(s) == 2 else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
 
+    def start_from(self, times: np.ndarray) -> None:
+        """Predict plain symbol frequencies until training has taught more."""
+        share = np.log((times + 0.5) / (times + 0.5).sum())
+        edges = np.arange(0, self.size, self.width)
+        self.values["symbol_bias"] = share.astype(np.float32)
+        self.values["class_bias"] = np.log(np.add.reduceat(np.exp(share), edges)).astype(np.float32)
+
     def pack(self) -> np.ndarray:
         return np.concatenate([v.ravel() for v in self.values.values()])
 
