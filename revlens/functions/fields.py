@@ -10,10 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Helpfulness votes are stored as text: '[', digits, ', ', digits, ']'.
-VOTES_PATTERN = r"^\[([0-9]+), ([0-9]+)\]$"
-# A review date such as '09 3, 2013': everything after the first ', ' is the year.
-AFTER_FIRST_COMMA_SPACE = r"^.*?, (.*)$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+VOTES_PATTERN = r"^\[([0-9]+), ([0-9]+)\]\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -34,18 +32,18 @@ def is_missing_double(c: str | Column) -> Column:
 def votes(c: str | Column) -> tuple[Column, Column]:
     """(helpful, total) from text exactly '[h, t]'; null for anything else."""
     text = col(c)
-    ok = text.rlike(VOTES_PATTERN)
-    helpful = F.when(ok, F.regexp_extract(text, VOTES_PATTERN, 1).try_cast("bigint"))
-    total = F.when(ok, F.regexp_extract(text, VOTES_PATTERN, 2).try_cast("bigint"))
-    return helpful, total
+    helpful, total = (F.regexp_extract(text, VOTES_PATTERN, k).try_cast("bigint") for k in (1, 2))
+    # a number too large for its column makes the whole text unusable
+    ok = text.rlike(VOTES_PATTERN) & helpful.isNotNull() & total.isNotNull()
+    return F.when(ok, helpful), F.when(ok, total)
 
 
 def review_year(c: str | Column) -> Column:
     """The integer after the first ', ' of a review date, trimmed of spaces; else null."""
     text = col(c)
-    rest = F.trim(F.regexp_extract(text, AFTER_FIRST_COMMA_SPACE, 1))
-    has_sep = F.instr(text, ", ") > 0
-    return F.when(has_sep & rest.rlike(SIGNED_INTEGER), rest.try_cast("int"))
+    separator = F.instr(text, ", ")
+    rest = F.trim(F.substring(text, separator + 2, F.length(text)))
+    return F.when((separator > 0) & rest.rlike(SIGNED_INTEGER), rest.try_cast("int"))
 
 
 def round_half_even(c: str | Column, digits: int = 2) -> Column:
@@ -78,8 +76,9 @@ def relation_list(c: str | Column, relation: str) -> Column:
 
 
 def title_tokens(c: str | Column = "title") -> Column:
-    """Lower-case, then split at every single space; empty tokens are kept."""
-    return F.split(F.lower(col(c)), " ", -1)
+    """Lower-case each character, then split at every single space; empty tokens are kept."""
+    # lower() alone would turn a capital sigma at a word's end into the final form
+    return F.split(F.lower(F.translate(col(c), "Σ", "σ")), " ", -1)
 
 
 def unit_interval_hash(*cols: Column, seed: int) -> Column:

@@ -313,9 +313,12 @@ def grouped_pearson(groups: DataFrame, n: str, mean_x: str, m2_x: str, y: str) -
         F.sum(F.col(n) * dx * dy).alias("_cxy"),
         F.sum(F.col(m2_x) + F.col(n) * dx * dx).alias("_vx"),
         F.sum(F.col(n) * dy * dy).alias("_vy"),
+        # rounding can leave a constant side with a tiny spread, so compare the values themselves
+        ((F.max(m2_x) > 0) | (F.min(mean_x) < F.max(mean_x))).alias("_x_varies"),
+        (F.min(y) < F.max(y)).alias("_y_varies"),
     )
     corr = F.when(
-        (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+        (F.col("pairs") >= 2) & F.col("_x_varies") & F.col("_y_varies") & (F.col("_vx") > 0) & (F.col("_vy") > 0),
         F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy")),
     )
     return sums.select("pairs", corr.alias("correlation"))

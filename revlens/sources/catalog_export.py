@@ -20,15 +20,16 @@ _WS = r"\s*+"
 STRING_LIST = rf"\[{_WS}(?:{STRING}(?:{_WS},{_WS}{STRING})*+)?{_WS}\]"
 INTEGER = r"-?[0-9]+"
 
-CATEGORIES_SHAPE = rf"^\[{_WS}(?:{STRING_LIST}(?:{_WS},{_WS}{STRING_LIST})*+)?{_WS}\]$"
+CATEGORIES_SHAPE = rf"^\[{_WS}(?:{STRING_LIST}(?:{_WS},{_WS}{STRING_LIST})*+)?{_WS}\]\z"
+EMPTY_LIST = rf"^\[{_WS}\]\z"
 _RANK_ENTRY = rf"({STRING}){_WS}:{_WS}({INTEGER})"
-SALES_RANK_SHAPE = rf"^\{{{_WS}(?:{STRING}{_WS}:{_WS}{INTEGER}(?:{_WS},{_WS}{STRING}{_WS}:{_WS}{INTEGER})*+)?{_WS}\}}$"
+SALES_RANK_SHAPE = rf"^\{{{_WS}(?:{STRING}{_WS}:{_WS}{INTEGER}(?:{_WS},{_WS}{STRING}{_WS}:{_WS}{INTEGER})*+)?{_WS}\}}\z"
 _RELATED_ENTRY = rf"({STRING}){_WS}:{_WS}({STRING_LIST})"
 RELATED_SHAPE = (
     rf"^\{{{_WS}(?:{STRING}{_WS}:{_WS}{STRING_LIST}"
-    rf"(?:{_WS},{_WS}{STRING}{_WS}:{_WS}{STRING_LIST})*+)?{_WS}\}}$"
+    rf"(?:{_WS},{_WS}{STRING}{_WS}:{_WS}{STRING_LIST})*+)?{_WS}\}}\z"
 )
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 EXPORTED_COLUMNS = ("price", "categories", "salesRank", "related")
 
@@ -59,7 +60,8 @@ def decode_price(raw: Column) -> tuple[Column, Column]:
 def decode_categories(raw: Column) -> tuple[Column, Column]:
     """(categories, bad): a list of lists of quoted strings."""
     ok = raw.rlike(CATEGORIES_SHAPE)
-    lists = F.regexp_extract_all(raw, F.lit(STRING_LIST), 0)
+    # an empty outer list looks like an inner one
+    lists = F.when(raw.rlike(EMPTY_LIST), F.array().cast("array<string>")).otherwise(F.regexp_extract_all(raw, F.lit(STRING_LIST), 0))
     value = F.when(~is_missing_text(raw) & ok, F.transform(lists, _strings))
     return value, ~is_missing_text(raw) & ~ok
 

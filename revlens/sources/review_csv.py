@@ -19,8 +19,9 @@ REVIEW_CSV_HEADER = (
 )
 
 # A field must end where a comma or the line end follows, so the two kinds never compete.
-_FIELD = r"""(?:[^",]*+(?=,|$)|"(?:[^"]++|"")*+"(?=,|$))"""
-WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_FIELD = r"""(?:[^",]*+(?=,|\z)|"(?:[^"]++|"")*+"(?=,|\z))"""
+WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Each field preceded by a comma (one is prepended to the line).
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 
@@ -54,7 +55,8 @@ def typed_reviews(classified: DataFrame) -> DataFrame:
     accepted = classified.where(F.col("reason").isNull()).select("file_name", "line_number", *values)
     return accepted.select(
         "file_name", "line_number", "reviewerID", "asin", "reviewerName", "helpful", "reviewText",
-        F.col("overall").try_cast("double").alias("overall"),
+        # the cast alone would also read texts such as 5d and NaN
+        F.when(F.trim("overall").rlike(NUMBER), F.col("overall").try_cast("double")).alias("overall"),
         "summary",
         F.col("unixReviewTime").try_cast("bigint").alias("unixReviewTime"),
         "reviewTime",
