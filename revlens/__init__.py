@@ -6,6 +6,6 @@ model fits return Spark ML models. Nothing collects a table to the driver.
 
 # Bumped whenever saved outputs or stream state change shape, so resumable jobs
 # never resume from another version's files.
-__version__ = "0.1.4"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "operators", "sources", "learn", "plans", "streaming"]

@@ -135,11 +135,11 @@ def feature_tasks_job(products: DataFrame, reviews: DataFrame, examples: DataFra
 
 def feature_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Run feature tasks 0-8, saving each and resuming at the first unsaved task."""
+    inputs = [tables.products(spark, root), tables.reviews(spark, root), tables.rating_examples(spark, root)]
     return feature_tasks_job(
-        tables.products(spark, root),
-        tables.reviews(spark, root),
-        tables.rating_examples(spark, root),
-        stable_dir(spark, "feature_tasks_job", root),
+        *inputs,
+        # saved work counts only for the files it was computed from
+        stable_dir(spark, "feature_tasks_job", root, *map(tables.files_version, inputs)),
     )
 
 

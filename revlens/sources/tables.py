@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The tables this library works on, one Parquet file each.
 REVIEWS = "reviews"
@@ -32,6 +33,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def files_version(table: DataFrame) -> str:
+    """A text that changes when a table's files are replaced, added or removed.
+
+    Only file names, sizes and modification times are read, no columns.
+    """
+    files = table.select(*(f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time"))).distinct()
+    total = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+    return "-".join(map(str, files.agg(F.count("*"), total).first()))
+
+
 def reviews(spark: SparkSession, root: str) -> DataFrame:
     """The reviews table."""
     return read_table(spark, root, REVIEWS)

@@ -2,118 +2,29 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from revlens.functions import fields
 from revlens.operators import reviews as review_ops
 from revlens.operators.audit import orphan_reviews as batch_orphan_reviews
-from revlens.streaming.io import compact_log, read_or_empty, run_until_caught_up, upsert_writer
-from pyspark import cloudpickle
-
-# Functions of this module run in Python workers; ship them by value so workers
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SEEN_STATE = StructType([StructField("seen", BooleanType())])
-
+from revlens.streaming.io import batch_log_writer, compact_log, read_or_empty, run_until_caught_up, upsert_writer
 
-def review_key(columns: list[str], double_columns: frozenset[str] = frozenset({"overall"})):
-    """SHA-256 (32 raw bytes) of a review's canonical JSON (all columns but arrival time).
 
-    JSON keeps field names, marks NaN, drops nulls, and escapes text, so two
-    rows get the same key exactly when they are the same review; -0.0 is
-    written as 0.0, as grouping compares it.
-    """
-    canonical = [
-        F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in double_columns else F.col(c)
-        for c in columns
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*canonical)), 256))
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a review the first time its key is seen; remember only the key.
+def ingest_reviews(stream: DataFrame, output: str) -> DataFrame:
+    """Each distinct review once, with the earliest arrival among all its deliveries so far.
 
-    The copies arrive as a sequence of Arrow batches; only the running earliest
-    row is kept, so a review delivered very many times never fills memory.
+    Every batch writes its own distinct reviews to ``output``/batches; a replayed batch rewrites
+    the same folder. Reading merges the batches, so it does not matter in which order files
+    arrive or how they are cut into batches. Progress is kept in ``output``/_checkpoint.
     """
-    if state.exists:
-        return
-    earliest = None
-    for batch in batches:
-        if len(batch) == 0:
-            continue
-        candidate = batch.iloc[[int(batch["loaded_at"].values.argmin())]]
-        if earliest is None or candidate["loaded_at"].iloc[0] < earliest["loaded_at"].iloc[0]:
-            earliest = candidate
-    if earliest is None:
-        return
-    state.update((True,))
-    yield earliest.drop(columns=["review_key"])
-
-
-def _earliest_per_key(batches):
-    """Map-side combiner: within each Arrow batch keep the earliest copy of every review key."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        table = pa.Table.from_batches([batch])
-        ordered = table.sort_by([("review_key", "ascending"), ("loaded_at", "ascending")])
-        keys = ordered.column("review_key")
-        if ordered.num_rows > 1:
-            changed = pc.not_equal(keys.slice(1), keys.slice(0, ordered.num_rows - 1))
-            first = pa.concat_arrays([pa.array([True])] + [c for c in changed.chunks])
-        else:
-            first = pa.array([True])
-        yield from ordered.filter(first).to_batches()
-
-
-def dedupe_stream(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries across and within batches; each review once, at its first arrival.
-
-    State per review is one flag keyed by its hash. Copies are first collapsed
-    within each Arrow batch before the shuffle (a map-side combiner), then the
-    stateful step keeps the earliest remaining copy. The stream must arrive in
-    loaded_at order, so the first batch holding a review holds its earliest copy.
-    NaN ratings are carried past the pandas step as a flag, since pandas
-    cannot tell NaN from null.
-    """
-    columns = stream.columns
-    key_cols = [c for c in columns if c != "loaded_at"]
-    doubles = frozenset(f.name for f in stream.schema.fields if f.dataType.typeName() in ("double", "float"))
-    keyed = stream.withColumn("_overall_nan", F.isnan("overall")).withColumn(
-        "review_key", review_key(key_cols, doubles)
-    )
-    out_schema = StructType([f for f in keyed.schema.fields if f.name != "review_key"])
-    # collapse copies before the shuffle, so a review delivered very often never floods one task
-    combined = keyed.mapInArrow(_earliest_per_key, keyed.schema)
-    firsts = combined.groupBy("review_key").applyInPandasWithState(
-        _first_arrival, out_schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    restored = F.when(F.col("_overall_nan"), F.lit(float("nan"))).otherwise(F.col("overall"))
-    return firsts.select(*[restored.alias(c) if c == "overall" else F.col(c) for c in columns])
+    spark, write_log = stream.sparkSession, batch_log_writer(f"{output}/batches")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_log(review_ops.dedupe_reviews(batch), batch_id)
 
-def ingest_reviews(stream: DataFrame, output: str) -> DataFrame:
-    """Append each new distinct review to ``output``/reviews; progress in ``output``/_checkpoint."""
-    spark = stream.sparkSession
-    deduped = dedupe_stream(stream)
-    run_until_caught_up(
-        deduped.writeStream.format("parquet").outputMode("append"),
-        f"{output}/_checkpoint",
-        f"{output}/reviews",
-    )
-    return read_or_empty(spark, f"{output}/reviews", stream.schema)
+    run_until_caught_up(stream.writeStream.foreachBatch(write), f"{output}/_checkpoint")
+    return review_ops.dedupe_reviews(read_or_empty(spark, f"{output}/batches", stream.schema).select(*stream.columns))
 
 
 def _live_table(aggregated: DataFrame, output: str, keys: list[str], schema: str) -> DataFrame:

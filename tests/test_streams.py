@@ -52,6 +52,24 @@ def test_ingest_dedupes_across_restarts(spark, tmp_path):
     assert_same_rows(got.collect(), reviews.dedupe_reviews(all_reviews(spark)).collect())
 
 
+def test_ingest_does_not_depend_on_file_order(spark, tmp_path):
+    source = tables.table_path(os.path.join(data_root(), FOLDER), "reviews")
+    land(source, str(tmp_path / "landing"), 3, order_by=[("loaded_at", "descending")])
+    expected = reviews.dedupe_reviews(all_reviews(spark)).collect()
+    for files in (1, None):
+        stream = parquet_stream(spark, str(tmp_path / "landing"), max_files_per_trigger=files)
+        assert_same_rows(review_streams.ingest_reviews(stream, str(tmp_path / f"out-{files}")).collect(), expected)
+
+
+def test_replaced_files_change_the_version(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(5).write.parquet(path)
+    before = tables.files_version(spark.read.parquet(path))
+    assert before == tables.files_version(spark.read.parquet(path))
+    spark.range(5).write.mode("overwrite").parquet(path)
+    assert before != tables.files_version(spark.read.parquet(path))
+
+
 def test_live_profiles_equal_batch_profiles(spark, tmp_path):
     got = run_in_two_starts(spark, tmp_path, "profiles", review_streams.live_reviewer_profiles)
     assert_same_rows(got.collect(), reviews.reviewer_profiles(all_reviews(spark)).collect())
