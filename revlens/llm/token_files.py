@@ -15,6 +15,7 @@ All numbers are little-endian. Files can be memory-mapped by a training job.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -49,6 +50,8 @@ class CorpusTokenizer:
     """
 
     def __init__(self, definition: str):
+        # Spark already keeps every core busy; threads of the library's own would only add memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
