@@ -46,7 +46,8 @@ class CorpusTokenizer:
     """Encodes batches of texts with a tokenizer definition of the tokenizers library.
 
     Byte-level definitions start a new piece at every single space, so each space-separated
-    word always gets the same ids. Such words are encoded once and looked up after that. Texts with runs of white space, and other kinds of tokenizer, are encoded whole.
+    word always gets the same ids. Such words are encoded once and looked up after that. Texts
+    with runs of white space, and other kinds of tokenizer, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -121,17 +122,19 @@ class CorpusTokenizer:
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where each word's ids are remembered; words not met before are encoded first."""
-        if len(self.places) > MAX_KNOWN_WORDS:
+        if self.words is None or len(self.words) > MAX_KNOWN_WORDS:
             self._forget()
-        words, missing = distinct.to_pylist(), len(self.places)
-        places = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
-        new = np.flatnonzero(places < 0)
-        places[new] = np.arange(missing, missing + len(new))
-        added = [words[i] for i in new.tolist()]
-        self.places.update(zip(added, range(missing, missing + len(new))))
+            self.words = distinct[:0]
+        found = pc.index_in(distinct, value_set=self.words)
+        added, new = distinct.filter(found.is_null()), np.asarray(found.is_null())
+        places = np.asarray(found.fill_null(0)).astype(np.int64)
+        places[new] = len(self.words) + np.arange(len(added))
+        self.words = pa.concat_arrays([self.words, added])
         # encoded as long runs, each word with a space before it, and told apart by their bytes
-        ids, _ = self._whole([" " + " ".join(added[k : k + 512]) for k in range(0, len(added), 512)])
-        ends = np.cumsum(np.asarray(pc.binary_length(distinct), dtype=np.int64)[new] + 1)
+        edges = pa.array([*range(0, len(added), 512), len(added)], pa.int32())
+        runs = pc.binary_join(pa.ListArray.from_arrays(edges, added), " ")
+        ids, _ = self._whole([f" {run}" for run in runs.to_pylist()])
+        ends = np.cumsum(np.asarray(pc.binary_length(added), dtype=np.int64) + 1)
         upto = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right")
         counts = np.diff(upto, prepend=0)
         self.begins = np.concatenate([self.begins, len(self.ids) + upto - counts])
@@ -140,7 +143,7 @@ class CorpusTokenizer:
         return places
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.words: pa.Array | None = None
         self.ids, self.begins, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
