@@ -61,9 +61,11 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
         codes, distinct, starts = split_words(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
-        words = distinct.to_pylist()
+        words = distinct.to_numpy(zero_copy_only=False)
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype="<u8")
-        endings = np.array([0 if w[-1:] == "." else 1 if w[-1:] == "," else 3 if w[-1:].isalnum() else 2 for w in words], dtype=np.uint8)
+        last = pc.utf8_slice_codeunits(distinct, -1).dictionary_encode()
+        kinds = [0 if c == "." else 1 if c == "," else 3 if c.isalnum() else 2 for c in last.dictionary.to_pylist()]
+        endings = np.array(kinds, dtype=np.uint8)[np.asarray(last.indices)]
         learn = np.asarray(pc.fill_null(part.column("learn"), False))
         counts = np.bincount(codes, np.repeat(learn, np.diff(starts)), len(words)).astype("<u4")
         values = [hashes, endings, counts, starts.astype("<i8"), codes.astype("<u2" if len(words) < 2**16 else "<u4")]

@@ -58,7 +58,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     split = split_words(pc.utf8_lower(pc.fill_null(texts, "")))
     plain = pc.replace_substring_regex(split.distinct, r"[^\p{L}\p{M}\p{N}]+", "")
     codes, distinct, starts = drop_empty(split.codes, plain, split.starts)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in distinct.to_pylist()], dtype=np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in distinct.to_numpy(zero_copy_only=False)], dtype=np.uint64)
     words = hashes[codes] if len(codes) else np.zeros(0, np.uint64)
     lengths = np.diff(starts)
     owner = np.repeat(np.arange(len(lengths)), lengths)

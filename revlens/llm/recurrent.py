@@ -11,6 +11,9 @@ import numpy as np
 HIDDEN = 16
 WINDOW = 32
 
+#: Symbols that scoring predicts at a time, over all texts that are still running.
+SCORED_SYMBOLS = 16384
+
 
 class Network:
     """Parameters of the network for ``size`` symbols; symbol 0 ends and starts a text."""
@@ -42,17 +45,21 @@ class Network:
 
     def run(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States after each input; ``inputs`` is (steps, texts)."""
-        driven, u = self.values["inputs"], self.values["state"]
+        u, driven = self.values["state"], self.values["inputs"][inputs]
         out = np.empty((*inputs.shape, HIDDEN), np.float32)
-        for t, symbols in enumerate(inputs):
-            x, q = driven[symbols], state @ u
-            gates = 1 / (1 + np.exp(-(x[:, : 2 * HIDDEN] + q[:, : 2 * HIDDEN])))
+        for t, x in enumerate(driven):
+            q = state @ u
+            gates = x[:, : 2 * HIDDEN] + q[:, : 2 * HIDDEN]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[:, 2 * HIDDEN :] + r * q[:, 2 * HIDDEN :])
+            new = r * q[:, 2 * HIDDEN :]
+            new += x[:, 2 * HIDDEN :]
+            np.tanh(new, out=new)
             if trace is not None:
                 trace.append((state, z, r, new, q[:, 2 * HIDDEN :]))
-            state = new + z * (state - new)
-            out[t] = state
+            state = np.add(new, z * (state - new), out=out[t])
         return out
 
     def predict(self, states: np.ndarray, targets: np.ndarray, gradient: dict | None = None) -> np.ndarray:
@@ -149,14 +156,17 @@ def log_likelihoods(network: Network, symbols: np.ndarray, starts: np.ndarray) -
     total, state = np.zeros(len(lengths)), np.zeros((len(lengths), HIDDEN), np.float32)
     previous = np.concatenate([[0], symbols[:-1]])
     previous[starts[:-1]] = 0
-    for begin in range(0, int(lengths.max(initial=0)), WINDOW):
+    begin, longest = 0, int(lengths.max(initial=0))
+    while begin < longest:
         alive = int(np.searchsorted(-lengths[order], -begin, side="left"))
         own = order[:alive]
-        at = starts[:-1][own][None, :] + begin + np.arange(WINDOW)[:, None]
+        steps = min(max(WINDOW, SCORED_SYMBOLS // alive), longest - begin)
+        at = starts[:-1][own][None, :] + begin + np.arange(steps)[:, None]
         mask = at < starts[1:][own][None, :]
         at = np.where(mask, at, 0)
         states = network.run(previous[at], state[:alive])
         state[:alive] = states[-1]
         scores = network.predict(states[mask], symbols[at[mask]])
         total[own] += np.bincount(np.nonzero(mask)[1], scores, alive)
+        begin += steps
     return total
