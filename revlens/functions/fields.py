@@ -24,11 +24,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
-def is_missing_double(c: str | Column) -> Column:
-    """Null or NaN."""
-    return col(c).isNull() | F.isnan(col(c))
-
-
 def votes(c: str | Column) -> tuple[Column, Column]:
     """(helpful, total) from text exactly '[h, t]'; null for anything else."""
     text = col(c)
@@ -55,11 +50,6 @@ def round_half_even(c: str | Column, digits: int = 2) -> Column:
     return F.rint(col(c) * scale) / scale
 
 
-def blank_to_null(c: str | Column) -> Column:
-    """The empty string read as missing."""
-    return F.nullif(col(c), F.lit(""))
-
-
 def top_category(c: str | Column = "categories") -> Column:
     """First element of the first category path; null if missing, empty or ''."""
     return F.nullif(F.get(F.get(col(c), 0), 0), F.lit(""))

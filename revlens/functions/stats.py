@@ -168,15 +168,6 @@ def exact_quantiles_global(
     return quantiles, _moments_of(stats, [])
 
 
-def approx_quantiles(
-    values: DataFrame, key: str, value: str, probs: Sequence[float], accuracy: int
-) -> DataFrame:
-    """Quantiles within a rank error of n / accuracy: (key, quantile_index, quantile)."""
-    probs = [float(p) for p in probs]
-    q = values.groupBy(key).agg(F.percentile_approx(value, probs, accuracy).alias("_q"))
-    return q.select(key, F.posexplode("_q").alias("quantile_index", "quantile"))
-
-
 def describe(
     long_values: DataFrame,
     keys: DataFrame,

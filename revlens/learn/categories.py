@@ -6,6 +6,7 @@ K x K covariance behind PCA and the mean vectors are all bounded by K.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -33,28 +34,26 @@ def category_index(products: DataFrame) -> DataFrame:
     return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("int"))
 
 
-def fit_category_embedding(cats: DataFrame, k: int = PCA_COMPONENTS, n_categories: int | None = None) -> PipelineModel:
-    """Fit index -> one-hot (no category dropped) -> PCA(min(k, K)) as one pipeline.
-
-    ``n_categories`` (K) may be passed when the caller has already counted it.
-    """
-    if n_categories is None:
-        n_categories = cats.select(F.count_distinct("category")).first()[0]
+def fit_category_embedding(cats: DataFrame, k: int = PCA_COMPONENTS) -> PipelineModel | None:
+    """Fit index -> one-hot (no category dropped) -> PCA(min(k, K)) as one pipeline; None without categories."""
+    n_categories = cats.select(F.count_distinct("category")).first()[0]
     if n_categories == 0:
-        raise ValueError("no product has a top category to encode")
-    components = min(k, n_categories)
+        return None
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="categoryIndex", stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCol="categoryIndex", outputCol="categoryOneHot", dropLast=False),
-        PCA(k=components, inputCol="categoryOneHot", outputCol="categoryPCA"),
+        PCA(k=min(k, n_categories), inputCol="categoryOneHot", outputCol="categoryPCA"),
     ])
     return pipeline.fit(cats)
 
 
 def category_embedding(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
-    """Per product: category, its index, one-hot and PCA vectors (as arrays)."""
+    """Per product: category, its index, one-hot and PCA vectors (as arrays); no rows without categories."""
     cats = categorized(products)
     model = fit_category_embedding(cats, k)
+    if model is None:
+        vectors = "categoryIndex int, categoryOneHot array<double>, categoryPCA array<double>"
+        return products.sparkSession.createDataFrame([], f"asin string, category string, {vectors}")
     return model.transform(cats).select(
         "asin",
         "category",
@@ -65,24 +64,15 @@ def category_embedding(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFram
 
 
 def category_embedding_stats(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
-    """count_total and the mean one-hot and PCA vectors (distributed Summarizer means)."""
-    cats = categorized(products)
-    model = fit_category_embedding(cats, k)
-    encoded = model.transform(cats)
-    stats = encoded.select(
-        F.count(F.lit(1)).alias("count_total"),
-        Summarizer.mean(F.col("categoryOneHot")).alias("one_hot"),
-        Summarizer.mean(F.col("categoryPCA")).alias("pca"),
-    )
-    return stats.select(
-        "count_total",
-        vector_to_array("one_hot").alias("meanVector_categoryOneHot"),
-        vector_to_array("pca").alias("meanVector_categoryPCA"),
-    )
+    """count_total and the mean one-hot and PCA vectors; 0 and empty arrays without categories."""
+    return embedding_stats(category_embedding(products, k))
 
 
 def embedding_stats(encoded: DataFrame) -> DataFrame:
-    """count_total and mean one-hot and PCA vectors of an encoded table (array columns)."""
+    """count_total and the element-wise means of an encoded table's one-hot and PCA arrays."""
+    if encoded.isEmpty():  # the summarizer has no mean of no rows
+        means = "meanVector_categoryOneHot array<double>, meanVector_categoryPCA array<double>"
+        return encoded.sparkSession.createDataFrame([(0, [], [])], f"count_total bigint, {means}")
     stats = encoded.select(
         F.count(F.lit(1)).alias("count_total"),
         Summarizer.mean(array_to_vector("categoryOneHot")).alias("one_hot"),
@@ -109,27 +99,14 @@ def category_one_hot_means(products: DataFrame) -> DataFrame:
 def category_pca_variance(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
     """(component, eigenvalue, explained_ratio) of the one-hot covariance (divisor n - 1).
 
-    The fitted PCA gives each component's share of the total variance; the
-    total is the covariance trace, sum p_i (1 - p_i) * n / (n - 1) over category
-    shares. One small aggregation over the per-category counts gives n, K and
-    the trace together.
+    With category shares p the covariance is (diag(p) - p p') n / (n - 1), so one
+    count per category gives all of it. The ratio is null where nothing varies.
     """
-    spark = products.sparkSession
-    cats = categorized(products)
-    counts = cats.groupBy("category").agg(F.count(F.lit(1)).alias("c"))
-    summary = counts.select(
-        F.sum("c").alias("n"),
-        F.count(F.lit(1)).alias("k"),
-        F.sum(F.col("c") * F.col("c")).alias("sum_sq"),
-    ).first()
-    n, n_categories = summary["n"] or 0, summary["k"]
-    if n < 2:
-        return spark.createDataFrame([], "component int, eigenvalue double, explained_ratio double")
-    # sum p(1 - p) = 1 - sum p^2 with p = c / n
-    trace = (1.0 - summary["sum_sq"] / float(n * n)) * n / (n - 1)
-    model = fit_category_embedding(cats, k, n_categories)
-    ratios = [float(r) for r in model.stages[-1].explainedVariance.toArray()]
-    return spark.createDataFrame(
-        [(i + 1, r * trace, r) for i, r in enumerate(ratios)],
-        "component int, eigenvalue double, explained_ratio double",
-    )
+    counts = [r.product_count for r in category_index(products).collect()]  # one row per category
+    n, found = sum(counts), []
+    if n >= 2:
+        p = np.array(counts) / n
+        values = np.linalg.eigvalsh((np.diag(p) - np.outer(p, p)) * n / (n - 1))[::-1][:k]
+        total = (1 - p @ p) * n / (n - 1) if len(p) > 1 else 0.0
+        found = [(j, max(0.0, float(v)), max(0.0, float(v / total)) if total else None) for j, v in enumerate(values, 1)]
+    return products.sparkSession.createDataFrame(found, "component int, eigenvalue double, explained_ratio double")

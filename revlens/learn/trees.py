@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import fields
@@ -42,11 +42,14 @@ def keyed_split(train: DataFrame, weights: Sequence[float] = (0.75, 0.25), seed:
     Unlike a seeded random split, the assignment does not depend on the
     partitioning or the order rows are read in.
     """
+    return train.select("example_id", split_part(weights, seed).alias("part"))
+
+
+def split_part(weights: Sequence[float] = (0.75, 0.25), seed: int = SPLIT_SEED) -> Column:
+    """'fit' or 'validation' of an example, as ``keyed_split`` assigns it."""
     fit_share = weights[0] / float(sum(weights))
     u = fields.unit_interval_hash(F.col("example_id"), seed=seed)
-    return train.select(
-        "example_id", F.when(u < fit_share, F.lit("fit")).otherwise(F.lit("validation")).alias("part")
-    )
+    return F.when(u < fit_share, F.lit("fit")).otherwise(F.lit("validation"))
 
 
 def with_vectors(examples: DataFrame) -> DataFrame:
@@ -118,8 +121,7 @@ def tree_depth_search(
     seeded, so the results do not depend on it.
     """
     train = training_rows(examples)
-    parts = keyed_split(train, seed=seed)
-    labelled = train.join(parts, "example_id")
+    labelled = train.withColumn("part", split_part(seed=seed))
     fit_part = labelled.where(F.col("part") == "fit").drop("part").cache()
     valid_part = labelled.where(F.col("part") == "validation").drop("part").cache()
     try:

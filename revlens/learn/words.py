@@ -23,7 +23,6 @@ SEED = 102
 WINDOW_SIZE = 5
 MAX_ITER = 1
 STEP_SIZE = 0.025
-TRAINING_PARTITIONS = 4
 # Probe words of the synonym task.
 SYNONYM_PROBES = ("piano", "rice", "laptop")
 
@@ -50,22 +49,23 @@ def train_word_vectors(
     vector_size: int = VECTOR_SIZE,
     min_count: int = MIN_COUNT,
     seed: int = SEED,
-    num_partitions: int = TRAINING_PARTITIONS,
+    num_partitions: int | None = None,
     window_size: int = WINDOW_SIZE,
     max_iter: int = MAX_ITER,
     step_size: float = STEP_SIZE,
 ) -> Word2VecModel:
     """Fit Word2Vec on the token lists.
 
-    Training runs on ``num_partitions`` partitions (4 by default), which is
-    faster but gives slightly different vectors on each fit despite the seed;
-    pass 1 for vectors that repeat exactly.
+    Training runs on ``num_partitions`` partitions, by default as many as the
+    titles are read in, so it grows with them. More than one give slightly
+    different vectors on each fit despite the seed; pass 1 for vectors that
+    repeat exactly.
     """
     w2v = Word2Vec(
         vectorSize=vector_size,
         minCount=min_count,
         seed=seed,
-        numPartitions=num_partitions,
+        numPartitions=num_partitions or max(1, tokens.rdd.getNumPartitions()),
         windowSize=window_size,
         maxIter=max_iter,
         stepSize=step_size,

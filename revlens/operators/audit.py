@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields, stats
 from revlens.operators import catalog, links
-from revlens.operators.skew import HOT_KEY_ROWS, key_counts, lookup_join
 
 
 def missing_value_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,20 +63,16 @@ def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
     return correlation_from_groups(reviews_per_asin(reviews), products)
 
 
-def orphan_reviews(reviews: DataFrame, products: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review rows whose non-null asin is not in the catalogue, all columns unchanged.
 
-    Distinct review asins are anti-joined with the catalogue first; the orphan
-    ids are then matched back onto the reviews with a hot-key-safe lookup join,
-    so an absent product holding a large share of reviews never lands in one task.
+    The orphan ids are found from distinct asins alone. They are few, so Spark can
+    send them to the reviews, whose text then needs no shuffle; where they are many,
+    adaptive execution splits an absent product that holds a large share of reviews.
     """
     known = products.select("asin").where(F.col("asin").isNotNull())
-    with_asin = reviews.where(F.col("asin").isNotNull())
-    orphan_ids = (
-        key_counts(with_asin, "asin").select("asin").join(known, "asin", "left_anti")
-    ).withColumn("_orphan", F.lit(True))
-    matched = lookup_join(with_asin, orphan_ids, "asin", hot_rows)
-    return matched.where(F.col("_orphan")).select(*reviews.columns)
+    orphan_ids = reviews.select("asin").where(F.col("asin").isNotNull()).distinct().join(known, "asin", "left_anti")
+    return reviews.join(orphan_ids, "asin", "left_semi").select(*reviews.columns)
 
 
 def orphan_flag_from_groups(per_asin: DataFrame, products: DataFrame) -> DataFrame:

@@ -82,3 +82,8 @@ def add_to_rating(batch: pd.DataFrame, a: float = 1, b: float = 0) -> pd.DataFra
     out = batch[["reviewerID", "asin", "overall"]].copy()
     out["new_rating"] = out["overall"] + a + b
     return out
+
+
+def add_one(values: pd.Series) -> pd.Series:
+    """Example column function: each value plus one."""
+    return values + 1

@@ -15,14 +15,18 @@ def product_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
     Reviews are aggregated per asin before the join, so the join sees one row
     per reviewed product however many reviews a popular product has.
     """
+    return products.select("asin").join(rated_products(reviews), "asin", "left")
+
+
+def rated_products(reviews: DataFrame) -> DataFrame:
+    """meanRating and countRating per asin with at least one rating."""
     rating = fields.nan_to_null("overall")
-    per_asin = (
+    return (
         reviews.select("asin", rating.alias("rating"))
         .where(F.col("asin").isNotNull() & F.col("rating").isNotNull())
         .groupBy("asin")
         .agg(F.avg("rating").alias("meanRating"), F.count("rating").alias("countRating"))
     )
-    return products.select("asin").join(per_asin, "asin", "left")
 
 
 def product_ratings_stats(ratings: DataFrame) -> DataFrame:
@@ -36,24 +40,22 @@ def product_ratings_stats(ratings: DataFrame) -> DataFrame:
 def product_feature_table(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """One feature row per product: ratings, category, first sales rank, linked prices, fills.
 
-    All parts are keyed by asin and joined on it; Catalyst reads the catalogue
-    columns each part needs and adaptive execution picks the join strategies.
+    The catalogue's own columns come from one projection; ratings and linked
+    prices are reduced per product before they are joined to it.
     """
-    ratings = product_ratings(products, reviews)
-    flat = catalog.flatten_catalog(products)
-    related = links.related_product_features(products)
-    price = fields.nan_to_null("price")
-    mean_price = products.select(F.avg(price)).scalar()
-    title = F.col("title")
-    fills = products.select(
+    price, title = fields.nan_to_null("price"), F.col("title")
+    first_rank = fields.first_map_entry("salesRank")
+    own = products.select(
         "asin",
-        F.coalesce(price, mean_price).alias("meanImputedPrice"),
+        fields.top_category("categories").alias("category"),
+        first_rank["key"].alias("bestSalesCategory"),
+        first_rank["value"].alias("bestSalesRank"),
+        F.coalesce(price, products.select(F.avg(price)).scalar()).alias("meanImputedPrice"),
         F.when(title.isNull() | (title == ""), F.lit("unknown")).otherwise(title).alias("unknownImputedTitle"),
     )
     return (
-        ratings.join(flat, "asin")
-        .join(related, "asin")
-        .join(fills, "asin")
+        own.join(rated_products(reviews), "asin", "left")
+        .join(links.linked_price_features(products), "asin", "left")
         .select(
             "asin", "meanRating", "countRating", "category", "bestSalesCategory", "bestSalesRank",
             "meanPriceAlsoViewed", "countAlsoViewed", "meanImputedPrice", "unknownImputedTitle",
@@ -129,3 +131,26 @@ def price_band_ratings(products: DataFrame, reviews: DataFrame, edges=PRICE_BAND
             F.try_divide(F.sum("sx"), F.sum("n")).alias("mean_rating"),
         )
     )
+
+
+def seller_brand_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per brand, as spelled: products, price range, and the ratings of its products.
+
+    Ratings are reduced per product before the join, and brands are summed from one
+    row per product, so neither a popular product nor a large brand fills one task.
+    """
+    price = fields.nan_to_null("price")
+    rated = rated_products(reviews).withColumn("total", F.col("meanRating") * F.col("countRating"))
+    branded = products.where(F.col("brand").isNotNull()).select("asin", "brand", price.alias("price"))
+    return (
+        branded.join(rated, "asin", "left")
+        .groupBy("brand")
+        .agg(
+            F.count(F.lit(1)).alias("product_count"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            (F.max("price") - F.min("price")).alias("price_spread"),
+            F.coalesce(F.sum("countRating"), F.lit(0)).alias("rating_count"),
+            F.try_divide(F.sum("total"), F.sum("countRating")).alias("mean_rating"),
+        )
+    )

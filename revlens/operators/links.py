@@ -52,13 +52,20 @@ def related_product_features(
     products: DataFrame, relation: str = "also_viewed", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """meanPriceAlsoViewed and countAlsoViewed for every product (null without a non-empty list)."""
+    return products.select("asin").join(linked_price_features(products, relation, hot_rows), "asin", "left")
+
+
+def linked_price_features(
+    products: DataFrame, relation: str = "also_viewed", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The same features, for products with a non-empty list only."""
     ids = fields.relation_list("related", relation)
     links = (
         products.select("asin", ids.alias("_ids"))
         .where(F.size("_ids") > 0)
         .select("asin", F.explode("_ids").alias("target"))
     )
-    features = (
+    return (
         lookup_join(links, _prices(products), "target", hot_rows)
         .groupBy("asin")
         .agg(
@@ -66,7 +73,6 @@ def related_product_features(
             F.count("target").alias("countAlsoViewed"),
         )
     )
-    return products.select("asin").join(features, "asin", "left")
 
 
 def related_product_features_stats(features: DataFrame) -> DataFrame:

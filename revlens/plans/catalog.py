@@ -229,3 +229,22 @@ rated AS (
 SELECT band_low, count(DISTINCT p.asin) AS products, count(r.r) AS rated_reviews, avg(r.r) AS mean_rating
 FROM priced p LEFT JOIN rated r ON r.asin = p.asin
 WHERE band_low IS NOT NULL GROUP BY band_low"""
+
+
+def seller_brand_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Products, price range and ratings per brand, with brand names compared exactly."""
+    return features.seller_brand_summary(tables.products(spark, root), tables.reviews(spark, root))
+
+
+SELLER_BRAND_SUMMARY_SQL = f"""WITH brands AS (
+  SELECT brand, count(*) AS product_count, min({_NAN_FREE_PRICE}) AS min_price, max({_NAN_FREE_PRICE}) AS max_price
+  FROM products WHERE brand IS NOT NULL GROUP BY brand
+),
+rated AS (
+  SELECT p.brand, count(*) AS rating_count, avg(r.overall) AS mean_rating
+  FROM products p JOIN reviews r USING (asin)
+  WHERE r.overall IS NOT NULL AND NOT isnan(r.overall) GROUP BY p.brand
+)
+SELECT b.brand, product_count, min_price, max_price, max_price - min_price AS price_spread,
+  coalesce(rating_count, 0) AS rating_count, mean_rating
+FROM brands b LEFT JOIN rated ON rated.brand = b.brand"""

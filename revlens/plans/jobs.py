@@ -9,6 +9,12 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 from revlens.learn import categories, trees, words
 from revlens.operators import audit, catalog, features, links
 from revlens.plans import loading
+from revlens.plans.catalog import (
+    FLATTEN_CATALOG_SQL,
+    IMPUTE_CATALOG_EXACT_SQL,
+    PRODUCT_RATINGS_SQL,
+    RELATED_PRODUCT_FEATURES_SQL,
+)
 from revlens.session import run_dir, stable_dir
 from revlens.sources import sinks, tables
 
@@ -82,6 +88,15 @@ def product_feature_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+PRODUCT_FEATURE_TABLE_SQL = f"""SELECT p.asin, meanRating, countRating, category, bestSalesCategory, bestSalesRank,
+  meanPriceAlsoViewed, countAlsoViewed, meanImputedPrice, unknownImputedTitle
+FROM products p
+JOIN ({PRODUCT_RATINGS_SQL}) USING (asin)
+JOIN ({FLATTEN_CATALOG_SQL}) USING (asin)
+JOIN ({RELATED_PRODUCT_FEATURES_SQL}) USING (asin)
+JOIN ({IMPUTE_CATALOG_EXACT_SQL}) USING (asin)"""
+
+
 def _feature_tasks(products: DataFrame, reviews: DataFrame, examples: DataFrame):
     """(name, result builder, statistics of the saved result or None) for tasks 0 to 8, in order.
 

@@ -14,18 +14,15 @@ from revlens.sources.catalog_export import DECODED_COLUMNS
 def load_reviews_csv_job(lines: DataFrame, output: str) -> DataFrame:
     """Parse CSV lines; write typed reviews to ``output``/reviews and rejects to ``output``/rejects.
 
-    Returns the typed reviews as written. Both outputs come from one classified
-    pass over the lines, which is cached only for the two writes.
+    Returns the typed reviews as written. Each output parses the lines itself,
+    which is cheaper than keeping all parsed lines between the two writes.
     """
-    classified = review_csv.classify_lines(lines).cache()
-    try:
-        sinks.write_table(
-            classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason"),
-            f"{output}/rejects",
-        )
-        return sinks.write_table(review_csv.typed_reviews(classified), f"{output}/reviews")
-    finally:
-        classified.unpersist()
+    classified = review_csv.classify_lines(lines)
+    sinks.write_table(
+        classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason"),
+        f"{output}/rejects",
+    )
+    return sinks.write_table(review_csv.typed_reviews(classified), f"{output}/reviews")
 
 
 def load_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -84,12 +81,9 @@ def reviewer_summary_report(spark: SparkSession, root: str) -> DataFrame:
 
 def load_catalog_export_job(updates: DataFrame, output: str) -> DataFrame:
     """Decode the export; write decoded rows to ``output``/decoded and bad values to ``output``/quarantine."""
-    decoded = catalog_export.decode_export(updates).cache()
-    try:
-        sinks.write_table(catalog_export.decode_failures(decoded), f"{output}/quarantine")
-        return sinks.write_table(decoded.select(*DECODED_COLUMNS), f"{output}/decoded")
-    finally:
-        decoded.unpersist()
+    decoded = catalog_export.decode_export(updates)
+    sinks.write_table(catalog_export.decode_failures(decoded), f"{output}/quarantine")
+    return sinks.write_table(decoded.select(*DECODED_COLUMNS), f"{output}/decoded")
 
 
 def load_catalog_export(spark: SparkSession, root: str) -> DataFrame:
@@ -111,13 +105,10 @@ def upsert_catalog_job(products: DataFrame, updates: DataFrame, output: str) ->
     merged table goes to ``output``/catalog. Applying the same export to the
     result again gives the same table.
     """
-    decoded = catalog_export.decode_export(updates).cache()
-    try:
-        sinks.write_table(catalog_export.decode_failures(decoded), f"{output}/quarantine")
-        merged = upsert.apply_versions(products, upsert.latest_valid_versions(decoded))
-        return sinks.write_table(merged, f"{output}/catalog")
-    finally:
-        decoded.unpersist()
+    decoded = catalog_export.decode_export(updates)
+    sinks.write_table(catalog_export.decode_failures(decoded), f"{output}/quarantine")
+    merged = upsert.apply_versions(products, upsert.latest_valid_versions(decoded))
+    return sinks.write_table(merged, f"{output}/catalog")
 
 
 def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -220,3 +220,11 @@ REVIEW_LENGTH_BY_RATING_SQL = r"""WITH w AS (
 SELECT rating, count(*) AS reviews, avg(review_words) AS mean_review_words,
   max(review_words) AS max_review_words, avg(summary_words) AS mean_summary_words
 FROM w WHERE rating IS NOT NULL GROUP BY rating"""
+
+
+def reviews_with_new_column(spark: SparkSession, root: str) -> DataFrame:
+    """Every review with a column that a vectorised function computes: its rating plus one."""
+    return batch.map_column(tables.reviews(spark, root), "overall", batch.add_one, "double", "new_col")
+
+
+REVIEWS_WITH_NEW_COLUMN_SQL = "SELECT *, overall + 1 AS new_col FROM reviews"

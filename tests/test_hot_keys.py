@@ -26,9 +26,9 @@ def test_link_features_through_the_hot_branch(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_orphans_through_the_hot_branch(spark, folder):
+def test_orphans(spark, folder):
     root = os.path.join(data_root(), folder)
-    got = audit.orphan_reviews(tables.reviews(spark, root), tables.products(spark, root), hot_rows=1)
+    got = audit.orphan_reviews(tables.reviews(spark, root), tables.products(spark, root))
     assert_same_rows(got.collect(), duckdb_rows(root, audit_plans.ORPHAN_REVIEWS_SQL))
 
 

@@ -127,3 +127,22 @@ def test_empty_vocabulary_gives_no_rows(spark):
     vectors, _ = words.learned_vectors(words.title_tokens(products))
     assert vectors.count() == 0
     assert words.title_synonyms(products).count() == 0
+
+
+def _catalogue(spark, n):
+    """Made-up products that all share one top category."""
+    row = [(f"B{i:09d}", [["Books"]]) for i in range(n)]
+    return spark.createDataFrame(row, "asin string, categories array<array<string>>")
+
+
+def test_no_category_gives_defined_results(spark):
+    products = _catalogue(spark, 0)
+    stats = categories.category_embedding_stats(products).first()
+    assert (stats.count_total, stats.meanVector_categoryOneHot, stats.meanVector_categoryPCA) == (0, [], [])
+    assert categories.category_embedding(products).count() == 0
+    assert categories.category_pca_variance(products).count() == 0
+
+
+def test_one_category_does_not_vary(spark):
+    row = categories.category_pca_variance(_catalogue(spark, 5)).collect()
+    assert [tuple(r) for r in row] == [(1, 0.0, None)]
