@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
@@ -21,8 +22,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _nullable_pandas(arrow_type):
     """Pandas dtypes that keep null apart from NaN (pd.NA versus a float NaN)."""
-    import pyarrow as pa
-
     mapping = {
         pa.float64(): pd.Float64Dtype(),
         pa.float32(): pd.Float32Dtype(),
@@ -50,8 +49,6 @@ def map_batches(df: DataFrame, fn: Callable[..., pd.DataFrame], schema, *args, *
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        import pyarrow as pa
-
         for record_batch in batches:
             pdf = record_batch.to_pandas(types_mapper=_nullable_pandas)
             out = fn(pdf, *args, **kwargs)
@@ -62,9 +59,20 @@ def map_batches(df: DataFrame, fn: Callable[..., pd.DataFrame], schema, *args, *
 
 
 def map_column(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series], return_type, name: str) -> DataFrame:
-    """Attach ``fn(column)`` computed by a vectorised (Series to Series) pandas UDF."""
-    udf = F.pandas_udf(fn, return_type)
-    return df.withColumn(name, udf(F.col(column)))
+    """Attach ``fn(column)``, where ``fn`` turns one pandas Series into another of the same length.
+
+    As in ``map_batches``, the Series has a nullable dtype, so nulls and NaN stay apart.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql.types import DataType
+
+    kind = DataType.fromDDL(return_type) if isinstance(return_type, str) else return_type
+    arrow_type = to_arrow_type(kind)
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array(fn(values.to_pandas(types_mapper=_nullable_pandas)), type=arrow_type)
+
+    return df.withColumn(name, F.arrow_udf(run, kind)(F.col(column)))
 
 
 def apply_per_value(df: DataFrame, column: str, fn: Callable, return_type, name: str) -> DataFrame:
