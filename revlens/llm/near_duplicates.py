@@ -8,6 +8,8 @@ than what all registers hold, so the work per document hardly depends on its len
 
 Signatures are cut into bands. Documents that agree in a whole band are compared by signature,
 the most similar ones by their exact shingle sets, and verified links join them into groups.
+That joins most copies cheaply. Documents that share a band but still stand in different groups
+are then compared with each other until every pair is either joined or checked.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 
 #: Pairs whose signatures agree less than this are far from 0.8 and not worth an exact check.
 MIN_ESTIMATE = 0.6
-#: Closest documents per band that each document is checked against.
+#: Closest documents per band that each document is checked against first.
 NEIGHBOURS = 4
 #: Documents of one band value compared with each other at a time; larger groups are split
 #: by the next band, and each part keeps a few documents of the one before.
@@ -194,14 +196,62 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush(rows, signature)
 
 
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two shingle sets have a Jaccard similarity of at least ``MIN_SIMILARITY``."""
+    shared = len(np.intersect1d(x, y))
+    return shared >= MIN_SIMILARITY * (len(x) + len(y) - shared)
+
+
+def _missing_links(rows: np.ndarray, groups: np.ndarray, signature: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join different groups; no similar pair is left between groups that stay apart."""
+    groups, found = groups.copy(), []
+    for begin in range(0, len(rows), 64):
+        own = slice(begin, begin + 64)
+        apart = np.triu(groups[own, None] != groups[None, begin:], 1)
+        if not apart.any():
+            continue
+        same = (signature[own, None, :] == signature[None, begin:, :]).mean(axis=2)
+        i, j = np.nonzero(apart & (same >= MIN_ESTIMATE))
+        for k in np.argsort(-same[i, j], kind="stable"):
+            a, b = begin + i[k], begin + j[k]
+            if groups[a] != groups[b] and _similar(sets[a], sets[b]):
+                groups[groups == groups[b]] = groups[a]
+                found.append((rows[a], rows[b]))
+    return found
+
+
+def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Missing links from rows sorted by band value and part; one part is held at a time."""
+
+    def flush(parts):
+        held = pa.Table.from_batches(parts)
+        signature = np.frombuffer(b"".join(held["signature"].to_pylist()), np.uint32).reshape(len(held), REGISTERS)
+        sets = [np.frombuffer(s, "<u4") for s in held["shingles"].to_pylist()]
+        found = np.array(_missing_links(held["row"].to_numpy(), held["root"].to_numpy(), signature, sets), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    group, parts = None, []
+    for batch in batches:
+        keys = np.stack([np.asarray(batch.column("value")), np.asarray(batch.column("part"))])
+        edges = [0, *(np.flatnonzero((np.diff(keys, axis=1) != 0).any(axis=0)) + 1).tolist(), len(batch)]
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                key = tuple(keys[:, a].tolist())
+                if key != group and parts:
+                    yield flush(parts)
+                    parts = []
+                group = key
+                parts.append(batch.slice(a, b - a))
+    if parts:
+        yield flush(parts)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose shingle sets have a Jaccard similarity of at least ``MIN_SIMILARITY``."""
     for batch in batches:
         keep = np.zeros(len(batch), bool)
         for i, (x, y) in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
-            x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
-            shared = len(np.intersect1d(x, y))
-            keep[i] = shared >= MIN_SIMILARITY * (len(x) + len(y) - shared)
+            keep[i] = _similar(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"))
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
@@ -233,7 +283,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     bags = worded.select("row", "shingles")
     known = pairs.join(bags.toDF("a", "x"), "a").join(bags.toDF("b", "y"), "b")
     links = known.select("a", "b", "x", "y").mapInArrow(_verify, "a bigint, b bigint")
-    roots = connected_components(links)
+    roots = saved(connected_components(links), "first-groups")
+
+    # parts of a band value whose documents are not all in one group yet
+    grouped = candidates.join(roots, candidates["row"] == roots["node"], "left").select("row", "value", "part", F.coalesce("root", "row").alias("root"))
+    open_parts = grouped.groupBy("value", "part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("value", "part")
+    apart = grouped.join(open_parts, ["value", "part"]).join(worded.select("row", "signature", "shingles"), "row")
+    missing = apart.repartition("value", "part").sortWithinPartitions("value", "part").mapInArrow(_join_groups, "a bigint, b bigint")
+    roots = connected_components(roots.toDF("a", "b").unionByName(missing))
 
     grouped_sets = sets.join(roots, sets["set"] == roots["node"], "left").select("digest", F.coalesce("root", "set").alias("root"))
     members = sketches.select("row", "id", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(grouped_sets, "digest", "left").select("row", "id", F.coalesce("root", "row").alias("root"))

@@ -85,6 +85,22 @@ def test_near_duplicates(spark, docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def edited(words: list[str], places: range, mark: str) -> list[str]:
+    return [f"{w}{mark}" if i in places else w for i, w in enumerate(words)]
+
+
+def test_similar_families_of_near_duplicates_are_one_group(spark):
+    rows = []
+    for table in range(12):
+        base = prose(400, 100 + table).split()
+        # each text has one word of its own; five more words tell the families apart
+        for first, family in ((5, base), (25, edited(base, range(20, 370, 70), "x"))):
+            rows += [" ".join(edited(family, range(k, k + 1), "y")) for k in range(first, first + 370, 37)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = {r.id: r.group_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert found == {i: i // 20 * 20 for i in range(len(rows))}
+
+
 def test_benchmark_leaks(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, prose(40, 77)), (3, "one two"), (4, None), (5, "")], "item_id bigint, text string")
     found = decontamination.find_leaks(docs, items)
