@@ -41,6 +41,8 @@ NEIGHBOURS = 4
 #: by the next band, and each part keeps a few documents of the one before.
 BLOCK = 4096
 SHARED_WITH_NEXT_BLOCK = 64
+#: Documents of one band value on each side when the groups left over are compared.
+SIDE = 1024
 
 #: Text that one task hashes at a time.
 SKETCHED_BYTES = 6 << 20
@@ -202,18 +204,23 @@ def _similar(x: np.ndarray, y: np.ndarray) -> bool:
     return shared >= MIN_SIMILARITY * (len(x) + len(y) - shared)
 
 
-def _missing_links(rows: np.ndarray, groups: np.ndarray, signature: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join different groups; no similar pair is left between groups that stay apart."""
+def _missing_links(rows: np.ndarray, groups: np.ndarray, second: np.ndarray, signature: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join different groups; no similar pair is left between groups that stay apart.
+
+    If some documents are on the second side, only pairs across the sides are compared.
+    """
     groups, found = groups.copy(), []
-    for begin in range(0, len(rows), 64):
-        own = slice(begin, begin + 64)
-        apart = np.triu(groups[own, None] != groups[None, begin:], 1)
-        if not apart.any():
-            continue
-        same = (signature[own, None, :] == signature[None, begin:, :]).mean(axis=2)
-        i, j = np.nonzero(apart & (same >= MIN_ESTIMATE))
-        for k in np.argsort(-same[i, j], kind="stable"):
-            a, b = begin + i[k], begin + j[k]
+    left, right = np.flatnonzero(~second), np.flatnonzero(second) if second.any() else np.arange(len(rows))
+    for begin in range(0, len(left), 64):
+        own = left[begin : begin + 64]
+        apart = groups[own, None] != groups[None, right]
+        if not second.any():
+            apart &= own[:, None] < right[None, :]
+        i, j = np.nonzero(apart)
+        same = np.concatenate([(signature[own[i[k : k + 65536]]] == signature[right[j[k : k + 65536]]]).mean(axis=1) for k in range(0, len(i), 65536)] or [np.zeros(0)])
+        close = np.flatnonzero(same >= MIN_ESTIMATE)
+        for k in close[np.argsort(-same[close], kind="stable")]:
+            a, b = own[i[k]], right[j[k]]
             if groups[a] != groups[b] and _similar(sets[a], sets[b]):
                 groups[groups == groups[b]] = groups[a]
                 found.append((rows[a], rows[b]))
@@ -221,18 +228,18 @@ def _missing_links(rows: np.ndarray, groups: np.ndarray, signature: np.ndarray,
 
 
 def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Missing links from rows sorted by band value and part; one part is held at a time."""
+    """Missing links from rows sorted by band value and pair of sides; one pair is held at a time."""
 
     def flush(parts):
         held = pa.Table.from_batches(parts)
         signature = np.frombuffer(b"".join(held["signature"].to_pylist()), np.uint32).reshape(len(held), REGISTERS)
         sets = [np.frombuffer(s, "<u4") for s in held["shingles"].to_pylist()]
-        found = np.array(_missing_links(held["row"].to_numpy(), held["root"].to_numpy(), signature, sets), np.int64).reshape(-1, 2)
+        found = np.array(_missing_links(held["row"].to_numpy(), held["root"].to_numpy(), held["second"].to_numpy(), signature, sets), np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
     group, parts = None, []
     for batch in batches:
-        keys = np.stack([np.asarray(batch.column("value")), np.asarray(batch.column("part"))])
+        keys = np.stack([np.asarray(batch.column(k)) for k in ("value", "x", "y")])
         edges = [0, *(np.flatnonzero((np.diff(keys, axis=1) != 0).any(axis=0)) + 1).tolist(), len(batch)]
         for a, b in zip(edges, edges[1:]):
             if a < b:
@@ -255,6 +262,28 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _facing_sides(values: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents of each band value that holds several groups, dealt so that all groups meet.
+
+    A value with few documents is one side, compared with itself. Otherwise its largest group and
+    the remaining documents are cut into sides, and each side of the remaining ones (``x``) meets
+    itself and every later side (``y``). The largest group is never compared with itself.
+    """
+    grouped = values.join(roots, values["row"] == roots["node"], "left").select("row", "value", F.coalesce("root", "row").alias("root"))
+    sizes = grouped.groupBy("value", "root").agg(F.count("*").alias("n"))
+    several = sizes.groupBy("value").agg(F.sum("n").alias("members"), F.max(F.struct("n", "root")).alias("largest")).where("members > largest.n")
+    rest = F.when(F.col("members") > SIDE, F.ceil((F.col("members") - F.col("largest.n")) / SIDE)).otherwise(1)
+    main = F.when(F.col("members") > SIDE, F.ceil(F.col("largest.n") / SIDE)).otherwise(0)
+    place = F.xxhash64("row")
+    dealt = grouped.join(several.select("value", F.col("largest.root").alias("largest"), rest.cast("int").alias("rest"), main.cast("int").alias("main")), "value")
+    side = F.when((F.col("main") > 0) & (F.col("root") == F.col("largest")), F.col("rest") + F.pmod(place, F.greatest("main", F.lit(1)))).otherwise(F.pmod(place, "rest")).cast("int")
+    before = F.transform(F.sequence(F.lit(0), F.least("side", F.col("rest") - 1)), lambda x: F.struct(x.alias("x"), F.col("side").alias("y")))
+    after = F.transform(F.sequence(F.col("side") + 1, F.col("rest") + F.col("main") - 1), lambda y: F.struct(F.col("side").alias("x"), y.alias("y")))
+    pairs = F.when((F.col("side") < F.col("rest")) & (F.col("side") + 1 < F.col("rest") + F.col("main")), F.concat(before, after)).otherwise(before)
+    met = dealt.withColumn("side", side).select("row", "root", "value", "side", F.explode(pairs).alias("pair"))
+    return met.select("row", "root", "value", "pair.x", "pair.y", (F.col("pair.x") < F.col("side")).alias("second"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.8 or more.
 
@@ -285,11 +314,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = known.select("a", "b", "x", "y").mapInArrow(_verify, "a bigint, b bigint")
     roots = saved(connected_components(links), "first-groups")
 
-    # parts of a band value whose documents are not all in one group yet
-    grouped = candidates.join(roots, candidates["row"] == roots["node"], "left").select("row", "value", "part", F.coalesce("root", "row").alias("root"))
-    open_parts = grouped.groupBy("value", "part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("value", "part")
-    apart = grouped.join(open_parts, ["value", "part"]).join(worded.select("row", "signature", "shingles"), "row")
-    missing = apart.repartition("value", "part").sortWithinPartitions("value", "part").mapInArrow(_join_groups, "a bigint, b bigint")
+    apart = _facing_sides(values.join(shared, "value").select("row", "value"), roots).join(worded.select("row", "signature", "shingles"), "row")
+    missing = apart.repartition("value", "x", "y").sortWithinPartitions("value", "x", "y").mapInArrow(_join_groups, "a bigint, b bigint")
     roots = connected_components(roots.toDF("a", "b").unionByName(missing))
 
     grouped_sets = sets.join(roots, sets["set"] == roots["node"], "left").select("digest", F.coalesce("root", "set").alias("root"))

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,20 @@ def test_similar_families_of_near_duplicates_are_one_group(spark):
     assert found == {i: i // 20 * 20 for i in range(len(rows))}
 
 
+def test_all_groups_of_a_crowded_band_value_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SIDE", 4)
+    # value 1: a group of 10 and 9 single documents; value 2: one group only; value 3: few documents
+    values = [(r, 1) for r in range(19)] + [(r, 2) for r in range(10)] + [(r, 3) for r in (0, 1, 17)]
+    roots = spark.createDataFrame([(r, 0) for r in range(10)], "node bigint, root bigint")
+    sides = {}
+    for r in near_duplicates._facing_sides(spark.createDataFrame(values, "row bigint, value bigint"), roots).collect():
+        sides.setdefault((r.value, r.x, r.y), ([], []))[r.second].append(r.row)
+    met = [(value, *sorted(pair)) for (value, x, y), (a, b) in sides.items() for pair in (product(a, b) if x < y else combinations(a, 2))]
+    singles = {(1, a, b) for a, b in combinations(range(19), 2) if b > 9}
+    assert len(met) == len(set(met)) and set(met) == singles | {(3, 0, 1), (3, 0, 17), (3, 1, 17)}
+    assert max(len(a) + len(b) for a, b in sides.values()) < 19
+
+
 def test_benchmark_leaks(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, prose(40, 77)), (3, "one two"), (4, None), (5, "")], "item_id bigint, text string")
     found = decontamination.find_leaks(docs, items)
