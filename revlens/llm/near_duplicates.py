@@ -1,9 +1,9 @@
 """Near-duplicate detection with ProbMinHash signatures.
 
-A document is a bag of five-word shingles, weighted by how often each occurs. Every shingle
-sends out random arrivals at a rate equal to its weight, spread over the signature's registers;
-each register keeps the earliest. Two documents agree in a register with the probability
-Jaccard similarity of their bags. A shingle is dropped as soon as its next arrival is later
+A document is the set of its five-word shingles; how often one occurs does not matter. Every
+shingle sends out random arrivals at the same rate, spread over the signature's registers; each
+register keeps the earliest. Two documents agree in a register with a probability equal to the
+Jaccard similarity of their sets. A shingle is dropped as soon as its next arrival is later
 than what all registers hold, so the work per document hardly depends on its length.
 
 Signatures are cut into bands. Documents that agree in a whole band are compared by signature,
@@ -51,8 +51,8 @@ GOLDEN = 0x9E3779B97F4A7C15
 VALUE_BITS = 44
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts: owning text, hash and number of occurrences, sorted.
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of all texts: owning text and hash, sorted.
 
     Words are compared without case, punctuation and symbols. A text of one to four words is a
     shingle of its own; a text without words has none.
@@ -83,28 +83,26 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # one integer per shingle, owner first, so that a single sort brings repeats together
     keys = np.concatenate([(o.astype(np.uint64) << np.uint64(VALUE_BITS)) | (h >> np.uint64(64 - VALUE_BITS)) for o, h in found])
     keys.sort()
-    first = np.flatnonzero(np.diff(keys, prepend=np.uint64(2**64 - 1)) != 0) if len(keys) else np.zeros(0, np.int64)
-    counts = np.diff(first, append=len(keys))
-    keys = keys[first]
-    return (keys >> np.uint64(VALUE_BITS)).astype(np.int64), keys & np.uint64(2**VALUE_BITS - 1), counts
+    keys = keys[np.diff(keys, prepend=np.uint64(2**64 - 1)) != 0]
+    return (keys >> np.uint64(VALUE_BITS)).astype(np.int64), keys & np.uint64(2**VALUE_BITS - 1)
 
 
-def signatures(owner: np.ndarray, values: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+def signatures(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """ProbMinHash signatures of ``n`` documents: per register the shingle with the first arrival."""
     times = np.full(n * REGISTERS, np.inf)
     winners = np.zeros(n * REGISTERS, dtype=np.uint32)
-    total = np.bincount(owner, weights, n)
+    total = np.bincount(owner, minlength=n)
     # by this time all registers are filled with probability 0.997; otherwise it is doubled
     horizon = np.divide((np.log(REGISTERS) + 6) * REGISTERS, total, out=np.zeros(n), where=total > 0)
     pending = total > 0
     while pending.any():
         own = pending[owner]
-        doc, value, rate = owner[own], values[own], weights[own].astype(float)
+        doc, value = owner[own], values[own]
         clock, state, limit, level = np.zeros(len(doc)), mix64(value + np.uint64(GOLDEN)), horizon.copy(), 0
         while len(doc):
-            clock = clock - np.log(((state >> np.uint64(12)).astype(float) + 0.5) * 2.0**-52) / rate
+            clock = clock - np.log(((state >> np.uint64(12)).astype(float) + 0.5) * 2.0**-52)
             alive = clock <= limit[doc]
-            doc, value, rate, clock, state = doc[alive], value[alive], rate[alive], clock[alive], state[alive]
+            doc, value, clock, state = doc[alive], value[alive], clock[alive], state[alive]
             register = ((state & np.uint64(4095)) * np.uint64(REGISTERS) >> np.uint64(12)).astype(np.int64)
             slot = doc * REGISTERS + register
             np.minimum.at(times, slot, clock)
@@ -131,8 +129,8 @@ def band_values(signature: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for batch in batches for p in slices(batch, "text", SKETCHED_BYTES)):
         n = len(part)
-        owner, values, counts = shingles(part.column("text"))
-        signature = signatures(owner, values, counts, n)
+        owner, values = shingles(part.column("text"))
+        signature = signatures(owner, values, n)
         edges = np.searchsorted(owner, np.arange(n + 1))
         size = np.diff(edges)
         some = size > 0

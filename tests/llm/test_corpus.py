@@ -102,6 +102,15 @@ def test_similar_families_of_near_duplicates_are_one_group(spark):
     assert found == {i: i // 20 * 20 for i in range(len(rows))}
 
 
+def test_repeating_a_line_does_not_hide_near_duplicates(spark):
+    rows = []
+    for table in range(10):
+        words = prose(300, 300 + table).split()
+        rows += [" ".join(words), " ".join([*words[:100], *words[90:100] * 60, *words[100:200], "changed", *words[201:]])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")).collect()
+    assert {r.id: r.group_id for r in found} == {i: i // 2 * 2 for i in range(len(rows))}
+
+
 def test_all_groups_of_a_crowded_band_value_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SIDE", 4)
     # value 1: a group of 10 and 9 single documents; value 2: one group only; value 3: few documents
