@@ -5,8 +5,8 @@ whole corpus are found by sending every slice's words to buckets by hash and the
 the slices, so no task ever holds the whole vocabulary. Frequent words are symbols of the
 network; all others share a few symbols by their ending and are told apart by their frequency.
 
-The network is trained in rounds. In each, every slice trains a copy on a window of each of
-its training documents, and the copies are averaged.
+The network is trained in rounds. In each, every slice trains a copy on all of its training
+documents, from their first word to their last, and the copies are averaged.
 """
 
 from __future__ import annotations

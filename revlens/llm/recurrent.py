@@ -92,11 +92,11 @@ class Network:
             scores[rows] += choose(rows, v["to_symbol"][span], v["symbol_bias"][span], targets[rows] - span.start, ("to_symbol", "symbol_bias"), span)
         return scores if gradient is None else pull
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, mask: np.ndarray) -> dict:
-        """Gradient of the mean loss over one window, cut off at the window's start."""
+    def gradients(self, inputs: np.ndarray, targets: np.ndarray, mask: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
+        """Gradient of the mean loss over one window, cut off at the window's start, and the last state."""
         grown, trace = {k: np.zeros_like(v) for k, v in self.values.items()}, []
-        states = self.run(inputs, np.zeros((inputs.shape[1], HIDDEN), np.float32), trace)
-        pull = np.zeros_like(states)
+        states = self.run(inputs, state, trace)
+        pull, driven = np.zeros_like(states), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
         pull[mask] = self.predict(states[mask], targets[mask], grown)
         u, back = self.values["state"], np.zeros(states.shape[1:], np.float32)
         for t in range(len(inputs) - 1, -1, -1):
@@ -106,9 +106,12 @@ class Network:
             d_z, d_r = back * (before - new) * z * (1 - z), d_new * q * r * (1 - r)
             through = np.concatenate([d_z, d_r, d_new * r], axis=1)
             grown["state"] += before.T @ through
-            np.add.at(grown["inputs"], inputs[t], np.concatenate([d_z, d_r, d_new], axis=1))
+            driven[t] = np.concatenate([d_z, d_r, d_new], axis=1)
             back = back * z + through @ u.T
-        return {k: g / max(1, mask.sum()) for k, g in grown.items()}
+        order = np.argsort(inputs, axis=None, kind="stable")
+        symbols, first = np.unique(inputs.ravel()[order], return_index=True)
+        grown["inputs"][symbols] = np.add.reduceat(driven.reshape(-1, 3 * HIDDEN)[order], first)
+        return {k: g / max(1, mask.sum()) for k, g in grown.items()}, states[-1]
 
 
 class Adam:
@@ -130,19 +133,33 @@ class Adam:
 
 
 def train(network: Network, texts: list[np.ndarray], seed: int, batch: int = 64) -> int:
-    """Truncated backpropagation over one window of each text, drawn anew per seed; returns the symbols seen."""
-    rng, optimiser, seen = np.random.default_rng(seed), Adam(network), 0
-    order = rng.permutation(len(texts))
-    for k in range(0, len(order), batch):
-        own = [texts[i] for i in order[k : k + batch]]
-        inputs, targets, mask = (np.zeros((WINDOW, len(own)), d) for d in (np.int64, np.int64, bool))
-        for j, text in enumerate(own):
-            start = int(rng.integers(0, max(1, len(text) - WINDOW + 1)))
+    """Truncated backpropagation over all windows of all texts; returns the symbols seen.
+
+    ``batch`` texts run side by side, each handing its state from window to window. When one
+    ends, the next takes its place, in an order drawn from ``seed``.
+    """
+    optimiser, seen = Adam(network), 0
+    waiting = np.random.default_rng(seed).permutation(len(texts)).tolist()
+    running = [(texts[waiting.pop()], 0) for _ in range(min(batch, len(waiting)))]
+    state = np.zeros((len(running), HIDDEN), np.float32)
+    while running:
+        inputs, targets, mask = (np.zeros((WINDOW, len(running)), d) for d in (np.int64, np.int64, bool))
+        for j, (text, start) in enumerate(running):
             part = text[start : start + WINDOW]
             inputs[1 : len(part), j], targets[: len(part), j], mask[: len(part), j] = part[:-1], part, True
             inputs[0, j] = text[start - 1] if start else 0
-        optimiser.update(network.gradients(inputs, targets, mask))
+        gradients, last = network.gradients(inputs, targets, mask, state)
+        optimiser.update(gradients)
         seen += int(mask.sum())
+        following, states = [], []
+        for (text, start), reached in zip(running, last):
+            if start + WINDOW < len(text):
+                following.append((text, start + WINDOW))
+                states.append(reached)
+            elif waiting:
+                following.append((texts[waiting.pop()], 0))
+                states.append(np.zeros(HIDDEN, np.float32))
+        running, state = following, np.array(states)
     return seen
 
 

@@ -8,10 +8,11 @@ import zlib
 from collections import Counter
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, exact_duplicates, language, language_model, licenses, mixing, near_duplicates, quality, repeated_passages, token_files
+from revlens.llm import decontamination, exact_duplicates, language, language_model, licenses, mixing, near_duplicates, quality, recurrent, repeated_passages, token_files
 from revlens.llm.storage import new_folder
 
 RANDOM = random.Random(5)
@@ -208,6 +209,16 @@ def test_language_model_learns_order(spark, docs, empty):
     assert language_model.score_likelihood(empty, F.lit(True)).count() == 0
 
 
+def test_training_reads_whole_texts_and_carries_the_state(monkeypatch):
+    texts, network, windows = [np.arange(n) % 7 for n in (1, 32, 33, 300)], recurrent.Network(7), []
+    gradients = network.gradients
+    monkeypatch.setattr(network, "gradients", lambda *window: windows.append(window) or gradients(*window))
+    monkeypatch.setattr(recurrent.Adam, "update", lambda *_: None)
+    assert recurrent.train(network, texts, seed=1) == 366
+    before = np.concatenate([[0], texts[3][:287]])[:, None]
+    assert np.allclose(windows[-1][3], network.run(before, np.zeros((1, recurrent.HIDDEN), np.float32))[-1], atol=1e-5)
+
+
 def test_languages(spark):
     sentence = {"en": "the cat and the dog with this house of the", "de": "der hund und die katze mit dem haus von der"}
     known = spark.createDataFrame([(i, sentence[x], x) for i in range(20) for x in sentence] + [(99, None, None)], "doc_id int, text string, lang string")
