@@ -52,7 +52,7 @@ def _numbered(leaves: DataFrame, block: int) -> DataFrame:
     before = "sum(n) OVER (PARTITION BY tree ORDER BY part) - n - first AS shift"
     parts = parts.selectExpr("tree", "part", before, "sum(n) OVER (PARTITION BY tree) AS size")
     placed = dealt.join(parts, ["tree", "part"]).withColumn("place", F.col("at") + F.col("shift"))
-    return placed.select("tree", F.floor(F.col("place") / block).alias("block"), "place", "size", "digest", "row")
+    return placed.select("tree", F.expr(f"place div {block}").alias("block"), "place", "size", "digest", "row")
 
 
 def _levels(digests: list[str], fanout: int, whole: bool, block: int) -> list[list[str]]:
