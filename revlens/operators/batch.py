@@ -95,3 +95,10 @@ def add_to_rating(batch: pd.DataFrame, a: float = 1, b: float = 0) -> pd.DataFra
 def add_one(values: pd.Series) -> pd.Series:
     """Example column function: each value plus one."""
     return values + 1
+
+
+def first_quoted(text: str) -> str | None:
+    """Example value function: what stands between the first quote character and its next occurrence."""
+    start = min((at for at in map(text.find, "'\"") if at >= 0), default=-1)
+    end = text.find(text[start], start + 1) if start >= 0 else -1
+    return text[start + 1 : end] if end >= 0 else None

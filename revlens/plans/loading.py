@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import reviews as review_ops, upsert
+from revlens.operators import batch, history, reviews as review_ops, upsert
 from revlens.session import run_dir
-from revlens.sources import catalog_export, review_csv, sinks, tables
+from revlens.sources import catalog_export, csv_files, review_csv, sinks, tables
 from revlens.sources.catalog_export import DECODED_COLUMNS
 
 
@@ -116,3 +116,33 @@ def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
     return upsert_catalog_job(
         tables.products(spark, root), tables.catalog_updates(spark, root), run_dir(spark, "upsert_catalog")
     )
+
+
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of equal catalogue entries per product, written as a history table."""
+    decoded = catalog_export.decode_export(tables.catalog_updates(spark, root))
+    return sinks.write_table(history.catalog_history(decoded), run_dir(spark, "catalog_history"))
+
+
+def export_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the typed catalogue as CSV files and return what a scan of them reads."""
+    products, output = tables.products(spark, root), run_dir(spark, "export_catalog_csv")
+    csv_files.write_csv(products, output)
+    return csv_files.read_csv(spark, output, products.schema)
+
+
+EXPORT_CATALOG_CSV_SQL = "SELECT * FROM products"
+
+
+def export_super_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each export row's category text with the first name quoted in it."""
+    updates = tables.catalog_updates(spark, root).select("asin", "exported_at", "categories")
+    return batch.apply_per_value(updates, "categories", batch.first_quoted, "string", "super_category")
+
+
+EXPORT_SUPER_CATEGORIES_SQL = r"""
+WITH opened AS (SELECT *, regexp_extract(categories, '[''"]') AS quote FROM catalog_updates),
+rest AS (SELECT *, substr(categories, strpos(categories, quote) + 1) AS rest FROM opened)
+SELECT asin, exported_at, categories,
+  CASE WHEN quote <> '' AND strpos(rest, quote) > 0 THEN substr(rest, 1, strpos(rest, quote) - 1) END AS super_category
+FROM rest"""
