@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.learn import categories, trees, words
+from revlens.learn import categories, review_model, trees, words
+from revlens.session import run_dir
 from revlens.sources import tables
 
 
@@ -132,3 +133,8 @@ def rating_model(spark: SparkSession, root: str) -> DataFrame:
 def tree_depth_search(spark: SparkSession, root: str) -> DataFrame:
     """Validation error per tree depth, the chosen depth and its test error."""
     return trees.tree_depth_search(tables.rating_examples(spark, root))
+
+
+def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Test error of a rating tree built from raw reviews and the catalogue."""
+    return review_model.review_rating_model(tables.reviews(spark, root), tables.products(spark, root), run_dir(spark, "review_rating_model"))
