@@ -46,6 +46,11 @@ def _sketch_aggregates(value: str, probs: list[float], accuracy: int) -> list[Co
     ]
 
 
+def _computed(stats: DataFrame) -> DataFrame:
+    """The few rows of ``stats`` as a local table, so that its two uses cost one pass over the values."""
+    return stats.sparkSession.createDataFrame(stats.collect(), stats.schema)
+
+
 def _windows(stat, probs: list[float], accuracy: int) -> list[tuple[Column, Column]]:
     """(lo, hi) value window per quantile; the whole range for groups small enough to rank whole."""
     small = stat("_n") <= SMALL_GROUP_FACTOR * accuracy
@@ -127,13 +132,13 @@ def exact_quantiles(
 
     Quantile q is the value at position q * (n - 1) of the ascending non-null
     values (0-based), interpolating linearly between neighbours.
-    ``values`` must hold no null in ``value``; the number of keys must be small
-    (their statistics are broadcast), since each key carries one sketch. With
+    ``values`` must hold no null in ``value``; the number of keys must be small, since
+    their statistics, one row per key, are computed at once and broadcast. With
     ``with_moments`` the sketch pass also yields count, mean, sample std, min and
     max per key, returned as (quantiles, moments), sharing that one pass.
     """
     probs = [float(p) for p in probs]
-    stats = values.groupBy(key).agg(*_sketch_aggregates(value, probs, accuracy))
+    stats = _computed(values.groupBy(key).agg(*_sketch_aggregates(value, probs, accuracy)))
     bounds = stats.select(key, "_n", *[
         c for i, (lo, hi) in enumerate(_windows(F.col, probs, accuracy))
         for c in (lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"))
@@ -152,11 +157,11 @@ def exact_quantiles_global(
 ) -> tuple[DataFrame, DataFrame]:
     """Exact quantiles of one whole column: ((quantile_index, quantile), one-row moments).
 
-    The one-row statistics reach the ranking pass as a scalar subquery, so no
-    join is needed. The moments row has count 0 and nulls when there are no values.
+    The one-row statistics are computed at once and reach the ranking pass as a scalar
+    subquery, so no join is needed. The moments row has count 0 and nulls when there are no values.
     """
     probs = [float(p) for p in probs]
-    stats = values.agg(*_sketch_aggregates(value, probs, accuracy))
+    stats = _computed(values.agg(*_sketch_aggregates(value, probs, accuracy)))
     packed = stats.select(F.struct(*stats.columns)).scalar()
 
     def stat(name: str) -> Column:
@@ -281,13 +286,15 @@ def missing_percent(df: DataFrame, table_name: str, nan_is_missing: bool = True)
     )
 
 
-def grouped_pearson(groups: DataFrame, n: str, mean_x: str, m2_x: str, y: str) -> DataFrame:
+def grouped_pearson(groups: DataFrame, n: str, mean_x: str, m2_x: str, y: str, range_x: tuple[str, str] | None = None) -> DataFrame:
     """Pearson correlation of (x, y) pairs given per-group summaries, where y is constant per group.
 
     Each group holds ``n`` pairs with x-mean ``mean_x``, x sum of squared deviations
     ``m2_x`` and a single y. Combining group moments (Chan et al.) is numerically
     stable and lets the caller aggregate before joining, so hot groups never skew a
-    join. Returns one row: pairs, correlation (null when undefined).
+    join. ``range_x`` names each group's smallest and largest x; with it, a constant x is told by
+    its values, which rounding in means cannot blur. Returns one row: pairs, correlation (null
+    when undefined).
     """
     totals = groups.agg(
         F.sum(n).alias("_N"),
@@ -299,13 +306,14 @@ def grouped_pearson(groups: DataFrame, n: str, mean_x: str, m2_x: str, y: str) -
     my = means.getField("_my")
     dx = F.col(mean_x) - mx
     dy = F.col(y) - my
+    varies = F.min(range_x[0]) < F.max(range_x[1]) if range_x else (F.max(m2_x) > 0) | (F.min(mean_x) < F.max(mean_x))
     sums = groups.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("pairs"),
         F.sum(F.col(n) * dx * dy).alias("_cxy"),
         F.sum(F.col(m2_x) + F.col(n) * dx * dx).alias("_vx"),
         F.sum(F.col(n) * dy * dy).alias("_vy"),
         # rounding can leave a constant side with a tiny spread, so compare the values themselves
-        ((F.max(m2_x) > 0) | (F.min(mean_x) < F.max(mean_x))).alias("_x_varies"),
+        varies.alias("_x_varies"),
         (F.min(y) < F.max(y)).alias("_y_varies"),
     )
     corr = F.when(

@@ -22,7 +22,7 @@ def missing_value_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def reviews_per_asin(reviews: DataFrame) -> DataFrame:
-    """Per reviewed product: rows, rated rows, rating mean and squared deviations.
+    """Per reviewed product: rows, rated rows, rating mean, squared deviations and range.
 
     One partial-then-final aggregation that serves both the rating-price
     correlation and the orphan check, so the audit shuffles reviews once.
@@ -37,6 +37,8 @@ def reviews_per_asin(reviews: DataFrame) -> DataFrame:
             F.count("x").alias("n"),
             F.avg("x").alias("mx"),
             (F.var_pop("x") * F.count("x")).alias("m2x"),
+            F.min("x").alias("lowest"),
+            F.max("x").alias("highest"),
         )
     )
 
@@ -45,7 +47,7 @@ def correlation_from_groups(per_asin: DataFrame, products: DataFrame) -> DataFra
     """Rating-price correlation from per-product review moments."""
     prices = products.select("asin", fields.nan_to_null("price").alias("y")).where(F.col("y").isNotNull())
     rated = per_asin.where(F.col("n") > 0).join(prices, "asin")
-    corr = stats.grouped_pearson(rated, "n", "mx", "m2x", "y")
+    corr = stats.grouped_pearson(rated, "n", "mx", "m2x", "y", ("lowest", "highest"))
     return corr.select(
         "pairs",
         "correlation",

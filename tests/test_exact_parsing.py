@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from revlens.functions import fields, stats
+from revlens.operators import audit
 from revlens.sources import catalog_export, review_csv
 
 
@@ -32,3 +33,10 @@ def test_csv_numbers_and_line_ends(spark):
 def test_correlation_with_a_constant_side(spark):
     groups = spark.createDataFrame([(k, float(k), 1.0, 12.99) for k in (1, 3, 7, 11)], "n bigint, mean double, m2 double, price double")
     assert stats.grouped_pearson(groups, "n", "mean", "m2", "price").first().correlation is None
+
+
+def test_correlation_where_all_ratings_are_equal(spark):
+    # means of 3.3 differ in their last bits between products with different numbers of reviews
+    reviews = spark.createDataFrame([(f"p{k}", 3.3) for k in range(1, 9) for _ in range(k * k)], "asin string, overall double")
+    products = spark.createDataFrame([(f"p{k}", float(k)) for k in range(1, 9)], "asin string, price double")
+    assert tuple(audit.rating_price_correlation(reviews, products).first()) == (204, None, None)
