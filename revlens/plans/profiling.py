@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import batch, reviews as ops
+from revlens.operators import batch, period_quantiles, reviews as ops
 from revlens.plans.sql_parts import PARSED_REVIEWS, PROFILES, describe_sql
+from revlens.session import run_dir
 from revlens.sources import tables
 
 _MEASURES = list(ops.PROFILE_MEASURES)
@@ -228,3 +229,9 @@ def reviews_with_new_column(spark: SparkSession, root: str) -> DataFrame:
 
 
 REVIEWS_WITH_NEW_COLUMN_SQL = "SELECT *, overall + 1 AS new_col FROM reviews"
+
+
+def price_quantiles_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of ratings and reviewed products' prices per arrival month, year and overall."""
+    months = period_quantiles.add_months(tables.reviews(spark, root), tables.products(spark, root), run_dir(spark, "price_quantiles_over_time"))
+    return period_quantiles.period_quantiles(months)

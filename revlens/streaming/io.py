@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,8 @@ def batch_log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+def newest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the newest batch in a log of ``batch_log_writer``."""
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max_by(F.struct(*value_cols, F.col("batch_id")), F.col("batch_id"))
     latest = log.groupBy(*keys).agg(newest.alias("_v"))
@@ -84,7 +86,7 @@ def compact_log(spark: SparkSession, log_path: str, current_root: str, keys: Seq
     newest_batch = fresh.agg(F.max("batch_id")).first()[0]
     if previous is not None:
         fresh = fresh.unionByName(previous.select(*fresh.columns))
-    merged = _newest(fresh, keys)
+    merged = newest_rows(fresh, keys)
     merged.write.mode("overwrite").parquet(f"{current_root}/upto={newest_batch}")
     spark.createDataFrame([(int(newest_batch),)], "upto bigint").write.mode("overwrite").parquet(
         f"{current_root}/_marker"
@@ -123,3 +125,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def output_for(sources: Sequence[DataFrame], base: str) -> str:
+    """The folder under ``base`` where a stream over these tables goes on, or a new one.
+
+    New files are only added to what was read before. If a file already read was replaced or removed, its
+    old rows cannot be taken back, so the stream starts again in a new folder.
+    """
+    spark, columns = sources[0].sparkSession, ("file_path", "file_size", "file_modification_time")
+    present = reduce(DataFrame.union, [table.select(*(f"_metadata.{c}" for c in columns)) for table in sources]).distinct()
+    seen = read_or_empty(spark, f"{base}/files", "run int, file_path string, file_size bigint, file_modification_time timestamp")
+    run = seen.agg(F.max("run")).first()[0] or 0
+    read = seen.where(F.col("run") == run).drop("run")
+    if read.join(present, list(columns), "left_anti").head(1):
+        run, read = run + 1, read.limit(0)
+    added = present.join(read, list(columns), "left_anti").select(F.lit(run).alias("run"), *columns)
+    if added.head(1):
+        added.write.mode("append").parquet(f"{base}/files")
+    return f"{base}/run-{run}"
