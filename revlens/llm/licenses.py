@@ -4,7 +4,8 @@ Every run of k words of a document is joined by hash to the positions where the
 stands in a licence template. A match votes for the diagonal "document position minus template
 position". A passage copied from a template collects all its votes on one diagonal; words put
 in or left out shift it to a neighbouring one, so nearby diagonals are merged before a span is
-judged by the share of its template that it covers.
+judged by the share of its template that it covers. Where notices of several licences match the
+same words, the one covered best counts.
 """
 
 from __future__ import annotations
@@ -105,7 +106,15 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .withColumn("coverage", F.least(F.lit(1.0), F.try_divide("votes", "n_grams")))
     )
     base = (F.col("k") == PHRASE_GRAM) & (F.col("votes") == F.col("n_grams"))
-    found = base | ((F.col("k") == NOTICE_GRAM) & (F.col("coverage") >= MIN_COVERAGE))
+    # notices share sentences, so of those that overlap only the best match is the licence meant
+    quoted = (F.col("k") == NOTICE_GRAM) & (F.col("coverage") >= MIN_COVERAGE)
+    spans = spans.withColumn("quoted", quoted)
+    by_place = Window.partitionBy("row", "quoted").orderBy("first_word", "template", "passage")
+    reached = F.max(F.col("first_word") + F.col("n_grams") + (NOTICE_GRAM - 1)).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("apart", F.coalesce(F.col("first_word") >= reached, F.lit(True)).cast("int")).withColumn("quote", F.sum("apart").over(by_place))
+    best = F.max("coverage").over(Window.partitionBy("row", "quoted", "quote"))
+    spans = spans.withColumn("quoted", F.col("quoted") & (F.col("coverage") == best))
+    found = base | F.col("quoted")
     joined = lambda condition: F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("label")))), ",")
     return spans.groupBy("row", "id", "n_words").agg(
         F.count_if(base).alias("n_base"),

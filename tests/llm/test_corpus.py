@@ -150,6 +150,17 @@ def test_shifted_notice_is_found(spark):
     assert found.labels == "mit" and found.n_base == 0 and found.score < 1
 
 
+def test_each_notice_names_its_own_licence(spark):
+    rows = [(i, f"{prose(9, i)} {notice} {prose(9, i + 1)}") for i, notice in enumerate(licenses.NOTICES)]
+    rows.append((99, " ".join([*licenses.NOTICES, *licenses.NOTICES])))
+    found = {r.id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for i, label in enumerate(licenses.NOTICES.values()):
+        base = set(filter(None, found[i].base_labels.split(",")))
+        assert set(found[i].labels.split(",")) == {label} | base, rows[i]
+        assert found[i].score == 1
+    assert set(found[99].labels.split(",")) == set(licenses.NOTICES.values())
+
+
 def test_mixing(spark, empty):
     rows = [(i, prose(5 + i % 90, i), ["a", "b", "c", None][min(3, i % 9)]) for i in range(600)] + [(1000, None, "z")]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
