@@ -1,10 +1,11 @@
 """Finding benchmark items inside training documents.
 
-A document window is compared with an item when the two share a run of five words, which any
-window with a similarity of 0.8 must do. Each such window, cut to the item's length, gets a
-64-bit SimHash. Fingerprints within the radius agree in at least one of radius + 1 blocks of
-bits, so an equality join on blocks finds all of them; the exact similarity of the weighted
-shingles then decides.
+A window as long as the item that reaches the similarity consists mostly of the item's own
+five-word shingles, and moving it on to the first of them loses none. So the windows to look at
+are those that begin with a shingle of the item and hold enough others, and the last one of a
+text. Each gets a 64-bit SimHash. Fingerprints within the radius agree in at least one of
+radius + 1 blocks of bits, so an equality join on blocks finds all of them; the exact similarity
+of the weighted shingles then decides.
 """
 
 from __future__ import annotations
@@ -77,9 +78,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     table may be empty.
     """
     items = saved(benchmark_items(benchmark, item_id_column, item_text_column), "benchmark-items")
-    places = items.select(
-        "item_id", "item_length", "item_grams", "item_print", F.posexplode("item_grams").alias("at", "gram"),
-    ).withColumn("before", F.when(F.col("at") > 0, F.get("item_grams", F.col("at") - 1)))
     passes = -(-max(1, items.agg(F.sum(F.size("item_grams"))).first()[0] or 0) // SHINGLES_PER_PASS)
 
     worded = docs.select(F.col(id_column).alias("id"), word_array(F.col(text_column)).alias("words"))
@@ -88,12 +86,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     exploded = shingled.select("id", "grams", F.posexplode_outer("grams").alias("place", "gram"))
 
     def seeds(k: int) -> DataFrame:
-        part = places.where(F.pmod("gram", F.lit(passes)) == k).select("item_id", F.size("item_grams").alias("n"), "at", "before", "gram")
-        hits = exploded.join(F.broadcast(part), "gram")
-        # within a copied run only its first shingle opens a window
-        opens = F.col("before").isNull() | (F.col("place") == 0) | (F.get("grams", F.col("place") - 1) != F.col("before"))
-        start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
-        return hits.where(opens).select("id", "item_id", start.alias("start"), F.slice("grams", start + 1, F.col("n")).alias("window"))
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
+        openings = part.select(F.col("item_id").alias("opened"), F.explode(F.array_distinct("item_grams")).alias("gram"))
+        hits = exploded.join(F.broadcast(openings), "gram").join(F.broadcast(part.select("item_id", "item_grams")), F.col("opened") == F.col("item_id"))
+        n, of_item = F.size("item_grams"), lambda gram: F.array_contains("item_grams", gram)
+        last = F.greatest(F.size("grams") - n, F.lit(0))
+        # the last window stands for all later places; one place of each run of them is enough
+        opens = (F.col("place") <= last) | ~of_item(F.get("grams", F.col("place") - 1)) | (F.col("place") == last + 1)
+        start = F.least("place", last)
+        found = hits.where(opens).select("id", "item_id", "item_grams", start.alias("start"), F.slice("grams", start + 1, n).alias("window"))
+        # shared / (window + item - shared) reaches the minimum only from this share of both on
+        enough = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.size("window") + F.size("item_grams"))
+        return found.where(F.size(F.filter("window", of_item)) >= enough - 1e-6).select("id", "item_id", "start", "window")
 
     # few windows are left, so they are kept apart from the pass over all texts
     windows = saved(reduce(DataFrame.unionByName, (seeds(k) for k in range(passes))), "benchmark-windows")

@@ -27,6 +27,8 @@ from revlens.llm.words import slices, split_words
 from revlens.llm.words import rows as rows_of
 
 SLICE_BYTES = 2 << 20
+#: Slices that one task scores, on average.
+SLICES_PER_TASK = 8
 FREQUENT_WORDS = 480
 ROUNDS = 3
 SMOOTHING = 0.1
@@ -170,12 +172,15 @@ def train_network(encoded: DataFrame, counts: Counts, rounds: int = ROUNDS) -> N
     network.start_from(counts.by_symbol())
 
     def learn(flat: np.ndarray, number: int):
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen = Network(network.size).unpack(flat), 0
+        def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for row in rows_of(batches):
                 symbols, starts, _ = _symbols(row, counts)
-                texts = [symbols[a:b] for a, b, use in zip(starts[:-1], starts[1:], row["learn"]) if use]
-                seen += train(own, texts, seed=number * 1_000_003 + row["slice"] % 1_000_003)
+                order = np.random.default_rng([number, row["slice"]]).permutation(np.flatnonzero(row["learn"]))
+                yield from (symbols[starts[i] : starts[i + 1]] for i in order)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = Network(network.size).unpack(flat)
+            seen = train(own, texts(batches))
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([(own.pack() * seen).astype("<f8").tobytes()], pa.binary())], names=["seen", "weights"])
 
@@ -246,5 +251,6 @@ def score_likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     arrow_id, buckets = to_arrow_type(docs.schema[id_column].dataType), _buckets(encoded)
     texts_last = encoded.select("slice", F.lit(-1).cast("bigint").alias("bucket"), F.lit(None).cast("binary").alias("totals"), "ids", "learn", "words", "endings", "starts", "codes")
     together = totals.where("slice >= 0").select("slice", "bucket", "totals").unionByName(texts_last, allowMissingColumns=True)
-    ordered = together.repartition("slice").sortWithinPartitions("slice", F.desc("bucket"))
+    # a fixed number of slices a task, so that tasks stay as small when the corpus grows
+    ordered = together.repartition(1 + encoded.count() // SLICES_PER_TASK, "slice").sortWithinPartitions("slice", F.desc("bucket"))
     return ordered.mapInArrow(score, f"id {id_type}, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

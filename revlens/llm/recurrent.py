@@ -6,6 +6,9 @@ a prediction touches about two square roots of the vocabulary instead of all of
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import islice
+
 import numpy as np
 
 HIDDEN = 16
@@ -43,74 +46,97 @@ class Network:
             at += v.size
         return self
 
-    def run(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States after each input; ``inputs`` is (steps, texts)."""
-        u, driven = self.values["state"], self.values["inputs"][inputs]
-        out = np.empty((*inputs.shape, HIDDEN), np.float32)
-        for t, x in enumerate(driven):
-            q = state @ u
-            gates = x[:, : 2 * HIDDEN] + q[:, : 2 * HIDDEN]
-            np.exp(np.negative(gates, out=gates), out=gates)
-            gates += 1
-            np.reciprocal(gates, out=gates)
-            z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = r * q[:, 2 * HIDDEN :]
-            new += x[:, 2 * HIDDEN :]
+    def run(self, inputs: np.ndarray, state: np.ndarray, trace: dict | None = None) -> np.ndarray:
+        """States after each input; ``inputs`` is (steps, texts). ``trace`` receives gates and candidates.
+
+        Within a step every row belongs to one hidden unit, so that each gate is one block of memory.
+        """
+        # gates are 1 / (1 + exp(-x)), so their share of the sums is kept negative
+        sign = np.repeat(np.array([-1, 1], np.float32), [2 * HIDDEN, HIDDEN])
+        u, table = np.ascontiguousarray((self.values["state"] * sign).T), self.values["inputs"] * sign
+        kept = len(inputs) if trace is not None else 1
+        gates, news, recalled = (np.empty((kept, n * HIDDEN, inputs.shape[1]), np.float32) for n in (2, 1, 3))
+        if trace is not None:
+            trace.update(gates=gates, news=news, recalled=recalled[:, 2 * HIDDEN :])
+        out, state = np.empty((len(inputs), HIDDEN, inputs.shape[1]), np.float32), np.ascontiguousarray(state.T)
+        for t, symbols in enumerate(inputs):
+            x, gate, new, q = np.ascontiguousarray(table[symbols].T), gates[t % kept], news[t % kept], recalled[t % kept]
+            np.matmul(u, state, out=q)
+            np.add(x[: 2 * HIDDEN], q[: 2 * HIDDEN], out=gate)
+            np.exp(gate, out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            np.multiply(gate[HIDDEN:], q[2 * HIDDEN :], out=new)
+            new += x[2 * HIDDEN :]
             np.tanh(new, out=new)
-            if trace is not None:
-                trace.append((state, z, r, new, q[:, 2 * HIDDEN :]))
-            state = np.add(new, z * (state - new), out=out[t])
-        return out
+            following = np.subtract(state, new, out=out[t])
+            following *= gate[:HIDDEN]
+            following += new
+            state = following
+        return out.transpose(0, 2, 1)
 
     def predict(self, states: np.ndarray, targets: np.ndarray, gradient: dict | None = None) -> np.ndarray:
         """Natural log probability of each target; with ``gradient``, also the states' gradient."""
-        v, own = self.values, targets // self.width
-        pull = np.zeros_like(states) if gradient is not None else None
-
-        def choose(rows, weights, bias, chosen, names, span):
-            logits = states[rows] @ weights.T + bias
-            logits -= logits.max(axis=1, keepdims=True)
-            e = np.exp(logits)
-            total = e.sum(axis=1)
+        v, own = self.values, (targets // self.width).astype(np.int16)
+        # sorted by class, the states of each class are one block; a column per state keeps sums over classes fast
+        order = np.argsort(own, kind="stable")
+        columns, own, within = np.ascontiguousarray(states[order].T), own[order], (targets % self.width)[order]
+        edges = np.searchsorted(own, np.arange(self.classes + 1))
+
+        def choose(columns, weights, bias, chosen):
+            e = weights @ columns
+            e += bias[:, None]
             at = np.arange(len(chosen))
-            result = logits[at, chosen] - np.log(total)
+            e -= e.max(axis=0)
+            result = e[chosen, at]
+            np.exp(e, out=e)
+            total = e.sum(axis=0)
+            result -= np.log(total)
             if gradient is not None:
-                error = e / total[:, None]
-                error[at, chosen] -= 1
-                pull[rows] += error @ weights
-                grown = error.T @ states[rows]
-                gradient[names[0]][span] += grown.T if names[0] == "to_class" else grown
-                gradient[names[1]][span[-1] if isinstance(span, tuple) else span] += error.sum(axis=0)
-            return result
-
-        everything = slice(None)
-        scores = choose(everything, v["to_class"].T, v["class_bias"], own, ("to_class", "class_bias"), everything)
-        order = np.argsort(own, kind="stable")
-        edges = np.searchsorted(own[order], np.arange(self.classes + 1))
+                e /= total
+                e[chosen, at] -= 1
+            return result, e
+
+        scores, error = choose(columns, v["to_class"].T, v["class_bias"], own)
+        if gradient is not None:
+            pull = v["to_class"] @ error
+            gradient["to_class"] += columns @ error.T
+            gradient["class_bias"] += error.sum(axis=1)
         for c in np.flatnonzero(np.diff(edges)):
-            rows, span = order[edges[c] : edges[c + 1]], slice(c * self.width, min((c + 1) * self.width, self.size))
-            scores[rows] += choose(rows, v["to_symbol"][span], v["symbol_bias"][span], targets[rows] - span.start, ("to_symbol", "symbol_bias"), span)
-        return scores if gradient is None else pull
+            block, span = slice(edges[c], edges[c + 1]), slice(c * self.width, min((c + 1) * self.width, self.size))
+            score, error = choose(columns[:, block], v["to_symbol"][span], v["symbol_bias"][span], within[block])
+            scores[block] += score
+            if gradient is not None:
+                pull[:, block] += v["to_symbol"][span].T @ error
+                gradient["to_symbol"][span] += error @ columns[:, block].T
+                gradient["symbol_bias"][span] += error.sum(axis=1)
+        result = np.empty_like(scores if gradient is None else states)
+        result[order] = scores if gradient is None else pull.T
+        return result
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, mask: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradient of the mean loss over one window, cut off at the window's start, and the last state."""
-        grown, trace = {k: np.zeros_like(v) for k, v in self.values.items()}, []
+        grown, trace = {k: np.zeros_like(v) for k, v in self.values.items()}, {}
         states = self.run(inputs, state, trace)
-        pull, driven = np.zeros_like(states), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+        pull = np.zeros(states.shape, np.float32)
         pull[mask] = self.predict(states[mask], targets[mask], grown)
-        u, back = self.values["state"], np.zeros(states.shape[1:], np.float32)
+        back = np.ascontiguousarray(pull.transpose(0, 2, 1))
+        before = np.concatenate([state.T[None], states[:-1].transpose(0, 2, 1)])
+        new, q, z, r = trace["news"], trace["recalled"], trace["gates"][:, :HIDDEN], trace["gates"][:, HIDDEN:]
+        # how a state's gradient reaches the two gates and the recalled state, for all steps at once
+        to_new = (1 - z) * (1 - new * new)
+        through = np.stack([(before - new) * z * (1 - z), to_new * q * r * (1 - r), to_new * r], axis=1)
+        flat, u = through.reshape(len(inputs), 3 * HIDDEN, -1), self.values["state"]
         for t in range(len(inputs) - 1, -1, -1):
-            before, z, r, new, q = trace[t]
-            back = back + pull[t]
-            d_new = back * (1 - z) * (1 - new * new)
-            d_z, d_r = back * (before - new) * z * (1 - z), d_new * q * r * (1 - r)
-            through = np.concatenate([d_z, d_r, d_new * r], axis=1)
-            grown["state"] += before.T @ through
-            driven[t] = np.concatenate([d_z, d_r, d_new], axis=1)
-            back = back * z + through @ u.T
-        order = np.argsort(inputs, axis=None, kind="stable")
-        symbols, first = np.unique(inputs.ravel()[order], return_index=True)
-        grown["inputs"][symbols] = np.add.reduceat(driven.reshape(-1, 3 * HIDDEN)[order], first)
+            through[t] *= back[t]
+            if t:
+                back[t - 1] += back[t] * z[t]
+                back[t - 1] += u @ flat[t]
+        by_unit = lambda x: x.transpose(1, 0, 2).reshape(x.shape[1], -1)
+        grown["state"] += by_unit(before) @ by_unit(flat).T
+        through[:, 2] = back * to_new
+        for j, row in enumerate(by_unit(flat)):
+            grown["inputs"][:, j] = np.bincount(inputs.ravel(), row, self.size)
         return {k: g / max(1, mask.sum()) for k, g in grown.items()}, states[-1]
 
 
@@ -132,20 +158,21 @@ class Adam:
             self.network.values[k] -= self.rate * step
 
 
-def train(network: Network, texts: list[np.ndarray], seed: int, batch: int = 64) -> int:
+def train(network: Network, texts: Iterable[np.ndarray], batch: int = 256) -> int:
     """Truncated backpropagation over all windows of all texts; returns the symbols seen.
 
     ``batch`` texts run side by side, each handing its state from window to window. When one
-    ends, the next takes its place, in an order drawn from ``seed``.
+    ends, the next takes its place. Once fewer are left, windows grow longer, so that every
+    update learns from about as many symbols.
     """
-    optimiser, seen = Adam(network), 0
-    waiting = np.random.default_rng(seed).permutation(len(texts)).tolist()
-    running = [(texts[waiting.pop()], 0) for _ in range(min(batch, len(waiting)))]
+    optimiser, seen, waiting = Adam(network), 0, iter(texts)
+    running = [(text, 0) for text in islice(waiting, batch)]
     state = np.zeros((len(running), HIDDEN), np.float32)
     while running:
-        inputs, targets, mask = (np.zeros((WINDOW, len(running)), d) for d in (np.int64, np.int64, bool))
+        steps = min(WINDOW * batch // len(running), max(len(text) - start for text, start in running))
+        inputs, targets, mask = (np.zeros((steps, len(running)), d) for d in (np.int64, np.int64, bool))
         for j, (text, start) in enumerate(running):
-            part = text[start : start + WINDOW]
+            part = text[start : start + steps]
             inputs[1 : len(part), j], targets[: len(part), j], mask[: len(part), j] = part[:-1], part, True
             inputs[0, j] = text[start - 1] if start else 0
         gradients, last = network.gradients(inputs, targets, mask, state)
@@ -153,11 +180,11 @@ def train(network: Network, texts: list[np.ndarray], seed: int, batch: int = 64)
         seen += int(mask.sum())
         following, states = [], []
         for (text, start), reached in zip(running, last):
-            if start + WINDOW < len(text):
-                following.append((text, start + WINDOW))
+            if start + steps < len(text):
+                following.append((text, start + steps))
                 states.append(reached)
-            elif waiting:
-                following.append((texts[waiting.pop()], 0))
+            elif (text := next(waiting, None)) is not None:
+                following.append((text, 0))
                 states.append(np.zeros(HIDDEN, np.float32))
         running, state = following, np.array(states)
     return seen

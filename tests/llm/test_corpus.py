@@ -135,6 +135,34 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontamination.find_leaks(empty, items).count() == 0 and decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_every_window_similar_to_an_item_is_found(spark):
+    rng = random.Random(11)
+    items = {k: prose(rng.randint(25, 70), 500 + k).split() for k in range(12)}
+    items[12] = items[0][:20] * 2
+    texts = {}
+    for i in range(150):
+        part = list(items[i % 13])
+        for _ in range(rng.randint(0, 2)):
+            part[rng.choice([1, 2, -2, -3, rng.randrange(len(part))])] = "changed"
+        at = rng.randrange(len(part))
+        part[at:at] = ["inserted"] * rng.randint(0, 4)
+        texts[i] = prose(rng.choice([0, 3, 40]), i).split() + part[rng.randint(0, 3) :] + prose(rng.choice([0, 3, 40]), i + 1000).split()
+    grams = lambda words: [tuple(words[j : j + 5]) for j in range(len(words) - 4)]
+    expected = {}
+    for (i, text), (k, item) in product(texts.items(), items.items()):
+        own, wanted = grams(text), Counter(grams(item))
+        n = wanted.total()
+        for start in range(max(1, len(own) - n + 1)):
+            window = Counter(own[start : start + n])
+            similarity = (window & wanted).total() / (window | wanted).total()
+            if similarity >= 0.8:
+                expected[i, k] = max(similarity, expected.get((i, k), 0))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id int, text string")
+    found = {(r.id, r.item_id): r.similarity for r in decontamination.find_leaks(table, benchmark).collect()}
+    assert len(expected) > 50 and any(s < 0.84 for s in expected.values()) and found == pytest.approx(expected)
+
+
 def test_licenses(docs, empty):
     found = {r.id: r for r in licenses.scan_licenses(docs).collect()}
     r = found[14]
@@ -221,13 +249,45 @@ def test_language_model_learns_order(spark, docs, empty):
 
 
 def test_training_reads_whole_texts_and_carries_the_state(monkeypatch):
-    texts, network, windows = [np.arange(n) % 7 for n in (1, 32, 33, 300)], recurrent.Network(7), []
+    # text k repeats symbol k, which tells the columns of a window apart
+    texts, network, windows = [np.full(n, k) for k, n in enumerate((1, 32, 33, 300, 40), 1)], recurrent.Network(7), []
     gradients = network.gradients
     monkeypatch.setattr(network, "gradients", lambda *window: windows.append(window) or gradients(*window))
     monkeypatch.setattr(recurrent.Adam, "update", lambda *_: None)
-    assert recurrent.train(network, texts, seed=1) == 366
-    before = np.concatenate([[0], texts[3][:287]])[:, None]
-    assert np.allclose(windows[-1][3], network.run(before, np.zeros((1, recurrent.HIDDEN), np.float32))[-1], atol=1e-5)
+    assert recurrent.train(network, texts, batch=2) == 406
+    read = Counter()
+    for inputs, targets, mask, state in windows:
+        for j, text in enumerate(targets[0].tolist()):
+            before = np.array([0, *[text] * read[text]])[:-1, None]
+            reached = network.run(before, np.zeros((1, recurrent.HIDDEN), np.float32))[-1] if read[text] else 0
+            assert np.allclose(state[j], reached, atol=1e-5)
+            read[text] += int(mask[:, j].sum())
+    assert read == {k: len(t) for k, t in enumerate(texts, 1)} and len(windows) > 5
+
+
+def test_gradients_equal_differences_of_the_loss():
+    rng, network = np.random.default_rng(3), recurrent.Network(11)
+    inputs, targets, state = rng.integers(0, 11, (6, 5)), rng.integers(0, 11, (6, 5)), rng.normal(0, 0.5, (5, recurrent.HIDDEN)).astype(np.float32)
+    mask = rng.random((6, 5)) < 0.8
+    loss = lambda: -network.predict(network.run(inputs, state)[mask], targets[mask]).astype(float).mean()
+    found, _ = network.gradients(inputs, targets, mask, state)
+    for name, values in network.values.items():
+        direction, step = rng.normal(0, 1, values.shape).astype(np.float32), 0.005
+        network.values[name] = values + step * direction
+        above = loss()
+        network.values[name] = values - step * direction
+        below = loss()
+        network.values[name] = values
+        assert (above - below) / (2 * step) == pytest.approx((found[name] * direction).sum(), rel=0.03, abs=2e-3), name
+
+
+def test_word_frequencies_equal_a_count_in_memory(spark, docs):
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower() if (t or "").isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for i, t, *_ in ROWS}
+    learned = Counter(w for i, words in tokens.items() if i % 3 for w in words)
+    n, scale = sum(learned.values()), sum(learned.values()) + 0.1 * (len(learned) + 1)
+    for r in language_model.score_likelihood(docs, F.col("doc_id") % 3 != 0).collect():
+        base = sum(np.log10((learned[w] + 0.1) / scale) for w in tokens[r.id])
+        assert (r.train_tokens, r.n_known) == (n, sum(learned[w] > 0 for w in tokens[r.id])) and r.base_score == pytest.approx(base)
 
 
 def test_languages(spark):
