@@ -94,7 +94,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         # the last window stands for all later places; one place of each run of them is enough
         opens = (F.col("place") <= last) | ~of_item(F.get("grams", F.col("place") - 1)) | (F.col("place") == last + 1)
         start = F.least("place", last)
-        found = hits.where(opens).select("id", "item_id", "item_grams", start.alias("start"), F.slice("grams", start + 1, n).alias("window"))
+        found = hits.where(opens).select("id", "item_id", "item_grams", start.alias("start"), F.get("grams", start - 1).alias("before"), F.slice("grams", start + 1, n).alias("window"))
+        # where the shingle before is the item's and new to the window, beginning there is no worse
+        found = found.where(F.col("before").isNull() | ~of_item(F.col("before")) | F.array_contains("window", F.col("before")))
         # shared / (window + item - shared) reaches the minimum only from this share of both on
         enough = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.size("window") + F.size("item_grams"))
         return found.where(F.size(F.filter("window", of_item)) >= enough - 1e-6).select("id", "item_id", "start", "window")
