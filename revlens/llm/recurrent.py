@@ -27,40 +27,57 @@ class Network:
         self.classes = -(-size // self.width)
         rng = np.random.default_rng(seed)
         shapes = {"inputs": (size, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "to_class": (HIDDEN, self.classes), "class_bias": (self.classes,), "to_symbol": (size, HIDDEN), "symbol_bias": (size,)}
-        self.values = {k: (rng.normal(0, 0.1, s) if len(s) == 2 else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
+        self.flat = np.zeros(sum(int(np.prod(s)) for s in shapes.values()), np.float32)
+        self.shapes, self.spare = shapes, {}
+        self.values = self.split(self.flat)
+        for v in self.values.values():
+            if v.ndim == 2:
+                v[:] = rng.normal(0, 0.1, v.shape)
+
+    def split(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Each parameter's part of one long array, not copied."""
+        ends = np.cumsum([int(np.prod(s)) for s in self.shapes.values()])
+        return {k: part.reshape(shape) for (k, shape), part in zip(self.shapes.items(), np.split(flat, ends[:-1]))}
+
+    def room(self, name: str, *shape: int) -> np.ndarray:
+        """Memory for intermediate values, used again by the next window; its content is arbitrary."""
+        size = int(np.prod(shape))
+        if name not in self.spare or self.spare[name].size < size:
+            self.spare[name] = np.empty(size, np.float32)
+        return self.spare[name][:size].reshape(shape)
 
     def start_from(self, times: np.ndarray) -> None:
         """Predict plain symbol frequencies until training has taught more."""
         share = np.log((times + 0.5) / (times + 0.5).sum())
         edges = np.arange(0, self.size, self.width)
-        self.values["symbol_bias"] = share.astype(np.float32)
-        self.values["class_bias"] = np.log(np.add.reduceat(np.exp(share), edges)).astype(np.float32)
+        self.values["symbol_bias"][:] = share
+        self.values["class_bias"][:] = np.log(np.add.reduceat(np.exp(share), edges))
 
     def pack(self) -> np.ndarray:
-        return np.concatenate([v.ravel() for v in self.values.values()])
+        return self.flat.copy()
 
     def unpack(self, flat: np.ndarray) -> Network:
-        at = 0
-        for k, v in self.values.items():
-            self.values[k] = flat[at : at + v.size].reshape(v.shape).astype(np.float32)
-            at += v.size
+        self.flat[:] = flat
         return self
 
     def run(self, inputs: np.ndarray, state: np.ndarray, trace: dict | None = None) -> np.ndarray:
         """States after each input; ``inputs`` is (steps, texts). ``trace`` receives gates and candidates.
 
         Within a step every row belongs to one hidden unit, so that each gate is one block of memory.
+        The result is valid until the next call.
         """
         # gates are 1 / (1 + exp(-x)), so their share of the sums is kept negative
         sign = np.repeat(np.array([-1, 1], np.float32), [2 * HIDDEN, HIDDEN])
         u, table = np.ascontiguousarray((self.values["state"] * sign).T), self.values["inputs"] * sign
-        kept = len(inputs) if trace is not None else 1
-        gates, news, recalled = (np.empty((kept, n * HIDDEN, inputs.shape[1]), np.float32) for n in (2, 1, 3))
+        steps, texts = inputs.shape
+        kept = steps if trace is not None else 1
+        gates, news, recalled = (self.room(k, kept, n * HIDDEN, texts) for k, n in (("gates", 2), ("news", 1), ("recalled", 3)))
         if trace is not None:
             trace.update(gates=gates, news=news, recalled=recalled[:, 2 * HIDDEN :])
-        out, state = np.empty((len(inputs), HIDDEN, inputs.shape[1]), np.float32), np.ascontiguousarray(state.T)
+        out, x, state = self.room("states", steps, HIDDEN, texts), self.room("x", 3 * HIDDEN, texts), np.ascontiguousarray(state.T)
         for t, symbols in enumerate(inputs):
-            x, gate, new, q = np.ascontiguousarray(table[symbols].T), gates[t % kept], news[t % kept], recalled[t % kept]
+            gate, new, q = gates[t % kept], news[t % kept], recalled[t % kept]
+            x[:] = table[symbols].T
             np.matmul(u, state, out=q)
             np.add(x[: 2 * HIDDEN], q[: 2 * HIDDEN], out=gate)
             np.exp(gate, out=gate)
@@ -77,67 +94,86 @@ class Network:
 
     def predict(self, states: np.ndarray, targets: np.ndarray, gradient: dict | None = None) -> np.ndarray:
         """Natural log probability of each target; with ``gradient``, also the states' gradient."""
-        v, own = self.values, (targets // self.width).astype(np.int16)
+        v, own, n = self.values, (targets // self.width).astype(np.int16), len(targets)
         # sorted by class, the states of each class are one block; a column per state keeps sums over classes fast
         order = np.argsort(own, kind="stable")
-        columns, own, within = np.ascontiguousarray(states[order].T), own[order], (targets % self.width)[order]
-        edges = np.searchsorted(own, np.arange(self.classes + 1))
-
-        def choose(columns, weights, bias, chosen):
-            e = weights @ columns
-            e += bias[:, None]
-            at = np.arange(len(chosen))
-            e -= e.max(axis=0)
-            result = e[chosen, at]
+        own, within = own[order], (targets % self.width)[order]
+        # the last row of ones meets the biases
+        columns = self.room("columns", HIDDEN + 1, n)
+        columns[:HIDDEN], columns[HIDDEN] = states[order].T, 1
+        edges, at = np.searchsorted(own, np.arange(self.classes + 1)), np.arange(n)
+        to_class, to_symbol = np.vstack([v["to_class"], v["class_bias"]]).T, np.column_stack([v["to_symbol"], v["symbol_bias"]])
+
+        def choose(columns, weights, chosen):
+            e = np.matmul(weights, columns, out=self.room("odds", len(weights), len(chosen)))
+            # states lie between -1 and 1, so this bounds the exponents
+            if np.abs(weights).sum(axis=1).max() > 60:
+                e -= e.max(axis=0)
+            place = chosen * np.int64(len(chosen)) + at[: len(chosen)]
+            result = e.ravel()[place]
             np.exp(e, out=e)
             total = e.sum(axis=0)
             result -= np.log(total)
             if gradient is not None:
-                e /= total
-                e[chosen, at] -= 1
+                e *= np.reciprocal(total, out=total)
+                e.ravel()[place] -= 1
             return result, e
 
-        scores, error = choose(columns, v["to_class"].T, v["class_bias"], own)
+        scores, error = choose(columns, to_class, own)
         if gradient is not None:
-            pull = v["to_class"] @ error
-            gradient["to_class"] += columns @ error.T
-            gradient["class_bias"] += error.sum(axis=1)
+            pull = np.matmul(v["to_class"], error, out=self.room("pull", HIDDEN, n))
+            grown = columns @ error.T
+            gradient["to_class"] += grown[:HIDDEN]
+            gradient["class_bias"] += grown[HIDDEN]
         for c in np.flatnonzero(np.diff(edges)):
             block, span = slice(edges[c], edges[c + 1]), slice(c * self.width, min((c + 1) * self.width, self.size))
-            score, error = choose(columns[:, block], v["to_symbol"][span], v["symbol_bias"][span], within[block])
+            score, error = choose(columns[:, block], to_symbol[span], within[block])
             scores[block] += score
             if gradient is not None:
                 pull[:, block] += v["to_symbol"][span].T @ error
-                gradient["to_symbol"][span] += error @ columns[:, block].T
-                gradient["symbol_bias"][span] += error.sum(axis=1)
+                grown = error @ columns[:, block].T
+                gradient["to_symbol"][span] += grown[:, :HIDDEN]
+                gradient["symbol_bias"][span] += grown[:, HIDDEN]
         result = np.empty_like(scores if gradient is None else states)
         result[order] = scores if gradient is None else pull.T
         return result
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, mask: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradient of the mean loss over one window, cut off at the window's start, and the last state."""
-        grown, trace = {k: np.zeros_like(v) for k, v in self.values.items()}, {}
+        flat, trace = np.zeros_like(self.flat), {}
+        grown, (steps, texts) = self.split(flat), inputs.shape
         states = self.run(inputs, state, trace)
-        pull = np.zeros(states.shape, np.float32)
-        pull[mask] = self.predict(states[mask], targets[mask], grown)
-        back = np.ascontiguousarray(pull.transpose(0, 2, 1))
-        before = np.concatenate([state.T[None], states[:-1].transpose(0, 2, 1)])
-        new, q, z, r = trace["news"], trace["recalled"], trace["gates"][:, :HIDDEN], trace["gates"][:, HIDDEN:]
-        # how a state's gradient reaches the two gates and the recalled state, for all steps at once
-        to_new = (1 - z) * (1 - new * new)
-        through = np.stack([(before - new) * z * (1 - z), to_new * q * r * (1 - r), to_new * r], axis=1)
-        flat, u = through.reshape(len(inputs), 3 * HIDDEN, -1), self.values["state"]
-        for t in range(len(inputs) - 1, -1, -1):
-            through[t] *= back[t]
+        pull, own = np.zeros((steps * texts, HIDDEN), np.float32), np.flatnonzero(mask)
+        pull[own] = self.predict(states.reshape(-1, HIDDEN)[own], targets.ravel()[own], grown)
+        back = self.room("back", steps, HIDDEN, texts)
+        back[:] = pull.reshape(steps, texts, HIDDEN).transpose(0, 2, 1)
+        news, recalled, gates, u = trace["news"], trace["recalled"], trace["gates"], self.values["state"]
+        # what reaches the gates and the recalled state in one step, and the gates and the candidates in all steps
+        through, sums = self.room("through", 3 * HIDDEN, texts), self.room("sums", 3 * HIDDEN, steps, texts)
+        to_z, to_r, to_q = through[:HIDDEN], through[HIDDEN : 2 * HIDDEN], through[2 * HIDDEN :]
+        for t in range(steps - 1, -1, -1):
+            new, z, r, after = news[t], gates[t, :HIDDEN], gates[t, HIDDEN:], states[t].T
+            held = back[t] * z
+            to_new = back[t] - held
+            np.subtract(after, new, out=to_z)
+            to_z *= to_new
+            slope = new * new
+            np.subtract(1, slope, out=slope)
+            to_new *= slope
+            np.multiply(to_new, r, out=to_q)
+            np.subtract(1, r, out=to_r)
+            to_r *= recalled[t]
+            to_r *= to_q
+            grown["state"] += (states[t - 1].T if t else state.T) @ through.T
+            sums[: 2 * HIDDEN, t], sums[2 * HIDDEN :, t] = through[: 2 * HIDDEN], to_new
             if t:
-                back[t - 1] += back[t] * z[t]
-                back[t - 1] += u @ flat[t]
-        by_unit = lambda x: x.transpose(1, 0, 2).reshape(x.shape[1], -1)
-        grown["state"] += by_unit(before) @ by_unit(flat).T
-        through[:, 2] = back * to_new
-        for j, row in enumerate(by_unit(flat)):
-            grown["inputs"][:, j] = np.bincount(inputs.ravel(), row, self.size)
-        return {k: g / max(1, mask.sum()) for k, g in grown.items()}, states[-1]
+                held += u @ through
+                back[t - 1] += held
+        seen = inputs.ravel()
+        for j, row in enumerate(sums.reshape(3 * HIDDEN, -1)):
+            grown["inputs"][:, j] = np.bincount(seen, row, self.size)
+        flat /= max(1, len(own))
+        return grown, states[-1]
 
 
 class Adam:
@@ -145,17 +181,15 @@ class Adam:
 
     def __init__(self, network: Network, rate: float = 0.01):
         self.network, self.rate, self.steps = network, rate, 0
-        self.mean = {k: np.zeros_like(v) for k, v in network.values.items()}
-        self.square = {k: np.zeros_like(v) for k, v in network.values.items()}
+        self.mean, self.square = np.zeros_like(network.flat), np.zeros_like(network.flat)
 
     def update(self, gradients: dict) -> None:
         self.steps += 1
-        for k, g in gradients.items():
-            g = np.clip(g, -1, 1)
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            step = self.mean[k] / (1 - 0.9**self.steps) / (np.sqrt(self.square[k] / (1 - 0.99**self.steps)) + 1e-8)
-            self.network.values[k] -= self.rate * step
+        g = np.clip(np.concatenate([g.ravel() for g in gradients.values()]), -1, 1)
+        self.mean += 0.1 * (g - self.mean)
+        self.square += 0.01 * (g * g - self.square)
+        step = self.mean / (1 - 0.9**self.steps) / (np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-8)
+        self.network.flat -= self.rate * step
 
 
 def train(network: Network, texts: Iterable[np.ndarray], batch: int = 256) -> int:
@@ -170,14 +204,18 @@ def train(network: Network, texts: Iterable[np.ndarray], batch: int = 256) -> in
     state = np.zeros((len(running), HIDDEN), np.float32)
     while running:
         steps = min(WINDOW * batch // len(running), max(len(text) - start for text, start in running))
-        inputs, targets, mask = (np.zeros((steps, len(running)), d) for d in (np.int64, np.int64, bool))
+        targets, ends = np.zeros((len(running), steps), np.int64), np.zeros(len(running), np.int64)
+        inputs = np.zeros_like(targets)
         for j, (text, start) in enumerate(running):
             part = text[start : start + steps]
-            inputs[1 : len(part), j], targets[: len(part), j], mask[: len(part), j] = part[:-1], part, True
-            inputs[0, j] = text[start - 1] if start else 0
+            targets[j, : len(part)], ends[j] = part, len(part)
+            if start:
+                inputs[j, 0] = text[start - 1]
+        inputs[:, 1:] = targets[:, :-1]
+        inputs, targets, mask = np.ascontiguousarray(inputs.T), np.ascontiguousarray(targets.T), np.arange(steps)[:, None] < ends
         gradients, last = network.gradients(inputs, targets, mask, state)
         optimiser.update(gradients)
-        seen += int(mask.sum())
+        seen += int(ends.sum())
         following, states = [], []
         for (text, start), reached in zip(running, last):
             if start + steps < len(text):

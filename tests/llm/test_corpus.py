@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations, product
@@ -281,6 +282,19 @@ def test_gradients_equal_differences_of_the_loss():
         assert (above - below) / (2 * step) == pytest.approx((found[name] * direction).sum(), rel=0.03, abs=2e-3), name
 
 
+def test_later_windows_use_the_memory_of_the_first():
+    rng, network = np.random.default_rng(4), recurrent.Network(485)
+    inputs, targets = rng.integers(0, 485, (2, 32, 256))
+    window = inputs, targets, np.ones((32, 256), bool), np.zeros((256, recurrent.HIDDEN), np.float32)
+    network.gradients(*window)
+    tracemalloc.start()
+    try:
+        network.gradients(*window)
+        assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_word_frequencies_equal_a_count_in_memory(spark, docs):
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower() if (t or "").isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for i, t, *_ in ROWS}
     learned = Counter(w for i, words in tokens.items() if i % 3 for w in words)
