streaming_missing_products: follow a product with far fewer pandas operations

Symptom: streaming_missing_products spent nearly all its CPU time in Python, about two milliseconds for every product in a batch, although most products have only a few rows there.
Evidence: In one process, following a product with six rows took 1730 microseconds: 640 for selecting rows of a frame and 960 for building a frame of four typed series.
Fix: Rows are taken out as arrays and the case is built as one row of objects. A product that had and has no waiting review gets no row in the case table; such rows were skipped on reading anyway.
Effect: at 1 GB of input CPU 1566 -> 952 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 8235 -> 4593 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.30 GB, longest task 58 -> 31 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1487 -> 1052 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -27,19 +27,25 @@ def follow_product(key: tuple[str], batches: Iterator[pd.DataFrame], state: Grou
     """Take in a product's new reviews and export rows, and yield its case as it stands now.
 
     A product can only become known earlier than thought, never later. So reviews from after that
-    time are forgotten, and the state holds no more than the reviews still waiting.
+    time are forgotten, and the state holds no more than the reviews still waiting. A product that
+    had and has no waiting review has no case, and nothing is yielded for it.
+
+    This runs once per product and batch, mostly for a few rows, where each pandas operation costs
+    more than the rows do. So the rows are taken out as arrays, and the case is one row of objects.
     """
     known, times, reviews = state.get if state.exists else (None, [], [])
-    waiting = Counter(dict(zip(map(int, times), map(int, reviews))))
+    waiting = Counter(dict(zip(times, reviews)))
     for batch in batches:
-        exports = batch.loc[batch["exported"], "at"]
-        if len(exports):
-            known = min(int(exports.min()), known if known is not None else int(exports.min()))
-        waiting.update(map(int, batch.loc[~batch["exported"], "at"]))
+        at, exported = batch["at"].to_numpy(), batch["exported"].to_numpy()
+        if exported.any():
+            first = int(at[exported].min())
+            known = first if known is None else min(first, known)
+        waiting.update(at[~exported].tolist())
     waiting = {at: n for at, n in waiting.items() if known is None or at < known}
     state.update((known, list(waiting), list(waiting.values())))
-    case = {"asin": key[0], "opened": min(waiting, default=None), "waiting_reviews": sum(waiting.values()), "closed": known}
-    yield pd.DataFrame({name: pd.Series([value], dtype="object" if name == "asin" else "Int64") for name, value in case.items()})
+    if waiting or times:
+        case = (key[0], min(waiting, default=None), sum(waiting.values()), known)
+        yield pd.DataFrame([case], columns=["asin", "opened", "waiting_reviews", "closed"], dtype="object")
 
 
 def missing_products(reviews: DataFrame, updates: DataFrame, output: str) -> DataFrame:

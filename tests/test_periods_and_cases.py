@@ -4,6 +4,7 @@ import os
 import shutil
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +75,37 @@ def test_cases_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, ahead):
     assert_same_rows(run().collect(), want)
 
 
+def test_only_products_that_waited_get_rows_in_the_case_table(spark, tmp_path):
+    late = 2**53 + 1  # microseconds that a float cannot hold
+    updates = "asin string, exported_at timestamp, title string, price string, categories string, salesRank string, related string"
+
+    def arrive(name, rows, schema):
+        times = [(asin, datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=at), *rest) for asin, at, *rest in rows]
+        spark.createDataFrame(times, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+
+    def run():
+        found = missing_products(*(parquet_stream(spark, str(tmp_path / name)) for name in ("reviews", "updates")), str(tmp_path / "out"))
+        written = spark.read.parquet(str(tmp_path / "out" / "cases"))
+        return [sorted(map(tuple, table.collect())) for table in (
+            found.select("asin", F.unix_micros("opened_at"), "waiting_reviews", F.unix_micros("closed_at")), written.groupBy("asin").count()
+        )]
+
+    # a repeated delivery counts twice, equal times don't wait, and a review without a product is left out
+    arrive("reviews", [("open", 5), ("open", 5), ("open", 9), ("known", 7), ("void", 5), ("far", late), (None, 1)], "asin string, loaded_at timestamp")
+    exports = [("open", 8, "1.5"), ("open", 2, "no price"), ("known", 7, "2"), ("void", 6, None), ("never reviewed", 1, "3")]
+    arrive("updates", [(asin, at, "title", price, None, None, None) for asin, at, price in exports], updates)
+    cases, written = run()
+    assert cases == [("far", late, 1, None), ("open", 5, 2, 8), ("void", 5, 1, 6)]
+    assert written == [("far", 1), ("open", 1), ("void", 1)]
+    # an older export voids a case; what comes after that leaves the table alone
+    arrive("updates", [("void", 4, "title", None, None, None, None)], updates)
+    run()
+    arrive("reviews", [("void", 5), ("known", 8)], "asin string, loaded_at timestamp")
+    cases, written = run()
+    assert cases == [("far", late, 1, None), ("open", 5, 2, 8)]
+    assert written == [("far", 1), ("open", 1), ("void", 2)]
+
+
 def test_a_replaced_file_is_read_again(spark, tmp_path):
     root = tmp_path / "tables"
     os.makedirs(root)
