op6_source_mix: rank and join documents without shuffling their texts

Symptom: op6_source_mix shuffled 2.3 times its input, though its result holds no text. Every document's text was sent to the ranking and then again to the join with the copies of its cell.
Evidence: Over 0.51 GB, ranking wrote 580 MB and the join another 573 MB. The documents travelled as one struct, from which Spark cannot drop unused fields, and the join's null-safe key did not match the partitioning of the ranking.
Fix: Documents keep flat columns until the end, so columns that a caller does not use are dropped at the scan. Ranking and join share the same non-null keys, so one shuffle serves both.
Effect: at 0.6 GB of input CPU 430 -> 391 s, shuffle 1.42 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 2242 -> 1923 s, shuffle 14.08 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 268 -> 255 s, shuffle 0.42 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 168 MB.

@@ -101,7 +101,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
     """
     text = F.col(text_column).cast("string")
     sized = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+        # flat until the end, so that columns the caller does not use are never shuffled
+        *(F.col(f"`{c}`").alias(f"doc {c}") for c in docs.columns),
         F.col(source_column).cast("string").alias("source"),
         word_count(text).alias("size"),
         F.xxhash64(F.col(id_column).cast("string"), text).alias("order"),
@@ -113,10 +114,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
     cells = sized.groupBy("source", "size_class", "part").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     sizes = cells.groupBy("source").agg(F.sum("words").alias("source_size"))
     plan = _copies_per_cell(cells, tilted_rates(source_targets(sizes, weights, max_copies)), max_copies)
-    ranked = sized.withColumn("rank", F.row_number().over(Window.partitionBy("source", "size_class", "part").orderBy("order")))
-    same = ranked["source"].eqNullSafe(plan["source"]) & (ranked["size_class"] == plan["size_class"]) & (ranked["part"] == plan["part"])
+    # ranking and join use the same keys, none of them null, so one shuffle of the documents serves both
+    named = {"no_source": F.col("source").isNull(), "source": F.coalesce("source", F.lit(""))}
+    cell = ["no_source", "source", "size_class", "part"]
+    ranked = sized.withColumns(named).withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("order")))
     upto = lambda rank: F.floor(rank * F.col("copies") / F.col("n"))
-    return ranked.join(plan, same).select("doc", "size", "source_size", "target", (upto(F.col("rank")) - upto(F.col("rank") - 1)).cast("int").alias("copies"))
+    return ranked.join(plan.withColumns(named), cell).select(
+        F.struct(*(F.col(f"`doc {c}`").alias(c) for c in docs.columns)).alias("doc"),
+        "size", "source_size", "target", (upto(F.col("rank")) - upto(F.col("rank") - 1)).cast("int").alias("copies"),
+    )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -54,8 +54,9 @@ def token_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words taken from every document so that sources reach their targets."""
-    mixed = mixing.mix_sources(read_table(spark, root, "documents"))
-    return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    # the id is taken out first: next to a calculation with copies, Spark would keep the whole document for it
+    mixed = mixing.mix_sources(read_table(spark, root, "documents")).select("doc.doc_id", "size", "source_size", "target", "copies")
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

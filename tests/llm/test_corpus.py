@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, exact_duplicates, language, language_model, licenses, mixing, near_duplicates, quality, recurrent, repeated_passages, token_files
+from revlens.llm import decontamination, exact_duplicates, language, language_model, licenses, mixing, near_duplicates, quality, queries, recurrent, repeated_passages, token_files
 from revlens.llm.storage import new_folder
 
 RANDOM = random.Random(5)
@@ -209,6 +209,35 @@ def test_mixing(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def shuffled_with_text(frame) -> int:
+    """How many shuffles of a query carry the documents' texts."""
+    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", frame._jdf.queryExecution().explainString(mode))
+    assert inputs
+    return sum(bool(re.search(r"\b(text|doc)#", columns)) for columns in inputs)
+
+
+def test_mixing_shuffles_texts_once_and_only_if_they_are_returned(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert shuffled_with_text(queries.source_mix(spark, str(tmp_path))) == 0
+    assert shuffled_with_text(mixing.mixed_documents(spark.read.parquet(str(tmp_path / "documents.parquet")))) == 1
+
+
+def test_mixing_keeps_missing_and_empty_sources_apart(spark):
+    # repeated and missing ids, and columns named like those that mixing works with
+    rows = [(i % 50 or None, prose(3 + i % 40, i) if i % 7 else None, [None, "", "a"][i % 3], i) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size bigint").withColumns({"no_source": F.col("size"), "copies": F.col("size")})
+    mixed = mixing.mix_sources(table).collect()
+    assert sorted(r.doc.size for r in mixed) == list(range(300))
+    assert all(tuple(r.doc) == (*rows[r.doc.size], r.doc.size, r.doc.size) for r in mixed)
+    words = Counter()
+    for r in mixed:
+        words[r.doc.source] += r.size
+    assert all(r.source_size == words[r.doc.source] for r in mixed) and len(words) == 3
+    taken = Counter({r.doc.size: r.copies for r in mixed if r.copies})
+    assert Counter(r.size for r in mixing.mixed_documents(table).collect()) == taken
+
+
 def test_token_files_round_trip(spark, docs, empty):
     from tokenizers import Tokenizer
 
