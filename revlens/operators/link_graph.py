@@ -92,9 +92,10 @@ def recommend_products(reviews: DataFrame, products: DataFrame, k: int = 10, lik
     liked = F.max(F.coalesce(F.nanvl("overall", F.lit(None).cast("double")) >= liked_from, F.lit(False)))
     pairs = reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull()).groupBy("reviewerID", "asin").agg(liked.alias("liked"))
     linked = lookup_join(pairs.where("liked").select("reviewerID", "asin"), catalog_links(products, hot_rows), "asin", hot_rows)
-    candidates = linked.select("reviewerID", F.explode("targets").alias("asin"), F.lit(1).alias("score"), F.lit(False).alias("reviewed"))
-    reviewed = pairs.select("reviewerID", "asin", F.lit(0).alias("score"), F.lit(True).alias("reviewed"))
-    scored = candidates.unionByName(reviewed).groupBy("reviewerID", "asin").agg(F.sum("score").alias("score"), F.max("reviewed").alias("reviewed"))
+    # liked stays null for what the reviewer never reviewed; with it, both uses of pairs read the same shuffle
+    candidates = linked.select("reviewerID", F.explode("targets").alias("asin"), F.lit(1).alias("score"), F.lit(None).cast("boolean").alias("liked"))
+    reviewed = pairs.select("reviewerID", "asin", F.lit(0).alias("score"), "liked")
+    scored = candidates.unionByName(reviewed).groupBy("reviewerID", "asin").agg(F.sum("score").alias("score"), F.max("liked").alias("liked"))
     best_first = Window.partitionBy("reviewerID").orderBy(F.desc("score"), "asin")
-    ranked = scored.where("NOT reviewed").withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    ranked = scored.where("liked IS NULL").withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("reviewerID", "rank", "asin", "score")
