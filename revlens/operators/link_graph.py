@@ -25,11 +25,11 @@ def catalog_links(products: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFram
     links has an empty array.
     """
     ids = products.select("asin").where(F.col("asin").isNotNull()).distinct()
-    listed = related_edges(products).where(F.col("target") != F.col("asin")).select("asin", "target").distinct()
+    listed = related_edges(products).where(F.col("target") != F.col("asin")).select("asin", "target")
     known = lookup_join(listed, ids.select(F.col("asin").alias("target"), F.lit(True).alias("_known")), "target", hot_rows)
     edges = known.where("_known").select("asin", "target")
-    # rows without a target keep products that link nowhere
-    return edges.unionByName(ids.withColumn("target", F.lit(None).cast("string"))).groupBy("asin").agg(F.collect_list("target").alias("targets"))
+    # a link listed twice becomes one in the set; rows without a target keep products that link nowhere
+    return edges.unionByName(ids.withColumn("target", F.lit(None).cast("string"))).groupBy("asin").agg(F.collect_set("target").alias("targets"))
 
 
 def _sweep(state: DataFrame, damping: float) -> DataFrame:

@@ -58,6 +58,15 @@ def test_catalogue_ranks_solve_the_equations(spark, folder):
         assert (r.in_links, r.link_rank) == (want[r.asin][0], pytest.approx(want[r.asin][1], rel=1e-3))
 
 
+def test_repeated_links_are_dropped_without_a_shuffle_of_their_own(spark):
+    products = spark.createDataFrame(SHAPES["odd"] + [("a", {"z": ["c"]}), (None, {"x": ["a"]})], "asin string, related map<string,array<string>>")
+    for hot_rows in (1, 1_000_000):
+        links = link_graph.catalog_links(products, hot_rows)
+        found = {r.asin: sorted(r.targets) for r in links.collect()}
+        assert found == {"a": ["b", "c", "e"], "b": [], "c": ["d"], "d": ["e"], "e": [], "r1": ["r2"], "r2": ["r1"]}
+        assert not re.search(r"hashpartitioning\(asin#\d+, target#", links._jdf.queryExecution().executedPlan().toString())
+
+
 def test_recommendations_skip_reviewed_products_and_count_likes_once(spark):
     products = spark.createDataFrame(
         [("p1", {"x": ["p3", "p4", "p3"], "y": ["p3", "gone"]}), ("p2", {"x": ["p3", "p5", None]}), ("p3", None), ("p4", None), ("p5", {"x": ["p1"]})],
